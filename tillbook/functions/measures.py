@@ -1,0 +1,45 @@
+"""Figures that can be totalled in steps.
+
+A measure combines its own partial results just as it combines sales rows. That lets a job shrink
+its input before a large join, or fold a new load into stored totals.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.numbers import total
+
+
+class Measure(NamedTuple):
+    """A result column, the SQL expression each sales row adds to it, and how values combine."""
+
+    name: str
+    per_sale: str
+    combine: Callable[[str], Column] = total
+
+
+NET_SALES = Measure("net_sales", "amount")
+SALES_UNITS = Measure("sales_units", "units")
+SALE_ROWS = Measure("sale_rows", "1")
+UNREADABLE_ROWS = Measure("unreadable_rows", "int(amount IS NULL OR units IS NULL)")
+FIRST_RECEIVED = Measure("first_received_at", "received_at", F.min)
+LAST_RECEIVED = Measure("last_received_at", "received_at", F.max)
+SALES_AND_UNITS = (NET_SALES, SALES_UNITS)
+
+
+def with_measures(sales: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Add what each sales row contributes to each measure."""
+    return sales.withColumns({measure.name: F.expr(measure.per_sale) for measure in measures})
+
+
+def combine(parts: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Total rows that already have the measure columns."""
+    return parts.groupBy(*keys).agg(*(m.combine(m.name).alias(m.name) for m in measures))
+
+
+def summarize(sales: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Total sales rows by columns that they already have."""
+    return combine(with_measures(sales, measures), keys, measures)
