@@ -30,7 +30,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WEEKS_PER_SOLAR_YEAR = 365.25 / 7
 # A week counts as at most this many standard deviations off, which keeps promotions from steering.
 _PEAK_DEVIATIONS = 2.5
-_SHIFT_FIELDS = "week_start date, level_before double, level_after double, change double, score double"
+# A sale is often several pieces, so units scatter at least this much more than a count would.
+_MIN_DEVIATION = 1.5
+# A light penalty keeps the coefficients finite where a stretch has no sales at all.
+_RIDGE = 0.1
+_LENIENCE = 0.7
+_MAX_ITERATIONS = 30
+_TOLERANCE = 0.005
+_SHIFT_FIELDS = "week_start date, level_before double, level_after double, score double"
 
 
 class ShiftRule(NamedTuple):
@@ -53,8 +60,8 @@ class _Fit(NamedTuple):
 def find_shifts(star: Star, keys: Sequence[str] = SERIES_LABELS, rule: ShiftRule = ShiftRule()) -> DataFrame:
     """One row per group and first week at a new level. ``keys`` must include ``category``.
 
-    The two levels are weekly units at that time with the season taken out, ``change`` is the
-    relative step between them, and ``score`` is its size in standard errors.
+    The two levels are weekly units at that time with the season taken out, and ``score`` is the
+    step between them in standard errors.
     """
     sold = star.dated_sales().where("units > 0")
     totals = save_table(star.totals(sold, [*keys, "week_start"], [SALES_UNITS, FIRST_SALE, LAST_SALE]))
@@ -77,53 +84,58 @@ def find_shifts(star: Star, keys: Sequence[str] = SERIES_LABELS, rule: ShiftRule
     return series.groupBy(*keys).applyInPandas(shifts_of, schema)
 
 
-def level_shifts(units: np.ndarray, season: np.ndarray, rule: ShiftRule) -> list[tuple]:
-    """The shifts in one series, as (week index, level before, level after, change, score)."""
-    if len(units) < 2 * rule.min_weeks:
+def level_shifts(units: np.ndarray, season: np.ndarray, rule: ShiftRule = ShiftRule()) -> list[tuple]:
+    """The shifts in one series, as (week index, level before, level after, score)."""
+    if len(units) < 2 * rule.min_weeks or np.count_nonzero(units) < rule.min_weeks:
         return []
+
+    # Steps hide each other, so the search is lenient. The weakest are then dropped until all hold.
     steps: list[int] = []
-    while (step := _best_step(_fit(units, season, steps), steps, rule)) is not None:
-        steps.append(step)
+    while (found := _best_step(_fit(units, season, steps), steps, rule))[1] >= rule.min_score * _LENIENCE:
+        steps.append(found[0])
+    for _ in range(len(steps)):
+        others = steps[1:]
+        steps = [*others, _best_step(_fit(units, season, others), others, rule)[0]]
+    steps.sort()
 
-    # Steps hide each other, so the search above is lenient. Now drop the weakest until all hold.
     while steps:
-        steps.sort()
         fit = _fit(units, season, steps)
         sizes = fit.coefficients[-len(steps) :]
-        scores = np.array([_score_alone(units, season, steps, step) for step in steps])
+        scores = np.array([_score_given_others(units, season, steps, step, fit.dispersion) for step in steps])
         strength = np.minimum(scores / rule.min_score, np.abs(sizes) / np.log(rule.min_ratio))
         if strength.min() >= 1:
             after = np.exp(fit.design[steps, :2] @ fit.coefficients[:2] + sizes.cumsum())
-            figures = np.round([after / np.exp(sizes), after, np.expm1(sizes), scores], 3)
-            return list(zip(steps, *figures))
+            return list(zip(steps, *np.round([after / np.exp(sizes), after, scores], 3)))
         del steps[strength.argmin()]
     return []
 
 
 def _fit(units: np.ndarray, season: np.ndarray, steps: list[int]) -> _Fit:
+    """Fit level, trend, yearly wave and the given steps by Fisher scoring on clipped residuals."""
     week = np.arange(len(units))
     angle = 2 * np.pi * week / _WEEKS_PER_SOLAR_YEAR
     design = np.column_stack(
         [np.ones(len(week)), week / len(week), np.sin(angle), np.cos(angle), *(week >= step for step in steps)]
     )
-    # A light penalty keeps the coefficients finite where a stretch has no sales at all.
-    penalty = np.diag([0.0] + [0.01] * (design.shape[1] - 1))
+    penalty = np.diag([0.0] + [_RIDGE] * (design.shape[1] - 1))
     coefficients = np.zeros(design.shape[1])
     coefficients[0] = np.log(units.mean())
-    for _ in range(50):
+    for _ in range(_MAX_ITERATIONS):
         expected = season * np.exp(design @ coefficients)
         spread = np.sqrt(expected + 0.5)
         standard = (units - expected) / spread
-        limit = _PEAK_DEVIATIONS * max(1.5, 1.4826 * np.median(np.abs(standard)))
+        limit = _PEAK_DEVIATIONS * max(_MIN_DEVIATION, np.abs(standard).mean() * np.sqrt(np.pi / 2))
         standard = standard.clip(-limit, limit)
         covariance = np.linalg.inv(design.T * expected @ design + penalty)
         move = covariance @ (design.T @ (standard * spread) - penalty @ coefficients)
-        coefficients += move / max(1.0, np.abs(move).max())
-        if np.abs(move).max() < 1e-3:
+        largest = np.abs(move).max()
+        coefficients += move / max(1.0, largest)
+        if largest < _TOLERANCE:
             break
+    noise = max(1.0, standard @ standard / (expected / spread**2).sum())
     # Weeks that err together carry less evidence than independent ones.
     correlation = np.clip(standard[1:] @ standard[:-1] / max(standard @ standard, 1e-9), 0, 0.5)
-    dispersion = max(1.0, standard @ standard / (expected / spread**2).sum()) * (1 + correlation) / (1 - correlation)
+    dispersion = noise * (1 + correlation) / (1 - correlation)
     return _Fit(design, coefficients, expected, standard * spread, covariance, dispersion)
 
 
@@ -138,17 +150,17 @@ def _step_scores(fit: _Fit) -> np.ndarray:
     return np.abs(from_week_on(fit.residuals)) / np.sqrt(np.maximum(variance, 1.0) * fit.dispersion)
 
 
-def _best_step(fit: _Fit, steps: list[int], rule: ShiftRule) -> int | None:
+def _best_step(fit: _Fit, steps: list[int], rule: ShiftRule) -> tuple[int, float]:
+    """The week and score of the best further step that keeps its distance from the others."""
     scores = _step_scores(fit)
     edges = np.array([0, len(scores), *steps])
-    scores[np.abs(np.arange(len(scores))[:, None] - edges).min(axis=1) < rule.min_weeks] = 0
-    return int(scores.argmax()) if scores.max() >= rule.min_score * 0.6 else None
+    scores[np.abs(np.arange(len(scores))[:, None] - edges).min(axis=1) < rule.min_weeks] = -1
+    return int(scores.argmax()), scores.max()
 
 
-def _score_alone(units: np.ndarray, season: np.ndarray, steps: list[int], step: int) -> float:
-    """A step's z-score given the others, against the noise that is left once all are fitted."""
+def _score_given_others(units: np.ndarray, season: np.ndarray, steps: list[int], step: int, noise: float) -> float:
     without = _fit(units, season, [other for other in steps if other != step])
-    return _step_scores(without._replace(dispersion=_fit(units, season, steps).dispersion))[step]
+    return _step_scores(without._replace(dispersion=noise))[step]
 
 
 def demand_shift_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,14 +30,14 @@ def figure_in(period: Column, name: str) -> Column:
 
 def fill_periods(totals: DataFrame, keys: Sequence[str], period: str, periods: Column) -> DataFrame:
     """Give each group one row for every element of the array ``periods``, with 0 in the gaps."""
-    gathered = gather_periods(totals, keys, period)
+    gathered = gather_periods(_on_all_cores(totals, keys), keys, period)
     return _spread(gathered, keys, period, periods, _figures(totals, keys, period))
 
 
 def fill_year(totals: DataFrame, keys: Sequence[str], period: str, days: DataFrame) -> DataFrame:
     """Give each group one row for every week or month that its ``year`` has in the calendar."""
     calendar = broadcast_if_small(periods_of_year(days, period))
-    gathered = gather_periods(totals, keys, period).join(calendar, "year")
+    gathered = gather_periods(_on_all_cores(totals, keys), keys, period).join(calendar, "year")
     return _spread(gathered, keys, period, F.col("periods"), _figures(totals, keys, period))
 
 
@@ -70,6 +70,11 @@ def _figures(totals: DataFrame, keys: Sequence[str], period: str) -> list[str]:
     return [name for name in totals.columns if name not in (*keys, period)]
 
 
+def _on_all_cores(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fix the number of tasks. Spark would size them by the sparse totals, not by what they become."""
+    return totals.repartition(totals.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def _spread(
     gathered: DataFrame, keys: Sequence[str], period: str, periods: Column, figures: Sequence[str]
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from tillbook.sources.files import Files
 
 WEEK_MAP = f"map<string, {MONEY_TOTAL}>"
 _READABLE_NAME_LENGTH = 100
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Layout(NamedTuple):
@@ -42,7 +43,13 @@ ENCODED = Layout("key", (*SERIES_LABELS, "datecalendaryear"), "array<string>")
 
 def read_documents(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """All documents under a folder. Omitted fields are null; a broken document stops the job."""
-    return spark.read.json(path, schema=layout.schema, mode="FAILFAST", recursiveFileLookup=True)
+    # Left alone, Spark starts a task for each subfolder just to list it.
+    usual_tasks = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        return spark.read.json(path, schema=layout.schema, mode="FAILFAST", recursiveFileLookup=True)
+    finally:
+        spark.conf.set(_LISTING_TASKS, usual_tasks)
 
 
 def write_documents(documents: DataFrame, path: str, key: str) -> None:
@@ -59,9 +66,9 @@ def write_document_folders(documents: DataFrame, path: str, key: str, folder_by:
     """
     spark = documents.sparkSession
     Files(spark, path).require_absent(path)
-    tasks = max(spark.sparkContext.defaultParallelism, 1)
-    named = documents.repartition(tasks, key).withColumn("extract", folder_name(F.col(folder_by)))
-    _json_writer(named).partitionBy("extract").save(path)
+    named = documents.withColumn("extract", folder_name(F.col(folder_by)))
+    spread = named.repartition(spark.sparkContext.defaultParallelism, "extract", key)
+    _json_writer(spread).partitionBy("extract").save(path)
 
 
 def replace_documents(documents: DataFrame, path: str, folder: str, key: str) -> None:
