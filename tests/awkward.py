@@ -33,6 +33,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     calendar = _calendar(rng)
     products = [(f"{n:03}", *_labels(rng, 3)) for n in range(30)] + [("", "A", "B", "A"), (" 001", "A_B", "A", None)]
+    products[1:3] = [("001", "A_B", "A", "B"), ("002", "A", "B_A", "B")]
     stores = [(str(n), *_labels(rng, 2)) for n in range(10, 22)]
 
     def content() -> tuple:

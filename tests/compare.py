@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillbook.catalog import with_terms
 from tillbook.sources import tables
 
 INPUTS = (
@@ -30,6 +31,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, query: str) -> list[tuple]:
+    """Run a query that may use the shared SQL terms."""
+    with duck(data_dir) as connection:
+        return connection.sql(with_terms(query)).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 

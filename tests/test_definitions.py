@@ -1,5 +1,7 @@
 """Every job against the SQL that defines it, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -8,23 +10,37 @@ from tillbook.catalog import JOBS, sql_definition
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 # The single stages add no logic of their own, so the awkward tables are enough for them.
 MAIN_JOBS = [name for name, job in JOBS.items() if not job.__module__.endswith(".stages")]
+CASES = [
+    *(("realistic", name) for name in MAIN_JOBS if name in DEFINED),
+    *(("awkward", name) for name in DEFINED),
+    *(("empty", name) for name in MAIN_JOBS),
+]
+
 
+def check(job, spark, data_dir):
+    result = job(spark, data_dir)
+    if sql := sql_definition(job):
+        assert_matches_sql(result, sql, data_dir)
+    else:
+        assert result.collect() == []
 
-@pytest.mark.parametrize("name", [name for name in MAIN_JOBS if name in DEFINED])
-def test_job_matches_its_sql(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), sql_definition(JOBS[name]), small_dir)
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir, awkward_dir, empty_dir):
+    """The selected cases, run side by side because a tiny job keeps only one core busy.
 
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_sql_on_awkward_rows_with_shuffled_joins(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), sql_definition(JOBS[name]), awkward_dir)
+    The awkward tables get the joins of a big cluster, and a time zone other than UTC.
+    """
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffling.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    inputs = {"realistic": (spark, small_dir), "awkward": (shuffling, awkward_dir), "empty": (spark, empty_dir)}
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(tables, name): pool.submit(check, JOBS[name], *inputs[tables]) for tables, name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in DEFINED:
-        assert_matches_sql(result, sql_definition(JOBS[name]), empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_definition(outcomes, case):
+    outcomes[case].result()

@@ -27,7 +27,10 @@ def sql_definition(job: Job) -> str | None:
     Jobs that estimate, sample or learn have none.
     """
     own = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not own.is_file():
-        return None
-    terms = files("tillbook") / "terms.sql"
-    return f"{terms.read_text('utf-8')}\nSELECT * FROM (\n{own.read_text('utf-8')})"
+    return with_terms(own.read_text("utf-8")) if own.is_file() else None
+
+
+def with_terms(query: str) -> str:
+    """A complete statement from a query that uses the terms in ``terms.sql``."""
+    terms = (files("tillbook") / "terms.sql").read_text("utf-8")
+    return f"{terms}\nSELECT * FROM (\n{query})"

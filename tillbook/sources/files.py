@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +11,8 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark.sparkContext._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._client = self._path(location).getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._client = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
@@ -26,19 +28,21 @@ class Files:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
-        stream = self._client.open(self._path(path))
-        try:
+        with closing(self._client.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def first_line(self, path: str) -> str | None:
+        """The first line of a plain or compressed text file; None if it is empty."""
+        file, io = self._path(path), self._jvm.java.io
+        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(file)
+        with closing(self._client.open(file)) as stored:
+            stream = codec.createInputStream(stored) if codec else stored
+            return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine()
 
     def write_text(self, path: str, text: str) -> None:
         """Write a new file; an existing one is never overwritten."""
-        stream = self._client.create(self._path(path), False)
-        try:
+        with closing(self._client.create(self._path(path), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a name that is still free."""

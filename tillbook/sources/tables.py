@@ -8,22 +8,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.csv_files import read_csv_columns
+
 SALE_CONTENT = ("netsales", "salesunits", "storeid", "dateid", "productid")
 SALE_COLUMNS = ("saleid", *SALE_CONTENT)
 
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    # Check each file's header instead of binding its columns by position.
-    "enforceSchema": False,
-    # With a null marker that no text uses, a bare empty field is null and a quoted one is empty.
-    "nullValue": "\uffff",
-}
-
-
-class MissingColumnsError(ValueError):
-    """An input lacks columns that the report needs."""
-
 
 class Table(NamedTuple):
     """An input table: its name, and the type of each column."""
@@ -48,16 +37,8 @@ class Table(NamedTuple):
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def read_csv(self, spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-        """Read the text columns, untrimmed, by header name in any case or order.
-
-        ``multiline`` allows line breaks inside quoted fields, at the price of one task per file.
-        """
-        found = spark.read.options(**_CSV_OPTIONS, multiLine=multiline).csv(path)
-        spelling = {name.lower(): name for name in found.columns}
-        missing = [name for name in self.text_columns if name not in spelling]
-        if missing:
-            raise MissingColumnsError(f"{path} lacks the column(s) {', '.join(missing)}")
-        return found.select(*(found[spelling[name]].alias(name) for name in self.text_columns))
+        """Read the table's text columns from a CSV file or a folder of them."""
+        return read_csv_columns(spark, path, self.text_columns, multiline)
 
 
 def _text(*names: str) -> dict[str, str]:
