@@ -7,7 +7,7 @@ from tests.builders import calendar_rows, date_id
 
 _LABELS = [
     *("Run", "RUN", " run ", "A_B", "A", "B", "UNKNOWN", "Épée", "ÉPÉE", 'say "hi", \\', "a/b=c%"),
-    *("two\nlines", "\ttab", "😀", "long " * 90, "", "  ", None),
+    *("two\nlines", "two\r\nlines\r", "\ttab", "😀", "long " * 90, "", "  ", None),
 ]
 _AMOUNTS = [
     *("0", "-0.00", "1.005", "-1.005", ".5", "5.", "+3.20", " 7.10\t", "8.00\n", "1995E-2", "1e2", "2500000.00"),

@@ -11,7 +11,7 @@ import pytest
 from tests.builders import calendar_rows, make_star, sale
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tillbook import Star, demand
-from tillbook.demand.forecast import backtest
+from tillbook.demand.forecast import backtest, look_ahead
 from tillbook.demand.imputation import predict_divisions
 from tillbook.demand.launches import forecast_launches
 from tillbook.demand.segments import segment_stores
@@ -69,7 +69,8 @@ def test_a_week_exactly_on_the_limit_is_no_peak(spark):
 @pytest.mark.parametrize(("folder", "allowed"), [("small_dir", 1.2), ("large_dir", 0.7)])
 def test_the_forecast_holds_its_own_against_the_yearly_mean(spark, request, folder, allowed):
     rows = demand.weekly_units_forecast(spark, request.getfixturevalue(folder)).collect()
-    error, naive_error = (sum(abs(row[name] - row.actual_units) for row in rows) for name in ("forecast_units", "naive_units"))
+    error = sum(abs(row.forecast_units - row.actual_units) for row in rows)
+    naive_error = sum(abs(row.naive_units - row.actual_units) for row in rows)
     assert error < allowed * naive_error
 
 
@@ -100,6 +101,15 @@ def test_the_forecast_finds_a_yearly_peak_and_ignores_the_held_out_weeks(spark):
     assert blind == pytest.approx([300 if week % 52 == 48 else 100 for week in range(143, 156)], rel=0.15)
 
 
+def test_the_outlook_starts_with_the_unfinished_week_and_repeats_the_yearly_peak(spark):
+    pattern = [300 if week % 52 == 48 else 100 for week in range(156)]
+    odd_rows = [sale(day=str(143 * 7 + 1)), sale(day=None, units="9999"), sale(units="x")]
+    star = make_star(spark, weekly_sales(pattern[:143]) + odd_rows, calendar_rows(2018, 2020))
+    rows = look_ahead(star).orderBy("week_start").collect()
+    assert rows[0].week_start == FIRST_MONDAY + timedelta(weeks=143)
+    assert [row.forecast_units for row in rows] == pytest.approx(pattern[143:], rel=0.15)
+
+
 def test_new_products_are_forecast_better_than_by_their_own_average(spark, large_dir):
     as_of = date(2021, 6, 27)
     later = sql_rows(
@@ -144,7 +154,8 @@ def test_planted_shifts_are_found(spark):
     rng = np.random.default_rng(2)
     steps = {"UP": (80, 1.6), None: (130, 0.5), **{f"STEADY {n}": (0, 1.0) for n in range(6)}}
     products = [(str(n), "D", "G", category) for n, category in enumerate(steps)]
-    sales = [row for n, step in enumerate(steps.values()) for row in weekly_sales(noisy_demand(rng, *step), product=str(n))]
+    demands = [noisy_demand(rng, *step) for step in steps.values()]
+    sales = [row for n, units in enumerate(demands) for row in weekly_sales(units, product=str(n))]
     found = find_shifts(make_star(spark, sales + [sale(units="x")], calendar_rows(2018, 2021), products)).collect()
     assert Counter(row.category for row in found) == {"UP": 1, None: 1}
     for row in found:
@@ -189,7 +200,8 @@ def test_divisions_are_predicted_far_better_than_by_the_commonest(spark, medium_
     rows = demand.division_imputation(spark, medium_dir).collect()
     expected = sql_rows(
         medium_dir,
-        "SELECT productid, count(*), division FROM facts WHERE productid NOT NULL AND amount > 0 AND units > 0 GROUP BY ALL",
+        """SELECT productid, count(*), division FROM facts
+           WHERE productid IS NOT NULL AND amount > 0 AND units > 0 GROUP BY ALL""",
     )
     assert_same_rows([row[:3] for row in rows], expected)
     listed = Counter(row.listed_division for row in rows if row.listed_division)

@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -62,9 +63,15 @@ def test_estimates_on_awkward_rows(spark, awkward_dir):
 
 
 def test_distinct_products_beyond_the_size_of_the_sketch(spark):
-    sales = [sale(product=str(n)) for n in range(40_000)] + [sale(day="8", product=str(n)) for n in range(30_000, 60_000)]
-    first, second = active_products(make_star(spark, sales + IGNORED)).orderBy("week").collect()
-    assert all(map(is_near, (first.products, second.products, second.products_ytd), (40_000, 30_000, 60_000)))
+    sales = [sale(product=str(n)) for n in range(40_000)] + IGNORED
+    sales += [sale(day="8", product=str(n)) for n in range(38_000, 43_000)]
+
+    def estimates(rows):
+        return rows_of(active_products(make_star(spark, rows)).orderBy("week").select("products", "products_ytd"))
+
+    first, second = estimates(sales)
+    assert all(map(is_near, (*first, *second), (40_000, 40_000, 5_000, 43_000)))
+    assert estimates(sales[::-7] + sales) == [first, second]
 
 
 def test_quantiles_beyond_the_size_of_the_sketch(spark):
@@ -96,15 +103,17 @@ def test_the_sample_consists_of_rows_of_its_stratum(spark, awkward_dir):
     )
 
 
-def test_copies_have_the_same_chance_as_other_rows_whatever_the_order(spark):
+@pytest.mark.parametrize("buckets", [3, 512])
+def test_copies_have_the_same_chance_as_other_rows_whatever_the_order(spark, buckets):
     def week_of_sales(day):
         return [sale("copy", day=day)] * 100 + [sale("pair", day=day)] * 2 + [sale(str(n), day=day) for n in range(198)]
 
     star = make_star(spark, [row for week in range(52) for row in week_of_sales(str(week * 7 + 1))])
-    sample = rows_of(stratified_sample(star))
+    draw = partial(stratified_sample, buckets=buckets)
+    sample = rows_of(draw(star))
     copies_per_week = Counter(row[2] for row in sample if row[6] == "copy")
     expected = 52 * 20 / 3
     assert abs(copies_per_week.total() - expected) < 3 * math.sqrt(expected)
     assert len(copies_per_week) > 48 and max(copies_per_week.values()) < 15
-    assert_same_rows(rows_of(stratified_sample(replace(star, sales=star.sales.repartition(5)))), sample)
-    assert set(rows_of(stratified_sample(star, seed=1))) != set(sample)
+    assert_same_rows(rows_of(draw(replace(star, sales=star.sales.repartition(5)))), sample)
+    assert set(rows_of(draw(star, seed=1))) != set(sample)

@@ -53,7 +53,8 @@ def paths(spark, tmp_path):
     texts = {
         "calendar": "datekey,datecalendarday,datecalendaryear,weeknumberofseason\r\n"
         + "".join(",".join(row) + "\r\n" for row in calendar_rows()),
-        "product": "CATEGORY,Gender,division,productId\r\n" + "".join(",".join(row[::-1]) + "\r\n" for row in PRODUCT_ROWS),
+        "product": "CATEGORY,Gender,division,productId\r\n"
+        + "".join(",".join(row[::-1]) + "\r\n" for row in PRODUCT_ROWS),
         "sales": SALES_CSV,
         "store": "storeid,channel,country,a.note\n" + "".join(",".join(row) + ",-\n" for row in STORE_ROWS),
     }
@@ -149,6 +150,14 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert rows == {("1", " 2 ", "3", None, "", '0,"1'), ("1", "2", "3", "4", "5", "06")}
 
 
+def test_a_calendar_may_bring_its_own_months(paths, tmp_path):
+    header = "datekey,datecalendarday,datecalendaryear,weeknumberofseason,Month"
+    (tmp_path / "calendar.csv").write_text(f"{header}\n100,10,2018,1,04\n")
+    main(["year", *paths, "2018"])
+    [document] = json_documents(tmp_path / "out")
+    assert document["dataRows"][0]["dataRow"] == {"W15": 40}
+
+
 def test_a_week_missing_from_the_calendar_shifts_no_label(spark):
     calendar = [row for row in calendar_rows() if not 15 <= int(row[0]) <= 21]
     weeks = nested_report(make_star(spark, [sale(day="22")], calendar)).first().dataRows[0].dataRow

@@ -10,12 +10,12 @@ from tests.compare import assert_matches_sql, rows_of
 from tests.stops import stop_at_commit
 from tillbook import streaming
 from tillbook.catalog import sql_definition
-from tillbook.sources.stored import Load
 from tillbook.sources.tables import AMENDMENTS, SALES
 from tillbook.streaming.amended import AmendedTotalsFeed
 from tillbook.streaming.arrivals import LandingFeed
 from tillbook.streaming.feed import read_arrivals
 from tillbook.streaming.weekly import DocumentsFeed
+from tillbook.upkeep.stored import Load
 
 
 @pytest.mark.parametrize(
@@ -26,7 +26,7 @@ from tillbook.streaming.weekly import DocumentsFeed
         (streaming.stream_deduplicated_sales, 1),
         (streaming.stream_week_close, 2),
         (streaming.stream_trailing_sales, 1),
-        (streaming.stream_amended_totals, 3),
+        (streaming.stream_amended_totals, 2),
     ],
 )
 def test_a_stream_resumes_without_loss_or_double_counting(spark, tmp_path, job, last_commit):

@@ -11,13 +11,13 @@ from tests.stops import stop_at_commit
 from tillbook.operators.uniqueness import RepeatedKeyError
 from tillbook.sources.documents import NESTED, read_documents
 from tillbook.sources.scratch import scratch_path, shared_folder
-from tillbook.sources.stored import Load, StoredTable
 from tillbook.sources.tables import AMENDMENTS, PRODUCTS, REVISIONS, SALES, SALES_FILES
 from tillbook.upkeep.amendments import SalesLedger
 from tillbook.upkeep.deliveries import DeliveryTables
 from tillbook.upkeep.incremental import WeeklyTable
 from tillbook.upkeep.products import ProductTable
 from tillbook.upkeep.restatement import restate
+from tillbook.upkeep.stored import Load, StoredTable
 
 HEADER = "saleId,netSales,salesUnits,storeId,dateId,productId\n"
 
@@ -42,10 +42,18 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
 
     assert [folder[-9:] for folder in before & set(table.folders())] == ["part=2020"]
     assert set(table.unused_folders()) == before - set(table.folders())
-    table.compact()
     assert_same_rows(rows_of(table.read()), [(2020, "a", 1), (None, None, 9), (None, "b", 3)])
 
 
+def test_many_appends_are_compacted_without_forgetting_their_loads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.upkeep.stored.MAX_FOLDERS_PER_PARTITION", 3)
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    for number in [0, 1, 2, 3, 1]:
+        table.append(spark.range(number, number + 1), Load("feed", number))
+    assert len(table.folders()) == 2
+    assert sorted(rows_of(table.read())) == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_second_writer_cannot_overwrite_the_first(spark, tmp_path):
     first, second = (StoredTable(spark, str(tmp_path), "id bigint") for _ in range(2))
     with pytest.raises(FileExistsError):
@@ -144,6 +152,7 @@ def test_a_restatement_republishes_only_what_changed(spark, tmp_path):
     documents = {row.category: row for row in read_documents(spark, str(tmp_path / "documents"), NESTED).collect()}
     assert changes.count() == 4
     assert set(documents) == {"RUN", "GYM"}
-    assert {week: value for week, value in documents["RUN"].dataRows[0].dataRow.items() if value} == {"W1": 11, "W8": 10}
+    weeks = documents["RUN"].dataRows[0].dataRow
+    assert {week: value for week, value in weeks.items() if value} == {"W1": 11, "W8": 10}
     withdrawn = {row.uniqueKey for row in spark.read.parquet(str(tmp_path / "withdrawn")).collect()}
     assert withdrawn == {"RY18_DIGITAL_SHOES_MENS_TRAIL", "RY18_DIGITAL_UNKNOWN_UNKNOWN_UNKNOWN"}

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import SERIES_LABELS, SERIES_WEEK
-from tillbook.functions.measures import NET_SALES, SALE_ROWS, Measure
 from tillbook.functions.numbers import divide_to_cents, growth, money_as_double, total
 from tillbook.operators.calendar import calendar_years
+from tillbook.operators.measures import NET_SALES, SALE_ROWS, Measure
 from tillbook.operators.periods import with_prior
 from tillbook.operators.star import Star
 

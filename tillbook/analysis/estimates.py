@@ -3,12 +3,12 @@
 Each task summarises its own rows, and only the summaries are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import SERIES
-from tillbook.functions.measures import SALE_ROWS
 from tillbook.operators.joins import lookup, lookup_for_totals
+from tillbook.operators.measures import SALE_ROWS
 from tillbook.operators.star import Star
 
 # 2**14 registers give a standard error of 0.8%.
@@ -31,8 +31,8 @@ def active_products(star: Star) -> DataFrame:
         lookup_for_totals(sales, star.product_labels(), "productid", keys, [SALE_ROWS])
         .groupBy("division", *keys)
         .agg(F.sum("sale_rows").alias("sale_rows"), sketch.alias("sketch"))
-        .withColumn("products", F.hll_sketch_estimate("sketch"))
-        .withColumn("products_ytd", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)))
+        .withColumn("products", _estimate(F.col("sketch")))
+        .withColumn("products_ytd", _estimate(F.hll_union_agg("sketch").over(so_far)))
         .drop("sketch")
     )
 
@@ -73,6 +73,11 @@ def frequent_products(star: Star, share: float = 0.005, slack: float = 0.0005) -
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    # A merged sketch is estimated from its registers alone, whatever order its ids came in.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_active_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different products sold, per week and in the year so far."""
     return active_products(Star.from_folder(spark, data_dir))

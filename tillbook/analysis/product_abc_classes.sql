@@ -1,5 +1,9 @@
 WITH yearly AS (
-    SELECT year, productid, sum(amount) AS sold FROM dated_facts WHERE productid IS NOT NULL GROUP BY ALL HAVING sold > 0
+    SELECT year, productid, sum(amount) AS sold
+    FROM dated_facts
+    WHERE productid IS NOT NULL
+    GROUP BY ALL
+    HAVING sold > 0
 ),
 ranked AS (
     SELECT *, row_number() OVER best_first AS place, sum(sold) OVER best_first AS through,

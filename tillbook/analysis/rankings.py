@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import HIERARCHY
-from tillbook.functions.measures import NET_SALES
 from tillbook.functions.numbers import money_as_double, ratio
 from tillbook.operators.calendar import calendar_years
+from tillbook.operators.measures import NET_SALES
 from tillbook.operators.ranking import running_totals
 from tillbook.operators.star import Star
 

@@ -1,47 +1,40 @@
-"""A repeatable stratified sample of sales, for checking report figures against receipts."""
+"""A repeatable stratified sample of sales, for checking report figures against receipts.
+
+Chance comes from hashing a row's content with the seed, so neither row order nor a retried task
+changes the sample. Copies of a row hash alike but are separate members, so they are counted.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import money_as_double, parse_amount
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import broadcast_if_small, join_null_safe
 from tillbook.operators.star import Star
+from tillbook.sources.scratch import save_table
 
 _STRATUM = ("channel", "year", "week")
+_BUCKET = (*_STRATUM, "bucket")
 _SALE = ("saleid", "storeid", "netsales")
 
 
-def stratified_sample(star: Star, size: int = 20, seed: int = 0) -> DataFrame:
-    """Draw ``size`` sales, with equal chances, from every channel and week.
+def stratified_sample(star: Star, size: int = 20, seed: int = 0, buckets: int = 512) -> DataFrame:
+    """Draw ``size`` sales, with equal chances and without replacement, from every channel and week.
 
-    Each row waits an exponentially distributed time that is derived from its content and the
-    seed, and the first to finish are drawn. Row order and task retries therefore change nothing.
-
-    Copies of a row are separate members. They are counted rather than numbered: the wait from one
-    finishing to the next is exponential with the number still waiting as its rate, so only the
-    first ``size`` of them ever need to exist.
+    Counting every row's copies would shuffle all sales. A stratum is therefore hashed into
+    ``buckets``, whose sizes alone decide which bucket each draw comes from. Only the rows of those
+    buckets are then shuffled, to draw among them. The chances are the same as in one stage.
     """
-    sales = star.with_store(star.dated_sales()).select(*_STRATUM, *_SALE)
-    copies = F.col("copies")
-
-    def gap(turn: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("fingerprint", turn), 12)
-        return -F.log((bits + 0.5) / 2**52) / (copies - turn + 1)
-
-    later_turns = F.aggregate(F.sequence(F.lit(2), "turn"), F.lit(0.0), lambda wait, turn: wait + gap(turn))
-    first_done = Window.partitionBy(*_STRATUM).orderBy("wait", *_SALE)
-    drawn = (
-        sales.groupBy(*_STRATUM, *_SALE)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("fingerprint", F.xxhash64(F.lit(seed), *_STRATUM, *_SALE))
-        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))))
-        .withColumn("wait", gap(F.lit(1)) + F.when(F.col("turn") > 1, later_turns).otherwise(0))
-        .withColumn("draw", F.row_number().over(first_done))
-        .where(F.col("draw") <= size)
-    )
+    sales = star.with_store(star.dated_sales()).withColumn("bucket", F.pmod(F.xxhash64(*_SALE), buckets))
+    bucket_sizes = sales.groupBy(*_BUCKET).agg(F.count("*").alias("members"))
+    with_totals = bucket_sizes.withColumn("stratum_rows", F.sum("members").over(Window.partitionBy(*_STRATUM)))
+    picks = broadcast_if_small(save_table(_draw(with_totals, _STRATUM, ["bucket"], size, seed)))
 
-    sizes = sales.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_rows"))
-    return join_null_safe(drawn, sizes, _STRATUM).select(
+    candidates = join_null_safe(sales, picks, _BUCKET, "left_semi")
+    copies = candidates.groupBy(*_BUCKET, *_SALE).agg(F.count("*").alias("members"))
+    in_bucket = _draw(copies, _BUCKET, _SALE, size, seed).select(*_BUCKET, *_SALE, F.col("draw").alias("turn"))
+    return join_null_safe(in_bucket, picks, [*_BUCKET, "turn"]).select(
         *_STRATUM,
         "draw",
         "stratum_rows",
@@ -52,6 +45,29 @@ def stratified_sample(star: Star, size: int = 20, seed: int = 0) -> DataFrame:
     )
 
 
+def _draw(groups: DataFrame, pool: Sequence[str], group: Sequence[str], size: int, seed: int) -> DataFrame:
+    """Draw ``size`` members from each pool, whose groups are given with their number of ``members``.
+
+    ``draw`` numbers the drawn members in their pool and ``turn`` in their group. Every member waits
+    an exponentially distributed time, and the first to finish are drawn. Within a group, the gap
+    between two finishers is exponential with the number still waiting as its rate, so no more than
+    ``size`` members of a group are ever listed.
+    """
+
+    def add_gap(waited: Column, turn: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("fingerprint", turn), 12) + 0.5) / 2**52
+        return waited - F.log(uniform) / (F.col("members") - turn + 1)
+
+    return (
+        groups.withColumn("fingerprint", F.xxhash64(F.lit(seed), *pool, *group))
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.least("members", F.lit(size)).cast("int"))))
+        .withColumn("wait", F.aggregate(F.sequence(F.lit(1), "turn"), F.lit(0.0), add_gap))
+        .withColumn("draw", F.row_number().over(Window.partitionBy(*pool).orderBy("wait", *group)))
+        .where(F.col("draw") <= size)
+        .drop("fingerprint", "wait", "members")
+    )
+
+
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw a repeatable, weighted sample of 20 sales from every channel and week."""
     return money_as_double(stratified_sample(Star.from_folder(spark, data_dir), seed=seed))

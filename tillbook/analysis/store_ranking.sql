@@ -6,4 +6,5 @@ WITH ranked AS (
     GROUP BY storeid, year, country, channel
     WINDOW peer_group AS (PARTITION BY country, channel, year)
 )
-SELECT * FROM ranked LEFT JOIN (SELECT storeid, year + 1 AS year, place AS prior_place FROM ranked) USING (storeid, year)
+SELECT * FROM ranked
+LEFT JOIN (SELECT storeid, year + 1 AS year, place AS prior_place FROM ranked) USING (storeid, year)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import HIERARCHY, SERIES, SERIES_LABELS, SERIES_WEEK
-from tillbook.functions.measures import NET_SALES, SALES_AND_UNITS, Measure, combine
 from tillbook.functions.numbers import money_as_double, ratio, total
 from tillbook.operators.calendar import season_days
 from tillbook.operators.changes import hierarchy_versions
 from tillbook.operators.joins import as_of, broadcast_if_small
+from tillbook.operators.measures import NET_SALES, SALES_AND_UNITS, Measure, combine
 from tillbook.operators.periods import fill_year
 from tillbook.operators.star import Star
 from tillbook.sources.tables import REVISIONS

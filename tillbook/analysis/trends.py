@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import SERIES, SERIES_LABELS, SERIES_WEEK
-from tillbook.functions.measures import NET_SALES
 from tillbook.functions.numbers import money_as_double
 from tillbook.functions.weeks import mondays
 from tillbook.operators.calendar import first_and_last_week
+from tillbook.operators.measures import NET_SALES
 from tillbook.operators.periods import fill_periods, fill_year
 from tillbook.operators.star import Star
 

@@ -1,7 +1,7 @@
 """Models of demand: baselines, seasons, launches, forecasts, prices and segments."""
 
 from tillbook.demand.elasticity import price_elasticity
-from tillbook.demand.forecast import weekly_units_forecast
+from tillbook.demand.forecast import weekly_units_forecast, weekly_units_outlook
 from tillbook.demand.imputation import division_imputation
 from tillbook.demand.launches import launch_curves, new_product_forecast
 from tillbook.demand.seasonality import seasonal_indices
@@ -20,4 +20,5 @@ __all__ = [
     "seasonal_indices",
     "store_segments",
     "weekly_units_forecast",
+    "weekly_units_outlook",
 ]

@@ -1,16 +1,17 @@
 """Weekly units per category and channel, forecast as a recent level times a seasonal factor."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.demand.history import LAST_SALE
 from tillbook.demand.profiles import WEEKS_PER_YEAR, phase, seasonal_factors
-from tillbook.functions.measures import SALES_UNITS
-from tillbook.functions.weeks import mondays, weeks_between
+from tillbook.functions.weeks import mondays, week_start, weeks_between
 from tillbook.operators.calendar import last_full_weeks
 from tillbook.operators.joins import join_null_safe
+from tillbook.operators.measures import SALES_UNITS
 from tillbook.operators.periods import fill_periods
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import save_table
@@ -56,6 +57,19 @@ def backtest(star: Star, horizon: int = 13) -> DataFrame:
     )
 
 
+def look_ahead(star: Star, horizon: int = 13) -> DataFrame:
+    """Forecast the ``horizon`` weeks after the last one that has ended by the latest sale."""
+    weekly = save_table(star.totals(star.dated_sales(), [*_PAIR, "week_start"], [SALES_UNITS, LAST_SALE]))
+    origin = weekly.agg(week_start(F.date_add(F.max("last_sale"), 1))).first()[0]
+    weeks = [origin + timedelta(weeks=step) for step in range(horizon)] if origin else []
+    return forecast_units(weekly.drop("last_sale"), weeks).drop("naive_units")
+
+
 def weekly_units_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 13 weeks of units per category and channel, tested on the latest weeks."""
     return backtest(Star.from_folder(spark, data_dir))
+
+
+def weekly_units_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the coming 13 weeks of units per category and channel from all the history."""
+    return look_ahead(Star.from_folder(spark, data_dir))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import SALES_UNITS, Measure
+from tillbook.operators.measures import SALES_UNITS, Measure
 from tillbook.operators.star import Star
 
 FIRST_SALE = Measure("first_sale", "sale_date", F.min)

@@ -8,8 +8,8 @@ products predicted correctly is an honest estimate of how good the proposals are
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import SALE_ROWS, Measure, summarize
 from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.measures import SALE_ROWS, Measure, summarize
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import save_table
 

@@ -1,5 +1,7 @@
 WITH sold AS (SELECT * FROM sales JOIN products USING (productid) WHERE units > 0 AND year IS NOT NULL),
-launches AS (SELECT productid, category, min(year) AS launch_year, min(week_start) AS launch_week FROM sold GROUP BY ALL),
+launches AS (
+    SELECT productid, category, min(year) AS launch_year, min(week_start) AS launch_week FROM sold GROUP BY ALL
+),
 observed AS (
     SELECT *, launch_week + age * 7 AS week_start
     FROM (

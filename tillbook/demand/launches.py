@@ -13,7 +13,7 @@ from tillbook.demand.profiles import phase, seasonal_factors
 from tillbook.functions.numbers import ratio, total
 from tillbook.functions.weeks import week_start, weeks_between
 from tillbook.operators.calendar import first_and_last_week
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import broadcast_if_small, join_null_safe
 from tillbook.operators.periods import fill_periods
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import save_table
@@ -58,7 +58,7 @@ def forecast_launches(star: Star, as_of: date | None = None, new_weeks: int = 13
     ``remaining_weeks`` and ``on_sale_chance`` come from the category's Kaplan-Meier survival curve.
     """
     weekly, first_week, last_week = _complete_weeks(star, as_of)
-    factors = save_table(seasonal_factors(weekly).drop("market_factor"))
+    factors = broadcast_if_small(save_table(seasonal_factors(weekly).drop("market_factor")))
 
     def with_season(rows: DataFrame) -> DataFrame:
         return join_null_safe(rows.withColumn("phase", phase(F.col("week_start"))), factors, ["category", "phase"])
@@ -67,7 +67,7 @@ def forecast_launches(star: Star, as_of: date | None = None, new_weeks: int = 13
         weeks_between(first_week, F.col("launch_week")) >= _QUIET_WEEKS
     )
     launched = launched.withColumn("adjusted_units", F.col("sales_units") / F.col("season"))
-    curves = save_table(_life_curves(launched, new_weeks + horizon))
+    curves = broadcast_if_small(save_table(_life_curves(launched, new_weeks + horizon)))
 
     # The launch week says little about pace, since every product sells in it by definition.
     newcomers = (

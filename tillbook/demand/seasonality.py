@@ -6,11 +6,10 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.demand.history import FIRST_SALE, LAST_SALE, product_demand, with_category
-from tillbook.functions.measures import SALES_UNITS, combine
 from tillbook.functions.weeks import MAX_WEEK
+from tillbook.operators.measures import SALES_UNITS, combine
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import save_table
 

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import SALES_UNITS
+from tillbook.operators.measures import SALES_UNITS
 from tillbook.operators.periods import figure_in, gather_periods
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import save_table
@@ -41,8 +41,9 @@ def assign_segments(shares: DataFrame, segments: int = 5) -> DataFrame:
 
     points = stores.withColumn("features", array_to_vector("profile"))
     ordered = points.repartition(_FIT_PARTITIONS, "storeid").sortWithinPartitions("storeid")
+    k_means = KMeans(k=segments, maxIter=_MAX_ITERATIONS, tol=1e-12, predictionCol="segment")
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=0.0, predictionCol="segment").fit(ordered)
+        model = k_means.setSeed(seed).fit(ordered)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             return model.transform(points).select("storeid", "segment")
     raise RuntimeError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")

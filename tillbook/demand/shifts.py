@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tillbook.demand.history import FIRST_SALE, LAST_SALE
 from tillbook.demand.profiles import phase, seasonal_factors
 from tillbook.functions.labels import SERIES_LABELS
-from tillbook.functions.measures import SALES_UNITS
 from tillbook.functions.weeks import mondays, week_start
+from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.measures import SALES_UNITS
 from tillbook.operators.periods import fill_periods
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import save_table
@@ -72,7 +73,7 @@ def find_shifts(star: Star, keys: Sequence[str] = SERIES_LABELS, rule: ShiftRule
     series = (
         fill_periods(weekly, keys, "week_start", mondays(first_full, last_full))
         .withColumn("phase", phase(F.col("week_start")))
-        .join(market, "phase")
+        .join(broadcast_if_small(market), "phase")
     )
 
     def shifts_of(group: tuple, weeks: pd.DataFrame) -> pd.DataFrame:

@@ -16,7 +16,8 @@ def infer_month(calendar: DataFrame) -> DataFrame:
     """Add ``position``, ``year`` and ``day`` as numbers, and the ``month`` that they imply.
 
     Keys rise with the date, so a row's month is the number of firsts of a month in its year up to
-    and including it. A row whose key is no integer has no month and is not counted.
+    and including it. A row whose key is no integer has no month and is not counted. A calendar
+    that does not start in January can bring a ``month`` column, whose numbers then take precedence.
     """
     numbered = calendar.withColumns(
         {
@@ -28,7 +29,10 @@ def infer_month(calendar: DataFrame) -> DataFrame:
     placed = F.col("position").isNotNull()
     year_so_far = Window.partitionBy("year").orderBy("position", "datekey")
     month_starts = F.count_if(placed & (F.col("day") == 1)).over(year_so_far)
-    return numbered.withColumn("month", F.when(placed, month_starts.cast("int")))
+    month = F.when(placed, month_starts.cast("int"))
+    if "month" in calendar.columns:
+        month = F.coalesce(parse_integer(F.col("month").cast("string")), month)
+    return numbered.withColumn("month", month)
 
 
 def with_dates(calendar: DataFrame, strict: bool = False) -> DataFrame:
@@ -43,18 +47,8 @@ def with_dates(calendar: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         message = F.format_string("impossible date in calendar row %s", "datekey")
         date = F.coalesce(date, F.raise_error(message))
-    return (
-        infer_month(calendar)
-        .withColumn("calendar_date", date)
-        .select(
-            *calendar.columns,
-            "position",
-            "calendar_date",
-            F.year("calendar_date").alias("year"),
-            F.month("calendar_date").alias("month"),
-            F.weekofyear("calendar_date").alias("week"),
-        )
-    )
+    parts = {"year": F.year("calendar_date"), "month": F.month("calendar_date"), "week": F.weekofyear("calendar_date")}
+    return infer_month(calendar).withColumn("calendar_date", date).withColumns(parts).drop("day")
 
 
 def sale_days(calendar: DataFrame, strict: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import Measure, combine, with_measures
+from tillbook.operators.measures import Measure, combine, with_measures
 
 SMALL_TABLE_BYTES = 32 * 1024 * 1024
 

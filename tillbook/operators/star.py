@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import HIERARCHY, STORE_LABELS, LabelStyle, clean_label
-from tillbook.functions.measures import SALES_AND_UNITS, Measure, combine, summarize
 from tillbook.functions.numbers import parse_amount, parse_integer
 from tillbook.operators.calendar import sale_days
 from tillbook.operators.joins import broadcast_if_small, lookup_for_totals
+from tillbook.operators.measures import SALES_AND_UNITS, Measure, combine, summarize
 from tillbook.sources.tables import CALENDAR, PRODUCTS, SALES, STORES
 
 

@@ -10,7 +10,8 @@ SELECT array_to_string(
        ) AS uniqueKey,
        country, division, gender, category, channel, year_label AS year,
        '[{"rowId":"Net Sales","dataRow":{' || string_agg('"W' || week || '":' || amount, ',' ORDER BY week)
-       || '}},{"rowId":"Sales Units","dataRow":{' || string_agg('"W' || week || '":' || units || '.00', ',' ORDER BY week)
+       || '}},{"rowId":"Sales Units","dataRow":{'
+       || string_agg('"W' || week || '":' || units || '.00', ',' ORDER BY week)
        || '}}]' AS dataRows
 FROM weekly
 GROUP BY country, division, gender, category, channel, weekly.year, year_label

@@ -16,11 +16,11 @@ from tillbook.functions.labels import (
     unique_key,
     year_label,
 )
-from tillbook.functions.measures import NET_SALES, SALE_ROWS, SALES_UNITS, summarize
 from tillbook.functions.numbers import money_as_double
 from tillbook.functions.weeks import ROW_IDS, compact_json, measure_row
 from tillbook.operators.documents import encode_wide_rows, week_maps, with_row_per_measure
 from tillbook.operators.joins import lookup
+from tillbook.operators.measures import NET_SALES, SALE_ROWS, SALES_UNITS, summarize
 from tillbook.operators.periods import fill_year
 from tillbook.operators.star import Star
 from tillbook.plans.report import encoded_report, nested_report

@@ -17,12 +17,12 @@ from tillbook.functions.labels import (
     series_key,
     unique_key,
 )
-from tillbook.functions.measures import NET_SALES, SALE_ROWS, SALES_UNITS, Measure
 from tillbook.functions.numbers import money_as_double
 from tillbook.functions.weeks import ROW_IDS, encoded_row
 from tillbook.operators.calendar import with_dates
 from tillbook.operators.documents import week_maps
 from tillbook.operators.joins import broadcast_if_small, lookup
+from tillbook.operators.measures import NET_SALES, SALE_ROWS, SALES_UNITS, Measure
 from tillbook.operators.periods import fill_year, pivot_weeks
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import save_table

@@ -1,8 +1,10 @@
-"""Gaps in a store's feed, which the zero-filled report would pass off as days without trade."""
+"""Sales that are missing or still on their way, which the zero-filled report would pass off as no trade."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import money_as_double
+from tillbook.operators.measures import NET_SALES, SALE_ROWS
 from tillbook.operators.star import Star
 
 
@@ -19,6 +21,24 @@ def find_missing_days(star: Star, min_days: int = 3) -> DataFrame:
     return star.with_store(gaps.where(F.col("missing_days") >= min_days), "inner").drop("country")
 
 
+def arrival_curve(star: Star) -> DataFrame:
+    """Per channel, the sales that landed on each day after their week's Sunday, and the share so far.
+
+    Day 0 holds everything that landed by the end of that Sunday.
+    """
+    delay = F.datediff(F.col("received_at").cast("date"), F.date_add("week_start", 6))
+    sales = star.dated_sales().withColumn("days_after_week", F.greatest(delay, F.lit(0)))
+    channel = Window.partitionBy("channel")
+    arrived = F.sum("sale_rows").over(channel.orderBy("days_after_week")) / F.sum("sale_rows").over(channel)
+    by_delay = star.totals(sales, ["channel", "days_after_week"], [SALE_ROWS, NET_SALES])
+    return by_delay.withColumn("arrived_share", arrived)
+
+
 def store_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of three or more days on which a trading store sent no sales."""
     return find_missing_days(Star.from_folder(spark, data_dir))
+
+
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how complete a week's sales are on each day after it, for choosing a reporting deadline."""
+    return money_as_double(arrival_curve(Star.from_folder(spark, data_dir)))

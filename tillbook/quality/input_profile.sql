@@ -1,9 +1,12 @@
 WITH cells AS (
     SELECT 'pos_sales' AS table_name, column_name, value FROM pos_sales
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (saleid, netsales, salesunits, storeid, dateid, productid))
-    UNION ALL SELECT 'calendar_days', * FROM calendar_days UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'product_master', * FROM product_master UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'store_master', * FROM store_master UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'calendar_days', * FROM calendar_days
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'product_master', * FROM product_master
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    UNION ALL SELECT 'store_master', * FROM store_master
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ),
 text_columns AS (
     SELECT table_name, unnest(names) AS column_name

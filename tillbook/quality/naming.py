@@ -16,8 +16,8 @@ from tillbook.functions.labels import (
     series_key,
     unique_key,
 )
-from tillbook.functions.measures import NET_SALES, SALE_ROWS, Measure, combine
 from tillbook.functions.numbers import money_as_double
+from tillbook.operators.measures import NET_SALES, SALE_ROWS, Measure, combine
 from tillbook.operators.star import Star, relabel
 
 _MEMBERS = Measure("members", "0")

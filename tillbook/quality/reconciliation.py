@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import year_label
-from tillbook.functions.measures import SALE_ROWS, UNREADABLE_ROWS, Measure, summarize
 from tillbook.functions.numbers import money_as_double, total
 from tillbook.operators.documents import document_total
+from tillbook.operators.measures import SALE_ROWS, UNREADABLE_ROWS, Measure, summarize
 from tillbook.operators.star import Star
 from tillbook.plans.report import publish_report
 from tillbook.sources.documents import NESTED, read_documents

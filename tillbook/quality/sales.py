@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import FIRST_RECEIVED, LAST_RECEIVED, NET_SALES, SALE_ROWS, summarize
 from tillbook.functions.numbers import money_as_double, total
 from tillbook.operators.joins import broadcast_if_small, with_membership
+from tillbook.operators.measures import FIRST_RECEIVED, LAST_RECEIVED, NET_SALES, SALE_ROWS, summarize
 from tillbook.operators.star import Star, with_amount_and_units
 from tillbook.sources.scratch import save_table
 from tillbook.sources.tables import SALE_COLUMNS, SALES
@@ -53,20 +53,21 @@ def find_unmatched_ids(star: Star) -> DataFrame:
 
 
 def find_repeats(sales: DataFrame) -> DataFrame:
-    """Each ``saleid`` with several rows: its distinct versions, and what surplus copies add."""
-    versions = with_amount_and_units(summarize(sales, SALE_COLUMNS, [SALE_ROWS, FIRST_RECEIVED, LAST_RECEIVED]))
+    """Each ``saleid`` with several rows: its distinct versions, and what surplus copies add.
+
+    Few ids repeat, so they are found from the id column alone before whole rows are compared.
+    """
+    repeated_ids = save_table(sales.groupBy("saleid").count().where(F.col("count") > 1).select("saleid"))
+    repeats = with_membership(sales, repeated_ids, "saleid", "repeated").where("repeated")
+    versions = with_amount_and_units(summarize(repeats, SALE_COLUMNS, [SALE_ROWS, FIRST_RECEIVED, LAST_RECEIVED]))
     surplus = F.col("sale_rows") - 1
-    return (
-        versions.groupBy("saleid")
-        .agg(
-            F.sum("sale_rows").alias("sale_rows"),
-            F.count("*").alias("versions"),
-            total(F.when(surplus > 0, F.col("amount") * surplus)).alias("surplus_sales"),
-            total(F.when(surplus > 0, F.col("units") * surplus)).alias("surplus_units"),
-            F.min("first_received_at").alias("first_received_at"),
-            F.max("last_received_at").alias("last_received_at"),
-        )
-        .where(F.col("sale_rows") > 1)
+    return versions.groupBy("saleid").agg(
+        F.sum("sale_rows").alias("sale_rows"),
+        F.count("*").alias("versions"),
+        total(F.col("amount") * surplus).alias("surplus_sales"),
+        total(F.col("units") * surplus).alias("surplus_units"),
+        F.min("first_received_at").alias("first_received_at"),
+        F.max("last_received_at").alias("last_received_at"),
     )
 
 

@@ -1 +1 @@
-"""Everything that touches files: input tables, JSON documents, stored tables and scratch space."""
+"""Reading and writing files: input tables, JSON documents and scratch space."""

@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +26,10 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the report needs."""
 
 
-def read_csv_columns(spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = False) -> DataFrame:
-    """Read the named lower-case columns from a CSV file or a folder of them.
+def read_csv_columns(
+    spark: SparkSession, path: str, columns: Sequence[str], optional: Sequence[str] = (), multiline: bool = False
+) -> DataFrame:
+    """Read the named lower-case columns, and those of ``optional`` that exist, from a file or folder.
 
     The files of a folder may differ in their headers, unless there are over 10,000; a header that
     differs then stops the job. ``multiline`` allows line breaks inside quoted fields, at the price
@@ -40,9 +42,9 @@ def read_csv_columns(spark: SparkSession, path: str, columns: Sequence[str], mul
         missing = [name for name in columns if name not in spelling]
         if missing:
             raise MissingColumnsError(f"{paths[0]} lacks the column(s) {', '.join(missing)}")
-        return found.select(*(found[spelling[name]].alias(name) for name in columns))
+        return found.select(*(found[spelling[name]].alias(name) for name in (*columns, *optional) if name in spelling))
 
-    return reduce(DataFrame.unionByName, map(read, _paths_by_header(spark, path)))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(read, _paths_by_header(spark, path)))
 
 
 def _paths_by_header(spark: SparkSession, path: str) -> list[list[str]]:

@@ -19,6 +19,7 @@ class Table(NamedTuple):
 
     name: str
     columns: dict[str, str]
+    optional_in_csv: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -38,7 +39,7 @@ class Table(NamedTuple):
 
     def read_csv(self, spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
         """Read the table's text columns from a CSV file or a folder of them."""
-        return read_csv_columns(spark, path, self.text_columns, multiline)
+        return read_csv_columns(spark, path, self.text_columns, self.optional_in_csv, multiline)
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -47,7 +48,7 @@ def _text(*names: str) -> dict[str, str]:
 
 SALES = Table("pos_sales", {**_text(*SALE_COLUMNS), "received_at": "timestamp_ntz"})
 CALENDAR = Table(
-    "calendar_days", _text("datekey", "datecalendarday", "datecalendaryear", "weeknumberofseason")
+    "calendar_days", _text("datekey", "datecalendarday", "datecalendaryear", "weeknumberofseason"), ("month",)
 )
 PRODUCTS = Table("product_master", _text("productid", "division", "gender", "category"))
 STORES = Table("store_master", _text("storeid", "channel", "country"))

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import SERIES_WEEK
-from tillbook.functions.measures import Measure, summarize
 from tillbook.functions.numbers import AMOUNT, money_as_double
 from tillbook.operators.changes import AMENDMENT_ORDER
 from tillbook.operators.joins import lookup, with_membership
+from tillbook.operators.measures import Measure, summarize
 from tillbook.operators.star import Star, with_amount_and_units
 from tillbook.sources.scratch import cached, scratch_path
-from tillbook.sources.stored import SALE_IDS_PER_PARTITION, Load, StoredTable, id_ranges
 from tillbook.sources.tables import AMENDMENTS, SALES
 from tillbook.streaming.feed import Feed, read_arrivals
 from tillbook.upkeep.incremental import SERIES_WEEK_SCHEMA, WEEKLY_SCHEMA
+from tillbook.upkeep.stored import SALE_IDS_PER_PARTITION, Load, StoredTable, id_ranges
 
 _CONTRIBUTION = (*SERIES_WEEK, "amount", "units")
-_SALE_LOG = f"batch bigint, saleid string, {SERIES_WEEK_SCHEMA}, amount {AMOUNT}, units int"
-_AMENDMENT_LOG = f"{_SALE_LOG}, amendment_id bigint, issued_at timestamp_ntz, voided boolean"
+_LOG_SCHEMA = (
+    f"batch bigint, saleid string, {SERIES_WEEK_SCHEMA}, amount {AMOUNT}, units int, "
+    "amendment_id bigint, issued_at timestamp_ntz, voided boolean"
+)
 _SIGNED_MEASURES = (
     Measure("weekly_sales", "if(sign > 0, amount, -amount)"),
     Measure("weekly_units", "sign * bigint(units)"),
@@ -37,27 +39,28 @@ class AmendedTotalsFeed(Feed):
     def __init__(self, star: Star, folder: str, ids_per_partition: int = SALE_IDS_PER_PARTITION):
         super().__init__(folder)
         self._star = star
-        by_sale = id_ranges("saleid", ids_per_partition)
-        self.sales = StoredTable(star.spark, f"{folder}/sales", _SALE_LOG, by_sale)
-        self.amendments = StoredTable(star.spark, f"{folder}/amendments", _AMENDMENT_LOG, by_sale)
+        self.log = StoredTable(star.spark, f"{folder}/log", _LOG_SCHEMA, id_ranges("saleid", ids_per_partition))
         self.totals = StoredTable(star.spark, f"{folder}/totals", WEEKLY_SCHEMA, "year")
 
     def take(self, batch: DataFrame, load: Load) -> None:
-        is_sale, is_new = F.col("amendment_id").isNull(), F.col("batch") == load.number
-        self.sales.append(self._contributions(batch.where(is_sale), load), load)
-        self.amendments.append(self._contributions(batch.where(~is_sale), load), load)
+        star = self._star
+        labelled = lookup(with_amount_and_units(batch), star.product_labels(), "productid")
+        self.log.append(star.with_store(star.with_day(labelled)).withColumn("batch", F.lit(load.number)), load)
 
-        amendments = self.amendments.read_around(batch)
-        amended_ids = amendments.select("saleid").distinct()
-        arrived = with_membership(self.sales.read_around(batch).where(is_new), amended_ids, "saleid", "amended")
-        with cached(_changed_winners(amendments, load)) as winners:
-            first_amended = winners.where(F.col("before").isNull())
-            earlier = self.sales.read_around(first_amended).where(~is_new)
+        is_sale, is_new = F.col("amendment_id").isNull(), F.col("batch") == load.number
+        logged = self.log.read_around(batch)
+        with (
+            cached(_winners(logged.where(~is_sale), load)) as winners,
+            cached(winners.where(F.col("before").isNull()).select("saleid")) as first_amended,
+        ):
+            arrived = with_membership(logged.where(is_sale & is_new), winners, "saleid", "amended")
+            counted = with_membership(logged.where(is_sale & ~is_new), first_amended, "saleid", "amended")
+            changed = winners.where(~F.col("after").eqNullSafe(F.col("before")))
             signed = [
                 (1, arrived.where("NOT amended")),
-                (-1, with_membership(earlier, first_amended, "saleid", "amended").where("amended")),
-                (1, winners.select("after.*").where("NOT voided")),
-                (-1, winners.select("before.*").where("NOT voided")),
+                (-1, counted.where("amended")),
+                (1, changed.select("after.*").where("NOT voided")),
+                (-1, changed.select("before.*").where("NOT voided")),
             ]
             parts = (rows.select(*_CONTRIBUTION, F.lit(sign).alias("sign")) for sign, rows in signed)
             change = summarize(reduce(DataFrame.unionByName, parts), SERIES_WEEK, _SIGNED_MEASURES)
@@ -66,20 +69,14 @@ class AmendedTotalsFeed(Feed):
     def read(self) -> DataFrame:
         return self.totals.read()
 
-    def _contributions(self, rows: DataFrame, load: Load) -> DataFrame:
-        star = self._star
-        labelled = lookup(with_amount_and_units(rows), star.product_labels(), "productid")
-        return star.with_store(star.with_day(labelled)).withColumn("batch", F.lit(load.number))
-
 
-def _changed_winners(amendments: DataFrame, load: Load) -> DataFrame:
-    """The latest amendment ``before`` and ``after`` the load, for the sales where they differ."""
+def _winners(amendments: DataFrame, load: Load) -> DataFrame:
+    """Each amended sale's latest amendment ``before`` the load, if it had one, and ``after`` it."""
     content, order = F.struct(*_CONTRIBUTION, "voided"), F.struct(*AMENDMENT_ORDER)
-    winners = amendments.groupBy("saleid").agg(
+    return amendments.groupBy("saleid").agg(
         F.max_by(content, F.when(F.col("batch") < load.number, order)).alias("before"),
         F.max_by(content, order).alias("after"),
     )
-    return winners.where(~F.col("after").eqNullSafe(F.col("before")))
 
 
 def stream_amended_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

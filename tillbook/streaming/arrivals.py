@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import NET_SALES, SALE_ROWS, UNREADABLE_ROWS, summarize
 from tillbook.functions.numbers import MONEY_TOTAL, money_as_double
 from tillbook.operators.joins import join_null_safe
+from tillbook.operators.measures import NET_SALES, SALE_ROWS, UNREADABLE_ROWS, summarize
 from tillbook.operators.star import with_amount_and_units
 from tillbook.sources.scratch import scratch_path
-from tillbook.sources.stored import SALE_IDS_PER_PARTITION, Load, StoredTable, id_ranges
 from tillbook.sources.tables import SALE_COLUMNS, SALES
 from tillbook.streaming.feed import Feed, read_arrivals
+from tillbook.upkeep.stored import SALE_IDS_PER_PARTITION, Load, StoredTable, id_ranges
 
 _FEED_MEASURES = (SALE_ROWS, UNREADABLE_ROWS, NET_SALES)
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources.files import Files
-from tillbook.sources.stored import Load
 from tillbook.sources.tables import Table
+from tillbook.upkeep.stored import Load
 
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import SERIES, SERIES_WEEK, YEAR_PREFIX
-from tillbook.functions.measures import LAST_RECEIVED, SALES_AND_UNITS, Measure, summarize
 from tillbook.functions.numbers import AMOUNT, MONEY_TOTAL, money_as_double
 from tillbook.functions.weeks import compact_json
 from tillbook.operators.documents import nested_documents
+from tillbook.operators.measures import LAST_RECEIVED, SALES_AND_UNITS, Measure, summarize
 from tillbook.operators.star import Star
 from tillbook.sources.documents import NESTED
 from tillbook.sources.scratch import scratch_path
-from tillbook.sources.stored import Load, StoredTable
 from tillbook.sources.tables import SALES
 from tillbook.streaming.feed import Feed, read_arrivals
 from tillbook.upkeep.incremental import SERIES_WEEK_SCHEMA, WEEKLY_MEASURES, WEEKLY_SCHEMA
+from tillbook.upkeep.stored import Load, StoredTable
 
 _CLOSE_MEASURES = (
     Measure("on_time_rows", "int(NOT late)"),
@@ -86,7 +86,7 @@ class WeekCloseFeed(Feed):
         )
         late_sales = f"{SALES.schema}, channel string, week_start date, amount {AMOUNT}, units int"
         self.figures = StoredTable(star.spark, f"{folder}/figures", figures)
-        self.adjustments = StoredTable(star.spark, f"{folder}/adjustments", late_sales)
+        self.adjustments = StoredTable(star.spark, f"{folder}/adjustments", late_sales, "year(week_start)")
 
     def take(self, batch: DataFrame, load: Load) -> None:
         star = replace(self._star, sales=batch)

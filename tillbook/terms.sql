@@ -81,7 +81,8 @@ amended_rows AS (
 -- Amount and units are read alike wherever a sale comes from.
 typed_rows AS NOT MATERIALIZED (
     SELECT *,
-           CASE WHEN regexp_full_match(netsales, '[[:space:]]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[[:space:]]*')
+           CASE WHEN regexp_full_match(
+                    netsales, '[[:space:]]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[[:space:]]*')
                 THEN try_cast(netsales AS DECIMAL(18, 2)) END AS amount,
            CASE WHEN regexp_full_match(salesunits, '[[:space:]]*[+-]?[0-9]+[[:space:]]*')
                 THEN try_cast(salesunits AS INT) END AS units
@@ -98,7 +99,9 @@ sales AS (
     WHERE origin = 'received'
 ),
 
-products AS (SELECT productid, nullif(upper(trim(COLUMNS('division|gender|category'), ' ')), '') AS '\0' FROM product_master),
+products AS (
+    SELECT productid, nullif(upper(trim(COLUMNS('division|gender|category'), ' ')), '') AS '\0' FROM product_master
+),
 stores AS (SELECT storeid, nullif(upper(trim(COLUMNS('channel|country'), ' ')), '') AS '\0' FROM store_master),
 raw_products AS (SELECT productid, nullif(COLUMNS('division|gender|category'), '') AS '\0' FROM product_master),
 raw_stores AS (SELECT storeid, nullif(COLUMNS('channel|country'), '') AS '\0' FROM store_master),
@@ -115,7 +118,9 @@ revised_products AS (
 -- Every sale with its clean labels, or its labels as stored, and the matching report key.
 facts AS (
     SELECT *, 'RY' || lpad((year % 100)::VARCHAR, 2, '0') AS year_label,
-           array_to_string([coalesce(part, 'UNKNOWN') FOR part IN [year_label, channel, division, gender, category]], '_') AS uniqueKey
+           array_to_string(
+               [coalesce(part, 'UNKNOWN') FOR part IN [year_label, channel, division, gender, category]], '_'
+           ) AS uniqueKey
     FROM sales LEFT JOIN products USING (productid) LEFT JOIN stores USING (storeid)
 ),
 dated_facts AS (SELECT * FROM facts WHERE year IS NOT NULL),
@@ -131,7 +136,8 @@ series_weeks AS (
     FROM (
         SELECT * FROM dated_facts
         UNION ALL BY NAME
-        SELECT * FROM (SELECT DISTINCT division, gender, category, channel, year FROM facts) JOIN year_weeks USING (year)
+        SELECT * FROM (SELECT DISTINCT division, gender, category, channel, year FROM facts)
+        JOIN year_weeks USING (year)
     )
     GROUP BY ALL
 ),
@@ -141,7 +147,8 @@ raw_series_weeks AS (
     FROM (
         SELECT * FROM raw_facts WHERE year IS NOT NULL
         UNION ALL BY NAME
-        SELECT * FROM (SELECT DISTINCT key, division, gender, category, channel, year FROM raw_facts) JOIN year_weeks USING (year)
+        SELECT * FROM (SELECT DISTINCT key, division, gender, category, channel, year FROM raw_facts)
+        JOIN year_weeks USING (year)
     )
     GROUP BY ALL
 ),
@@ -166,7 +173,8 @@ encoded_series AS (
            || coalesce('"{' || string_agg('\"W' || week || '\":' || net_sales, ',' ORDER BY week) || '}"', 'null')
            || '}' AS net_sales_row,
            '{"rowId":"Sales Units","dataRow":'
-           || coalesce('"{' || string_agg('\"W' || week || '\":' || sales_units || '.00', ',' ORDER BY week) || '}"', 'null')
+           || coalesce('"{' || string_agg('\"W' || week || '\":' || sales_units || '.00', ',' ORDER BY week)
+                       || '}"', 'null')
            || '}' AS sales_units_row
     FROM (SELECT * FROM raw_series_weeks UNION ALL BY NAME SELECT * FROM raw_facts WHERE year IS NULL)
     GROUP BY ALL

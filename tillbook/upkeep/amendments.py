@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.changes import latest_amendments
 from tillbook.operators.joins import with_membership
 from tillbook.sources.scratch import save_table, scratch_path
-from tillbook.sources.stored import SALE_IDS_PER_PARTITION, StoredTable, id_ranges
 from tillbook.sources.tables import AMENDMENTS, SALE_COLUMNS, SALES
+from tillbook.upkeep.stored import SALE_IDS_PER_PARTITION, StoredTable, id_ranges
 
 
 class SalesLedger:

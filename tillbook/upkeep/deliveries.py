@@ -13,8 +13,8 @@ from tillbook.functions.numbers import money_as_double, total
 from tillbook.operators.changes import latest
 from tillbook.operators.star import with_amount_and_units
 from tillbook.sources.scratch import save_table, scratch_path
-from tillbook.sources.stored import StoredTable, id_ranges
 from tillbook.sources.tables import SALE_COLUMNS, SALES_FILES
+from tillbook.upkeep.stored import StoredTable, id_ranges
 
 _SALES_SCHEMA = (
     "file_id bigint, line_number int, saleid string, amount decimal(18,2), units int, "

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import SERIES_WEEK
-from tillbook.functions.measures import LAST_RECEIVED, SALE_ROWS, Measure
 from tillbook.functions.numbers import MONEY_TOTAL, money_as_double
+from tillbook.operators.measures import LAST_RECEIVED, SALE_ROWS, Measure
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import scratch_path
-from tillbook.sources.stored import Load, StoredTable
+from tillbook.upkeep.stored import Load, StoredTable
 
 SERIES_WEEK_SCHEMA = "division string, gender string, category string, channel string, year int, week int"
 WEEKLY_SCHEMA = f"{SERIES_WEEK_SCHEMA}, weekly_sales {MONEY_TOTAL}, weekly_units bigint, sale_rows bigint"

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.changes import REVISION_ORDER, hierarchy_history, revise_products
 from tillbook.operators.uniqueness import require_unique
 from tillbook.sources.scratch import save_table, scratch_path
-from tillbook.sources.stored import StoredTable
 from tillbook.sources.tables import PRODUCTS, REVISIONS
+from tillbook.upkeep.stored import StoredTable
 
 
 class ProductTable:

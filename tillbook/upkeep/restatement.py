@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import HIERARCHY, SERIES, SERIES_WEEK, UNIQUE_KEY_LABELS, unique_key
-from tillbook.functions.measures import Measure, combine
 from tillbook.functions.numbers import money_as_double
 from tillbook.operators.changes import latest_amendments, revise_products
 from tillbook.operators.documents import nested_documents
 from tillbook.operators.joins import lookup_for_totals, with_membership
+from tillbook.operators.measures import Measure, combine
 from tillbook.operators.star import Star, with_amount_and_units
 from tillbook.sources.documents import NESTED, write_documents
 from tillbook.sources.scratch import save_table, scratch_path

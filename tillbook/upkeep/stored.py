@@ -8,22 +8,28 @@ again is recognised. A table takes one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.measures import Measure, combine
 from tillbook.operators.joins import join_null_safe
+from tillbook.operators.measures import Measure, combine
 from tillbook.sources.files import Files
 from tillbook.sources.scratch import cached
 
 SALE_IDS_PER_PARTITION = 100_000_000
+# Each append adds a folder to its partitions. A partition with more is rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 32
 _MAX_ID_PARTITIONS = 4096
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class Load(NamedTuple):
     """One delivery of rows. Numbers rise within a source; a one-off load needs only a name."""
@@ -50,32 +56,35 @@ class StoredTable:
     A change reads and rewrites only the partitions that it touches.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str = "0", file_format: str = "parquet"
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str = "0", file_format: str = "parquet"):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._partition = F.expr(f"coalesce({partition}, -1)").alias("part")
         self._format = file_format
         self._files = Files(spark, path)
+        versions = (name.removesuffix(".json") for name in self._files.names(f"{path}/versions"))
+        self._latest_seen = max((int(name) for name in versions if name.isdigit()), default=0)
 
     def exists(self) -> bool:
+        """Whether anything, even no rows, has been committed."""
         return self._version().number > 0
 
     def last_applied(self, source: str) -> int | None:
         """The number of the source's latest load in the table."""
         return self._version().applied.get(source)
 
-    def has_applied(self, load: Load | None) -> bool:
-        last = self.last_applied(load.source) if load else None
-        return last is not None and load.number <= last
-
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers other than this class."""
         return [f"{self._path}/{folder}" for folder in self._version().folders]
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and stopped writes, which may be removed while no job runs."""
+        present = {folder for name in self._files.names(f"{self._path}/data") for folder in self._parts(f"data/{name}")}
+        return [f"{self._path}/{folder}" for folder in sorted(present - set(self._version().folders))]
+
     def read(self) -> DataFrame:
+        """The current rows. Later changes to the table do not affect the returned frame."""
         return self._read(self._version().folders)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -84,74 +93,61 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows, unless the load is already in the table."""
-        if not self.has_applied(load):
+        if not self._has_applied(load):
+            self._compact()
             self._commit(self._version(), [], self._write(rows), load)
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
         """Swap in a whole new table. ``check`` sees the written rows first and may refuse by raising."""
         version = self._version()
         written = self._write(rows)
-        if check:
-            check(self._read(written))
-        self._commit(version, version.folders, written, None)
+        check(self._read(written))
+        self._commit(version, version.folders, written)
 
-    def rewrite(
-        self, around: DataFrame, change: Callable[[DataFrame], DataFrame], load: Load | None = None
-    ) -> None:
+    def rewrite(self, around: DataFrame, change: Change, load: Load | None = None) -> None:
         """Replace the partitions that the rows of ``around`` fall into by ``change(their rows)``."""
-        if self.has_applied(load):
-            return
-        version = self._version()
-        touched = self._touched(version, around)
-        self._commit(version, touched, self._write(change(self._read(touched))), load)
+        if not self._has_applied(load):
+            version = self._version()
+            touched = self._touched(version, around)
+            self._commit(version, touched, self._write(change(self._read(touched))), load)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
         """Add rows in place of stored ones with the same keys, where null equals null."""
         self._merge(rows, lambda stored: join_null_safe(stored, rows, keys, "left_anti").unionByName(rows), load)
 
     def accumulate(
-        self,
-        totals: DataFrame,
-        keys: Sequence[str],
-        measures: Sequence[Measure],
-        load: Load,
-        keep: str = "true",
+        self, totals: DataFrame, keys: Sequence[str], measures: Sequence[Measure], load: Load, keep: str = "true"
     ) -> None:
         """Fold a load's totals into the stored ones, keeping the rows that meet the SQL condition."""
         self._merge(totals, lambda stored: combine(stored.unionByName(totals), keys, measures).where(keep), load)
 
-    def compact(self) -> None:
-        """Rewrite the small files of many appends as a few large ones."""
-        self.replace(self.read().select("*", self._partition).hint("rebalance", "part"))
+    def _merge(self, rows: DataFrame, change: Change, load: Load | None) -> None:
+        if not self._has_applied(load):
+            # The rows are needed twice once there are stored partitions to choose from.
+            with cached(rows) if self.exists() else nullcontext():
+                self.rewrite(rows, change, load)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped writes, for a retention job to remove."""
-        data = f"{self._path}/data"
-        writes = (f"{data}/{name}" for name in self._files.names(data))
-        present = {f"{write}/{part}" for write in writes for part in self._partition_names(write)}
-        return sorted(present - set(self.folders()))
-
-    def _merge(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame], load: Load | None) -> None:
-        if self.has_applied(load):
-            return
-        # The rows are needed twice once there are stored partitions to choose from.
-        with cached(rows) if self.exists() else nullcontext():
-            self.rewrite(rows, change, load)
+    def _compact(self) -> None:
+        version = self._version()
+        counts = Counter(map(basename, version.folders))
+        scattered = [folder for folder in version.folders if counts[basename(folder)] >= MAX_FOLDERS_PER_PARTITION]
+        if scattered:
+            rows = self._read(scattered).select("*", self._partition).hint("rebalance", "part")
+            self._commit(version, scattered, self._write(rows))
 
-    def _version(self) -> _Version:
-        names = [name for name in self._files.names(f"{self._path}/versions") if name.endswith(".json")]
-        if not names:
-            return _Version(0, [], {})
-        return _Version(**json.loads(self._files.read_text(f"{self._path}/versions/{names[-1]}")))
+    def _has_applied(self, load: Load | None) -> bool:
+        last = self.last_applied(load.source) if load else None
+        return last is not None and load.number <= last
 
     def _touched(self, version: _Version, rows: DataFrame) -> list[str]:
         if not version.folders:
             return []
         names = {f"part={row.part}" for row in rows.select(self._partition).distinct().collect()}
-        return [folder for folder in version.folders if folder.rpartition("/")[2] in names]
+        return [folder for folder in version.folders if basename(folder) in names]
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
+            # The limit tells the optimizer that the frame is empty, so joins with it disappear.
             return self._spark.createDataFrame([], self._schema).limit(0)
         paths = [f"{self._path}/{folder}" for folder in folders]
         return self._spark.read.schema(self._schema).format(self._format).load(paths)
@@ -161,14 +157,24 @@ class StoredTable:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         writer = typed.select("*", self._partition).write.format(self._format).partitionBy("part")
         writer.option("ignoreNullFields", False).save(f"{self._path}/{folder}")
-        return [f"{folder}/{name}" for name in self._partition_names(f"{self._path}/{folder}")]
+        return self._parts(folder)
+
+    def _parts(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names(f"{self._path}/{folder}") if name.startswith("part=")]
+
+    def _version(self) -> _Version:
+        while self._files.exists(self._version_file(self._latest_seen + 1)):
+            self._latest_seen += 1
+        if not self._latest_seen:
+            return _Version(0, [], {})
+        return _Version(**json.loads(self._files.read_text(self._version_file(self._latest_seen))))
 
-    def _partition_names(self, folder: str) -> list[str]:
-        return [name for name in self._files.names(folder) if name.startswith("part=")]
+    def _version_file(self, number: int) -> str:
+        return f"{self._path}/versions/{number:012d}.json"
 
-    def _commit(self, base: _Version, dropped: list[str], added: list[str], load: Load | None) -> None:
+    def _commit(self, base: _Version, dropped: list[str], added: list[str], load: Load | None = None) -> None:
         applied = {**base.applied, load.source: load.number} if load else base.applied
         version = _Version(base.number + 1, sorted(set(base.folders) - set(dropped)) + added, applied)
         draft = f"{self._path}/versions/{uuid.uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps(version._asdict()))
-        self._files.rename(draft, f"{self._path}/versions/{version.number:012d}.json")
+        self._files.rename(draft, self._version_file(version.number))
