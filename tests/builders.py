@@ -66,11 +66,12 @@ def make_star(spark, sales, calendar=None, products=PRODUCT_ROWS, stores=STORE_R
     return Star(*(frame(spark, table, rows) for table, rows in parts), strict=strict)
 
 
-def deliver(folder: Path | str, table: Table, rows: Sequence[tuple]) -> None:
+def deliver(folder: Path | str, table: Table, rows: Sequence[tuple]) -> Path:
     """Add a file of rows to a table in a data folder."""
-    path = Path(table.path(str(folder)))
-    path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path / f"{uuid.uuid4().hex}.parquet")
+    path = Path(table.path(str(folder))) / f"{uuid.uuid4().hex}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), path.with_name(".incoming"))
+    return path.with_name(".incoming").rename(path)
 
 
 def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:

@@ -1,5 +1,6 @@
 """Streams must end with the batch answer, whatever the order, the batching and the stops."""
 
+import os
 import random
 
 import pytest
@@ -17,6 +18,8 @@ from tillbook.streaming.feed import read_arrivals
 from tillbook.streaming.weekly import DocumentsFeed
 from tillbook.upkeep.stored import Load
 
+YEARS_AGO = 1_000_000_000
+
 
 @pytest.mark.parametrize(
     ("job", "last_commit"),
@@ -38,7 +41,7 @@ def test_a_stream_resumes_without_loss_or_double_counting(spark, tmp_path, job,
     deliver(data_dir, SALES, sales[::2])
     deliver(data_dir, AMENDMENTS, amendments[1::2])
     job(spark, data_dir, output)
-    deliver(data_dir, SALES, sales[1::2])
+    os.utime(deliver(data_dir, SALES, sales[1::2]), (YEARS_AGO, YEARS_AGO))
     deliver(data_dir, AMENDMENTS, amendments[::2])
     with stop_at_commit(last_commit):
         job(spark, data_dir, output)

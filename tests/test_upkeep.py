@@ -86,13 +86,13 @@ def test_catching_up_resumes_after_the_last_merged_load(spark, tmp_path):
 
 
 def test_amendments_may_come_again_and_in_any_order(spark, tmp_path):
-    ledger = SalesLedger(spark, str(tmp_path), ids_per_partition=2)
+    sales = frame(spark, SALES, [sale("1"), sale("1"), sale("2"), sale("2"), sale("3")])
+    ledger = SalesLedger(sales, str(tmp_path), ids_per_partition=2)
 
     def merge(*amendments):
         ledger.merge(frame(spark, AMENDMENTS, amendments))
         return sorted(rows_of(ledger.read().select("saleid", "netsales")))
 
-    ledger.create(frame(spark, SALES, [sale("1"), sale("1"), sale("2"), sale("2"), sale("3")]))
     untouched = [("2", "10.00"), ("2", "10.00")]
     first = amendment(1, "1", voided=True, minute=5), amendment(2, "3", None), amendment(3, "missed", "4.00")
     with stop_at_commit(1):

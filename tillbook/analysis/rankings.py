@@ -9,6 +9,7 @@ from tillbook.operators.calendar import calendar_years
 from tillbook.operators.measures import NET_SALES
 from tillbook.operators.ranking import running_totals
 from tillbook.operators.star import Star
+from tillbook.sources.scratch import save_table
 
 
 def weekly_leaders(star: Star, places: int = 10) -> DataFrame:
@@ -31,7 +32,7 @@ def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFra
     """Class each year's products with positive net sales by the share held by better sellers."""
     yearly = star.totals(star.dated_sales().where("productid IS NOT NULL"), ["year", "productid"], [NET_SALES])
     ranked = running_totals(
-        yearly.where("net_sales > 0").withColumn("products", F.lit(1)),
+        save_table(yearly.where("net_sales > 0")).withColumn("products", F.lit(1)),
         group=["year"],
         order=[F.desc("net_sales"), F.asc("productid")],
         figures=["net_sales", "products"],

@@ -50,22 +50,22 @@ def _draw(groups: DataFrame, pool: Sequence[str], group: Sequence[str], size: in
 
     ``draw`` numbers the drawn members in their pool and ``turn`` in their group. Every member waits
     an exponentially distributed time, and the first to finish are drawn. Within a group, the gap
-    between two finishers is exponential with the number still waiting as its rate, so no more than
-    ``size`` members of a group are ever listed.
+    between two finishers is exponential with the number still waiting as its rate. So members are
+    listed only for the ``size`` groups with the earliest first finisher, and only ``size`` of each.
     """
 
-    def add_gap(waited: Column, turn: Column) -> Column:
+    def gap(turn: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("fingerprint", turn), 12) + 0.5) / 2**52
-        return waited - F.log(uniform) / (F.col("members") - turn + 1)
-
-    return (
-        groups.withColumn("fingerprint", F.xxhash64(F.lit(seed), *pool, *group))
-        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.least("members", F.lit(size)).cast("int"))))
-        .withColumn("wait", F.aggregate(F.sequence(F.lit(1), "turn"), F.lit(0.0), add_gap))
-        .withColumn("draw", F.row_number().over(Window.partitionBy(*pool).orderBy("wait", *group)))
-        .where(F.col("draw") <= size)
-        .drop("fingerprint", "wait", "members")
-    )
+        return -F.log(uniform) / (F.col("members") - turn + 1)
+
+    def earliest(rows: DataFrame, wait: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*pool).orderBy("wait", *group))
+        return rows.withColumn("wait", wait).withColumn("draw", place).where(F.col("draw") <= size)
+
+    leaders = earliest(groups.withColumn("fingerprint", F.xxhash64(F.lit(seed), *pool, *group)), gap(F.lit(1)))
+    turns = leaders.withColumn("turn", F.explode(F.sequence(F.lit(1), F.least("members", F.lit(size)).cast("int"))))
+    waited = F.sum(gap(F.col("turn"))).over(Window.partitionBy(*pool, *group).orderBy("turn"))
+    return earliest(turns, waited).drop("fingerprint", "wait", "members")
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

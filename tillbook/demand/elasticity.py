@@ -9,6 +9,7 @@ from tillbook.demand.history import with_category
 from tillbook.functions.numbers import ratio
 from tillbook.operators.ranking import middle_values
 from tillbook.operators.star import Star
+from tillbook.sources.scratch import save_table
 
 _MIN_PRICE_VARIATION = 1e-6
 
@@ -22,7 +23,7 @@ def weekly_prices(star: Star) -> DataFrame:
         .groupBy(*product_week, ratio(F.col("amount"), F.col("units")).alias("price"))
         .agg(F.count("*").alias("occurrences"), F.sum("units").alias("units"))
     )
-    middle = middle_values(counted, product_week, "price", also_total=["units"])
+    middle = middle_values(save_table(counted), product_week, "price", also_total=["units"])
     return middle.groupBy(*product_week).agg(F.max("total_units").alias("units"), F.avg("price").alias("price"))
 
 

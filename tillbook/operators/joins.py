@@ -39,21 +39,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left-join every row to a dimension that has one row per key.
+def lookup(rows: DataFrame, dimension: DataFrame, key: str, also_on: Sequence[str] = ()) -> DataFrame:
+    """Left-join every row to a dimension that has one row per ``key`` and ``also_on`` columns.
 
     A dimension that is too large to broadcast is joined by shuffle. Rows with a crowded or null
     key are then spread out by their input partition, which a retried task reproduces, and the
     dimension rows of the crowded keys are copied to meet them.
     """
     if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), key, "left")
+        return rows.join(F.broadcast(dimension), [key, *also_on], "left")
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded = F.col(key).isNull() | F.col(key).isin(_crowded_keys(rows, key))
     spread = rows.withColumn("salt", F.when(crowded, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(crowded, salts - 1).otherwise(0)
     copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied, [key, "salt"], "left").drop("salt")
+    return spread.join(copied, [key, *also_on, "salt"], "left").drop("salt")
 
 
 def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:

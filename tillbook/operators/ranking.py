@@ -17,8 +17,8 @@ def running_totals(
 
     While every group is small, a plain window does this. Otherwise the rows are cut into sorted
     blocks of similar size; each block is summed on its own, starting from the blocks before it.
+    The rows are read more than once, so pass a saved table.
     """
-    rows = save_table(rows)
     if rows.groupBy(*group).count().where(F.col("count") > MAX_GROUP_ROWS_PER_TASK).isEmpty():
         return _with_window_totals(rows, group, order, figures)
 

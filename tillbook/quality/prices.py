@@ -1,4 +1,8 @@
-"""Unit prices so far from a product's usual one that they are probably keying errors."""
+"""Unit prices so far from a product's usual one that they are probably keying errors.
+
+A product sells at the same few prices again and again. Prices are therefore read and judged once
+per distinct text, and only the rare outliers are matched back to their sales.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +14,35 @@ from tillbook.operators.star import with_amount_and_units
 from tillbook.sources.scratch import save_table
 from tillbook.sources.tables import SALES
 
+_PRICE_TEXT = ("netsales", "salesunits")
+
 
-def priced_sales(sales: DataFrame) -> DataFrame:
-    """Sales and returns of a known id whose amount and units agree in sign.
+def distinct_prices(sales: DataFrame) -> DataFrame:
+    """Each product id's distinct amounts and units that agree in sign, with their ``occurrences``.
 
-    ``paid`` and ``pieces`` are the two without their sign.
+    ``paid`` and ``pieces`` are the two without their sign, and ``price`` is their quotient.
     """
+    counted = sales.groupBy("productid", *_PRICE_TEXT).agg(F.count("*").alias("occurrences"))
     same_sign = F.signum("amount") * F.signum("units") > 0
-    priced = with_amount_and_units(sales).where(F.col("productid").isNotNull() & same_sign)
-    return priced.withColumns({"paid": F.abs("amount"), "pieces": F.abs(F.col("units").cast("bigint"))})
-
-
-def usual_prices(priced: DataFrame, min_rows: int) -> DataFrame:
-    """The lower median unit price, as ``usual_paid`` for ``usual_pieces``, of products with enough rows."""
     # At 22 decimal places, any two different prices of 32-bit quantities differ.
     price = F.col("paid") / F.col("pieces").cast("decimal(19,0)")
-    counted = priced.groupBy("productid", "paid", "pieces").agg(F.count("*").alias("occurrences"))
     return (
-        middle_values(counted.withColumn("price", price), ["productid"], "price")
+        with_amount_and_units(counted)
+        # Filtering on the count keeps Spark from moving the number parsing ahead of the grouping.
+        .withColumn("occurrences", F.when(same_sign, F.col("occurrences")))
+        .where("productid IS NOT NULL AND occurrences > 0")
+        .withColumns({"paid": F.abs("amount"), "pieces": F.abs(F.col("units").cast("bigint"))})
+        .withColumn("price", price)
+    )
+
+
+def usual_prices(prices: DataFrame, min_rows: int) -> DataFrame:
+    """The lower median price, as a struct ``usual`` of paid and pieces, of products with enough rows."""
+    return (
+        middle_values(prices, ["productid"], "price")
         .where(F.col("total_occurrences") >= min_rows)
         .groupBy("productid")
         .agg(F.min_by(F.struct("paid", "pieces"), "price").alias("usual"))
-        .select("productid", F.col("usual.paid").alias("usual_paid"), F.col("usual.pieces").alias("usual_pieces"))
     )
 
 
@@ -40,18 +51,19 @@ def find_price_outliers(sales: DataFrame, factor: int = 8, min_rows: int = 10) -
 
     Prices are compared by cross-multiplying, so one exactly on the limit is never flagged.
     """
-    priced = priced_sales(sales)
-    own = F.col("paid") * F.col("usual_pieces")
-    usual = F.col("usual_paid") * F.col("pieces")
-    return (
-        lookup(priced, save_table(usual_prices(priced, min_rows)), "productid")
+    prices = save_table(distinct_prices(sales))
+    own, usual = F.col("paid") * F.col("usual.pieces"), F.col("usual.paid") * F.col("pieces")
+    outliers = (
+        lookup(prices, usual_prices(prices, min_rows), "productid")
         .where((own > usual * factor) | (own * factor < usual))
         .select(
-            *("saleid", "productid", "amount", "units"),
+            *("productid", *_PRICE_TEXT, "amount", "units"),
             ratio(F.col("paid"), F.col("pieces")).alias("unit_price"),
-            ratio(F.col("usual_paid"), F.col("usual_pieces")).alias("usual_price"),
+            ratio(F.col("usual.paid"), F.col("usual.pieces")).alias("usual_price"),
         )
     )
+    matched = lookup(sales, save_table(outliers), "productid", also_on=_PRICE_TEXT).where("amount IS NOT NULL")
+    return matched.select("saleid", "productid", "amount", "units", "unit_price", "usual_price")
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

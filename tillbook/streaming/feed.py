@@ -16,6 +16,8 @@ from tillbook.sources.tables import Table
 from tillbook.upkeep.stored import Load
 
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# By default Spark would skip a file that is moved in with a timestamp over a week old.
+_ANY_AGE = "36500d"
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: Table, batch_bytes: int | None = None) -> DataFrame:
@@ -29,7 +31,8 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: Table, batch_bytes:
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
     batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(table.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    return reader.parquet(path)
 
 
 class Feed(ABC):

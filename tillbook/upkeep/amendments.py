@@ -13,39 +13,40 @@ from tillbook.upkeep.stored import SALE_IDS_PER_PARTITION, StoredTable, id_range
 class SalesLedger:
     """Sales, in which a sale's latest amendment stands in for all rows with its ``saleid``.
 
+    The ledger holds ``opening_sales`` until its first merge, which stores them already amended.
     A cancellation stays as a hidden row, so that an older amendment cannot bring the sale back.
-    Transaction numbers rise with time and corrections mostly follow soon, so a merge rewrites
+    Transaction numbers rise with time and corrections mostly follow soon, so later merges rewrite
     only a few ranges of ``ids_per_partition`` numbers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ids_per_partition: int = SALE_IDS_PER_PARTITION):
-        self._table = StoredTable(spark, path, AMENDMENTS.schema, id_ranges("saleid", ids_per_partition))
+    def __init__(self, opening_sales: DataFrame, path: str, ids_per_partition: int = SALE_IDS_PER_PARTITION):
+        self._opening_sales = opening_sales.select(*SALE_COLUMNS)
+        by_sale = id_ranges("saleid", ids_per_partition)
+        self._table = StoredTable(opening_sales.sparkSession, path, AMENDMENTS.schema, by_sale)
 
     def read(self) -> DataFrame:
         """The current sales, each with the id of the amendment that supplied it, if any."""
-        return self._table.read().where(~F.col("voided").eqNullSafe(True)).select(*SALE_COLUMNS, "amendment_id")
-
-    def create(self, sales: DataFrame) -> None:
-        """Fill a new ledger with unamended sales. An existing one is left as it is."""
-        if not self._table.exists():
-            self._table.append(self._table.read().unionByName(sales, allowMissingColumns=True))
+        rows = self._or_opening(self._table.read())
+        return rows.where(~F.col("voided").eqNullSafe(True)).select(*SALE_COLUMNS, "amendment_id")
 
     def merge(self, amendments: DataFrame) -> None:
         """Apply amendments. Those that came before, or are older than a stored one, change nothing."""
 
         def amended(stored: DataFrame) -> DataFrame:
-            is_original = F.col("amendment_id").isNull()
+            rows, is_original = self._or_opening(stored), F.col("amendment_id").isNull()
             # Written first, so that the choice to broadcast them rests on their real size.
-            winners = save_table(latest_amendments(stored.where(~is_original).unionByName(amendments)))
-            originals = with_membership(stored.where(is_original), winners, "saleid", "amended")
+            winners = save_table(latest_amendments(rows.where(~is_original).unionByName(amendments)))
+            originals = with_membership(rows.where(is_original), winners, "saleid", "amended")
             return originals.where("NOT amended").drop("amended").unionByName(winners)
 
         self._table.rewrite(amendments, amended)
 
+    def _or_opening(self, stored: DataFrame) -> DataFrame:
+        return stored if self._table.exists() else stored.unionByName(self._opening_sales, allowMissingColumns=True)
+
 
 def sale_amendments_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the amendments into the stored sales table, created on first use, and return it."""
-    ledger = SalesLedger(spark, output or scratch_path(spark))
-    ledger.create(SALES.read(spark, data_dir))
+    """Merge the amendments into the stored sales table and return it."""
+    ledger = SalesLedger(SALES.read(spark, data_dir), output or scratch_path(spark))
     ledger.merge(AMENDMENTS.read(spark, data_dir))
     return ledger.read()
