@@ -111,11 +111,18 @@ def test_wrong_arguments_print_the_usage_and_fail(paths, capsys):
 def test_any_job_runs_from_the_command_line(spark, small_dir, tmp_path, capsys):
     main(["jobs"])
     assert "channel_mix" in capsys.readouterr().out
-    for job in ("channel_mix", "product_hierarchy_history"):
-        main(["run", job, small_dir, str(tmp_path / job)])
+    for job, options in [("channel_mix", []), ("calendar_with_dates", ["--strict"])]:
+        main(["run", job, small_dir, str(tmp_path / job), *options])
         assert spark.read.parquet(str(tmp_path / job)).count() > 0
 
 
+@pytest.mark.parametrize(("job", "error"), [("calendar_with_dates", "impossible"), ("enriched_sales", "unreadable")])
+def test_table_jobs_have_a_strict_option(spark, small_dir, awkward_dir, tmp_path, job, error):
+    data_dir = awkward_dir if job == "calendar_with_dates" else small_dir
+    with pytest.raises(Exception, match=error):
+        main(["run", job, data_dir, str(tmp_path / "out"), "--strict"])
+
+
 def test_an_existing_output_is_refused(paths, tmp_path):
     (tmp_path / "out").mkdir()
     for command in ("report", "encoded-report", "extracts"):

@@ -54,6 +54,14 @@ def test_many_appends_are_compacted_without_forgetting_their_loads(spark, tmp_pa
     assert sorted(rows_of(table.read())) == [(0,), (1,), (2,), (3,)]
 
 
+def test_rows_of_many_partitions_are_gathered_into_few_files(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", "id % 20")
+    rows = spark.range(0, 400, numPartitions=8)
+    table.append(table.gather(rows, table.partitions_of(rows)))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 20
+    assert table.read({"part=3"}).count() == 20
+
+
 def test_a_second_writer_cannot_overwrite_the_first(spark, tmp_path):
     first, second = (StoredTable(spark, str(tmp_path), "id bigint") for _ in range(2))
     with pytest.raises(FileExistsError):

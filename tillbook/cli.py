@@ -41,10 +41,17 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=_publish, publish=publish)
 
     run = commands.add_parser("run", help="Run a job on a folder of Parquet tables.")
-    run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'jobs' lists")
-    run.add_argument("data_dir", help="folder with the input tables")
-    run.add_argument("output", help="folder for what the job writes, or else for its result as Parquet")
-    run.set_defaults(action=_run)
+    jobs = run.add_subparsers(required=True, metavar="job")
+    for name, job in JOBS.items():
+        command = jobs.add_parser(name, description=_summary(job))
+        command.add_argument("data_dir", help="folder with the input tables")
+        command.add_argument("output", help="folder for what the job writes, or else for its result as Parquet")
+        for option in inspect.signature(job).parameters.values():
+            if option.annotation is bool:
+                command.add_argument(f"--{option.name}", action="store_true")
+            elif option.annotation is int:
+                command.add_argument(f"--{option.name}", type=int, default=option.default, help="default: %(default)s")
+        command.set_defaults(action=_run, job=job)
 
     commands.add_parser("jobs", help="List the jobs.").set_defaults(action=_list_jobs)
     return parser
@@ -58,11 +65,10 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    job = JOBS[arguments.job]
-    if "output" in inspect.signature(job).parameters:
-        job(_session(), arguments.data_dir, output=arguments.output)
-    else:
-        save_table(job(_session(), arguments.data_dir), arguments.output)
+    parameters = inspect.signature(arguments.job).parameters
+    result = arguments.job(_session(), **{name: value for name, value in vars(arguments).items() if name in parameters})
+    if "output" not in parameters:
+        save_table(result, arguments.output)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

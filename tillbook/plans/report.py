@@ -32,6 +32,7 @@ from tillbook.sources.documents import (
     replace_documents,
     write_document_folders,
     write_documents,
+    write_extracts,
 )
 from tillbook.sources.scratch import scratch_path
 
@@ -63,7 +64,7 @@ def publish_encoded_report(star: Star, output: str) -> None:
 
 def publish_extracts(star: Star, output: str) -> None:
     """Write the nested report with a folder per key, so that a consumer can fetch one series."""
-    write_document_folders(nested_report(star), output, NESTED.key, folder_by=NESTED.key)
+    write_extracts(nested_report(star), output, NESTED.key)
 
 
 def publish_year(star: Star, output: str, year: int) -> None:
@@ -118,7 +119,7 @@ def consumption_report_by_country(
     """Publish the weekly documents of each country in a folder for that country's team."""
     output = output or scratch_path(spark)
     documents = dated_report(Star.from_folder(spark, data_dir), BY_COUNTRY)
-    write_document_folders(documents, output, NESTED.key, folder_by="country")
+    write_document_folders(documents, output, folder_by="country")
     return read_documents(spark, output, nested_layout(BY_COUNTRY.labels).verbatim())
 
 

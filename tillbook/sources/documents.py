@@ -58,17 +58,20 @@ def write_documents(documents: DataFrame, path: str, key: str) -> None:
     _json_writer(documents.repartition(key)).save(path)
 
 
-def write_document_folders(documents: DataFrame, path: str, key: str, folder_by: str) -> None:
+def write_document_folders(documents: DataFrame, path: str, folder_by: str) -> None:
     """Write to a new folder with one ``extract=<name>`` subfolder per value of ``folder_by``.
 
-    Tasks are split by key, so that a large folder is written by many. Their number is given
-    because the cost lies in opening files, which Spark's size-based coalescing does not see.
+    The documents are not regrouped, so a large subfolder is written by many tasks.
     """
-    spark = documents.sparkSession
-    Files(spark, path).require_absent(path)
-    named = documents.withColumn("extract", folder_name(F.col(folder_by)))
-    spread = named.repartition(spark.sparkContext.defaultParallelism, "extract", key)
-    _json_writer(spread).partitionBy("extract").save(path)
+    Files(documents.sparkSession, path).require_absent(path)
+    _json_writer(documents.withColumn("extract", folder_name(F.col(folder_by)))).partitionBy("extract").save(path)
+
+
+def write_extracts(documents: DataFrame, path: str, key: str) -> None:
+    """Write to a new folder with one subfolder, of one file, per key."""
+    # The cost lies in opening files, which Spark does not see when it sizes tasks by their bytes.
+    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    write_document_folders(documents.repartition(tasks, folder_name(F.col(key))), path, key)
 
 
 def replace_documents(documents: DataFrame, path: str, folder: str, key: str) -> None:

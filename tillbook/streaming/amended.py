@@ -44,11 +44,12 @@ class AmendedTotalsFeed(Feed):
 
     def take(self, batch: DataFrame, load: Load) -> None:
         star = self._star
-        labelled = lookup(with_amount_and_units(batch), star.product_labels(), "productid")
+        partitions = self.log.partitions_of(batch)
+        labelled = self.log.gather(lookup(with_amount_and_units(batch), star.product_labels(), "productid"), partitions)
         self.log.append(star.with_store(star.with_day(labelled)).withColumn("batch", F.lit(load.number)), load)
 
         is_sale, is_new = F.col("amendment_id").isNull(), F.col("batch") == load.number
-        logged = self.log.read_around(batch)
+        logged = self.log.read(partitions)
         with (
             cached(_winners(logged.where(~is_sale), load)) as winners,
             cached(winners.where(F.col("before").isNull()).select("saleid")) as first_amended,

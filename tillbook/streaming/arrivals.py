@@ -28,8 +28,9 @@ class LandingFeed(Feed):
 
     def take(self, batch: DataFrame, load: Load) -> None:
         arrived = batch.groupBy(*SALE_COLUMNS).agg(F.min("received_at").alias("received_at"))
-        landed = self.sales.read_around(batch)
-        self.sales.append(join_null_safe(arrived, landed, SALE_COLUMNS, "left_anti"), load)
+        partitions = self.sales.partitions_of(batch)
+        new = join_null_safe(arrived, self.sales.read(partitions), SALE_COLUMNS, "left_anti")
+        self.sales.append(self.sales.gather(new, partitions), load)
 
     def read(self) -> DataFrame:
         return self.sales.read()

@@ -1,10 +1,12 @@
 """A stored sales table that takes corrections, cancellations and missed sales in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.changes import latest_amendments
-from tillbook.operators.joins import with_membership
+from tillbook.operators.joins import fits_broadcast, with_membership
 from tillbook.sources.scratch import save_table, scratch_path
 from tillbook.sources.tables import AMENDMENTS, SALE_COLUMNS, SALES
 from tillbook.upkeep.stored import SALE_IDS_PER_PARTITION, StoredTable, id_ranges
@@ -37,7 +39,9 @@ class SalesLedger:
             # Written first, so that the choice to broadcast them rests on their real size.
             winners = save_table(latest_amendments(rows.where(~is_original).unionByName(amendments)))
             originals = with_membership(rows.where(is_original), winners, "saleid", "amended")
-            return originals.where("NOT amended").drop("amended").unionByName(winners)
+            kept = originals.where("NOT amended").drop("amended")
+            gather = partial(self._table.gather, partitions=self._table.partitions_of(winners))
+            return (kept if fits_broadcast(winners) else gather(kept)).unionByName(gather(winners))
 
         self._table.rewrite(amendments, amended)
 

@@ -64,10 +64,12 @@ def split_lines(checked: DataFrame) -> DataFrame:
     return with_amount_and_units(numbered.select("file_id", "file_name", "line_number", "line", "good", *values))
 
 
-def current_files(receipts: DataFrame) -> DataFrame:
-    """The ``file_id`` of the latest accepted file of each name."""
+def mark_current(receipts: DataFrame) -> DataFrame:
+    """Add ``is_current``, which is true for the latest accepted file of each name."""
     accepted = receipts.where("accepted").select("file_name", "received_at", "file_id")
-    return latest(accepted, ["file_name"], ["received_at", "file_id"]).select("file_id")
+    current = latest(accepted, ["file_name"], ["received_at", "file_id"])
+    marks = current.select("file_id", F.lit(True).alias("is_current"))
+    return receipts.join(marks, "file_id", "left").fillna(False, "is_current")
 
 
 def file_manifest(files: DataFrame) -> DataFrame:
@@ -82,12 +84,10 @@ def file_manifest(files: DataFrame) -> DataFrame:
             total("amount").alias("net_sales"),
         )
     )
-    current = current_files(checked).withColumn("is_current", F.lit(True))
     status = F.when(F.col("is_current"), "current").when(F.col("accepted"), "superseded").otherwise("rejected")
     figures = ["good_lines", "bad_lines", "net_sales"]
     return (
-        checked.select("file_id", "file_name", "accepted", "missing_columns")
-        .join(current, "file_id", "left")
+        mark_current(checked)
         .join(counts, "file_id", "left")
         .select("file_id", "file_name", status.alias("status"), "missing_columns", *figures)
         .fillna(0, figures)
@@ -112,11 +112,11 @@ class DeliveryTables:
         seen = self.receipts.read()
         headers = check_headers(files).select(*seen.columns)
         new = save_table(headers.join(seen, "file_id", "left_anti"))
-        namesakes = new.unionByName(seen.join(new.select("file_name").distinct(), "file_name", "left_semi"))
-        current = current_files(namesakes)
-        already_loaded = current.join(seen, "file_id", "left_semi")
-        outgoing = namesakes.select("file_id").join(already_loaded, "file_id", "left_anti")
-        incoming = files.join(current.join(seen, "file_id", "left_anti"), "file_id", "left_semi")
+        earlier = seen.join(new.select("file_name").distinct(), "file_name", "left_semi")
+        namesakes = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        judged = save_table(mark_current(namesakes))
+        outgoing = judged.where("is_new OR NOT is_current").select("file_id")
+        incoming = files.join(judged.where("is_new AND is_current"), "file_id", "left_semi")
 
         lines = split_lines(check_headers(incoming))
         _swap_files(self.sales, outgoing, lines.where("good"))
@@ -126,7 +126,8 @@ class DeliveryTables:
 
 def _swap_files(table: StoredTable, outgoing: DataFrame, lines: DataFrame) -> None:
     def swapped(stored: DataFrame) -> DataFrame:
-        return stored.join(outgoing, "file_id", "left_anti").unionByName(lines.select(*stored.columns))
+        rows = stored.join(outgoing, "file_id", "left_anti").unionByName(lines.select(*stored.columns))
+        return table.gather(rows, table.partitions_of(outgoing))
 
     table.rewrite(outgoing, swapped)
 

@@ -24,8 +24,9 @@ from tillbook.sources.files import Files
 from tillbook.sources.scratch import cached
 
 SALE_IDS_PER_PARTITION = 100_000_000
-# Each append adds a folder to its partitions. A partition with more is rewritten as one.
+# Each append adds a folder to its partitions. A partition with this many is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 32
+MAX_PARTITIONS_PER_TASK = 16
 _MAX_ID_PARTITIONS = 4096
 
 Change = Callable[[DataFrame], DataFrame]
@@ -83,13 +84,18 @@ class StoredTable:
         present = {folder for name in self._files.names(f"{self._path}/data") for folder in self._parts(f"data/{name}")}
         return [f"{self._path}/{folder}" for folder in sorted(present - set(self._version().folders))]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes to the table do not affect the returned frame."""
-        return self._read(self._version().folders)
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that ``rows`` fall into."""
+        return {f"part={row.part}" for row in rows.select(self._partition).distinct().collect()}
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in those partitions that ``rows`` fall into."""
-        return self._read(self._touched(self._version(), rows))
+    def read(self, partitions: set[str] | None = None) -> DataFrame:
+        """The current rows of some or all partitions. Later changes do not affect the returned frame."""
+        folders = self._version().folders
+        return self._read(folders if partitions is None else _within(folders, partitions))
+
+    def gather(self, shuffled: DataFrame, partitions: set[str]) -> DataFrame:
+        """Regroup rows that span many partitions, or every task would write a file into each of them."""
+        return self._by_partition(shuffled) if len(partitions) > MAX_PARTITIONS_PER_TASK else shuffled
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows, unless the load is already in the table."""
@@ -108,7 +114,7 @@ class StoredTable:
         """Replace the partitions that the rows of ``around`` fall into by ``change(their rows)``."""
         if not self._has_applied(load):
             version = self._version()
-            touched = self._touched(version, around)
+            touched = _within(version.folders, self.partitions_of(around)) if version.folders else []
             self._commit(version, touched, self._write(change(self._read(touched))), load)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
@@ -132,18 +138,15 @@ class StoredTable:
         counts = Counter(map(basename, version.folders))
         scattered = [folder for folder in version.folders if counts[basename(folder)] >= MAX_FOLDERS_PER_PARTITION]
         if scattered:
-            rows = self._read(scattered).select("*", self._partition).hint("rebalance", "part")
-            self._commit(version, scattered, self._write(rows))
+            self._commit(version, scattered, self._write(self._by_partition(self._read(scattered))))
 
     def _has_applied(self, load: Load | None) -> bool:
         last = self.last_applied(load.source) if load else None
         return last is not None and load.number <= last
 
-    def _touched(self, version: _Version, rows: DataFrame) -> list[str]:
-        if not version.folders:
-            return []
-        names = {f"part={row.part}" for row in rows.select(self._partition).distinct().collect()}
-        return [folder for folder in version.folders if basename(folder) in names]
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        # Unlike repartitioning, rebalancing splits a large partition between tasks.
+        return rows.select("*", self._partition).hint("rebalance", "part").drop("part")
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -178,3 +181,7 @@ class StoredTable:
         draft = f"{self._path}/versions/{uuid.uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps(version._asdict()))
         self._files.rename(draft, self._version_file(version.number))
+
+
+def _within(folders: list[str], partitions: set[str]) -> list[str]:
+    return [folder for folder in folders if basename(folder) in partitions]
