@@ -105,7 +105,7 @@ def plain_fields(line):
 
 def test_only_well_formed_lines_have_fields(spark):
     lines = all_texts('a,"', 7)
-    actual = evaluate(spark, lambda line: F.transform(csv_lines.fields(line), csv_lines.unquote), lines)
+    actual = evaluate(spark, csv_lines.fields, lines)
     assert dict(zip(lines, actual)) == {line: plain_fields(line) for line in lines}
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -15,7 +16,7 @@ from tillbook.sources.tables import AMENDMENTS, SALES
 from tillbook.streaming.amended import AmendedTotalsFeed
 from tillbook.streaming.arrivals import LandingFeed
 from tillbook.streaming.feed import read_arrivals
-from tillbook.streaming.weekly import DocumentsFeed
+from tillbook.streaming.weekly import DocumentsFeed, WeekCloseFeed
 from tillbook.upkeep.stored import Load
 
 YEARS_AGO = 1_000_000_000
@@ -75,6 +76,18 @@ def test_a_replayed_batch_changes_no_document(spark, tmp_path):
     assert len(first_folders & set(feed.documents.folders())) == 1
 
 
+def test_sales_from_the_deadline_on_are_listed_once_as_adjustments(spark, tmp_path):
+    deadline = datetime(2018, 1, 9)
+    sales = [sale("in time", received=deadline - timedelta(microseconds=1)), sale("late", received=deadline)]
+    batch = frame(spark, SALES, [*sales, sale("undated", day=None, received=deadline)])
+    feed = WeekCloseFeed(make_star(spark, []), str(tmp_path))
+    with stop_at_commit(2):
+        feed.take(batch, Load("stream", 0))
+    feed.take(batch, Load("stream", 0))
+    assert rows_of(feed.adjustments.read().select("saleid")) == [("late",)]
+    assert rows_of(feed.read().select("on_time_rows", "late_rows")) == [(1, 1)]
+
+
 def test_a_correction_takes_back_what_was_counted(spark, tmp_path):
     def take(number, products, sales, amendments):
         feed = AmendedTotalsFeed(make_star(spark, [], products=products), str(tmp_path), ids_per_partition=2)

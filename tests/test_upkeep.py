@@ -141,7 +141,8 @@ def test_a_file_sent_again_replaces_its_rows_even_after_a_stop(spark, tmp_path,
     tables.load(frame(spark, SALES_FILES, first))
     with stop_at_commit(commit):
         tables.load(frame(spark, SALES_FILES, second))
-    tables.load(frame(spark, SALES_FILES, first + second))
+    for _ in range(2):
+        tables.load(frame(spark, SALES_FILES, first + second))
 
     assert sorted(rows_of(tables.sales.read().select("file_id", "line_number"))) == [(2, 2), (3, 2), (4, 4)]
     assert rows_of(tables.quarantine.read()) == [(4, "a", 3, "1,2")]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.demand.history import LAST_SALE
-from tillbook.demand.profiles import WEEKS_PER_YEAR, phase, seasonal_factors
+from tillbook.demand.profiles import WEEKS_PER_YEAR, seasonal_factors, with_season
 from tillbook.functions.weeks import mondays, week_start, weeks_between
 from tillbook.operators.calendar import last_full_weeks
 from tillbook.operators.joins import join_null_safe
@@ -28,14 +28,10 @@ def forecast_units(weekly: DataFrame, weeks: Sequence[date], half_life_weeks: fl
     origin = F.lit(min(weeks, default=None)).cast("date")
     history = weekly.where(F.col("week_start") < origin)
     factors = seasonal_factors(history)
-
-    def with_season(rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows.withColumn("phase", phase(F.col("week_start"))), factors, ["category", "phase"])
-
     last_year = mondays(F.date_sub(origin, 7 * WEEKS_PER_YEAR), F.date_sub(origin, 7))
     weight = F.pow(0.5, weeks_between(F.col("week_start"), origin) / half_life_weeks)
     levels = (
-        with_season(fill_periods(history, _PAIR, "week_start", last_year))
+        with_season(fill_periods(history, _PAIR, "week_start", last_year), factors)
         .groupBy(*_PAIR)
         .agg(
             (F.sum("sales_units") / WEEKS_PER_YEAR).alias("naive_units"),
@@ -43,9 +39,9 @@ def forecast_units(weekly: DataFrame, weeks: Sequence[date], half_life_weeks: fl
         )
     )
     # Rounding hides the last bits of floating-point sums, which depend on the order of rows.
-    forecast = F.round(F.greatest(F.col("level") * F.col("season"), F.lit(0.0)), 3)
+    forecast = F.round(F.greatest(F.col("level") * F.col("season"), F.lit(0.0)), 3).alias("forecast_units")
     ahead = levels.withColumn("week_start", F.explode(F.lit(list(weeks)).cast("array<date>")))
-    return with_season(ahead).select(*_PAIR, "week_start", "naive_units", forecast.alias("forecast_units"))
+    return with_season(ahead, factors).select(*_PAIR, "week_start", "naive_units", forecast)
 
 
 def backtest(star: Star, horizon: int = 13) -> DataFrame:

@@ -1,10 +1,12 @@
 """Weekly demand per product, the input of the demand models. Returns are not demand."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.weeks import week_start
 from tillbook.operators.measures import SALES_UNITS, Measure
 from tillbook.operators.star import Star
 
@@ -21,3 +23,13 @@ def product_demand(star: Star, keys: Sequence[str], extra: Sequence[Measure] = (
 def with_category(star: Star, per_product: DataFrame) -> DataFrame:
     """Keep the listed products and add their clean category. Total the sales per product first."""
     return per_product.join(star.product_labels().select("productid", "category"), "productid")
+
+
+def full_week_span(totals: DataFrame, as_of: date | None = None) -> tuple[Column, Column]:
+    """The first and last Monday week that lie wholly between the first sale and ``as_of``, as constants.
+
+    ``totals`` has the measures ``first_sale`` and ``last_sale``; ``as_of`` defaults to the latest sale.
+    """
+    first, last = totals.agg(F.min("first_sale"), F.max("last_sale")).first()
+    start, end = (F.lit(day).cast("date") for day in (first, as_of or last))
+    return week_start(F.date_add(start, 6)), week_start(F.date_sub(end, 6))

@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.demand.history import FIRST_SALE, LAST_SALE, product_demand, with_category
-from tillbook.demand.profiles import phase, seasonal_factors
+from tillbook.demand.history import FIRST_SALE, LAST_SALE, full_week_span, product_demand, with_category
+from tillbook.demand.profiles import seasonal_factors, with_season
 from tillbook.functions.numbers import ratio, total
 from tillbook.functions.weeks import week_start, weeks_between
 from tillbook.operators.calendar import first_and_last_week
 from tillbook.operators.joins import broadcast_if_small, join_null_safe
-from tillbook.operators.periods import fill_periods
+from tillbook.operators.periods import fill_periods, own_periods
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import save_table
 
@@ -57,16 +57,15 @@ def forecast_launches(star: Star, as_of: date | None = None, new_weeks: int = 13
     The curve counts withdrawn products as zero, so the forecast already allows for withdrawal.
     ``remaining_weeks`` and ``on_sale_chance`` come from the category's Kaplan-Meier survival curve.
     """
-    weekly, first_week, last_week = _complete_weeks(star, as_of)
-    factors = broadcast_if_small(save_table(seasonal_factors(weekly).drop("market_factor")))
-
-    def with_season(rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows.withColumn("phase", phase(F.col("week_start"))), factors, ["category", "phase"])
-
-    launched = with_season(_with_ages(weekly, last_week)).where(
-        weeks_between(first_week, F.col("launch_week")) >= _QUIET_WEEKS
+    totals = save_table(with_category(star, product_demand(star, ["week_start"], [FIRST_SALE, LAST_SALE])))
+    first_week, last_week = full_week_span(totals, as_of)
+    weekly = totals.where(F.col("week_start") <= last_week)
+    factors = seasonal_factors(weekly)
+    launched = (
+        with_season(_with_ages(weekly, last_week), factors)
+        .where(weeks_between(first_week, F.col("launch_week")) >= _QUIET_WEEKS)
+        .withColumn("adjusted_units", F.col("sales_units") / F.col("season"))
     )
-    launched = launched.withColumn("adjusted_units", F.col("sales_units") / F.col("season"))
     curves = broadcast_if_small(save_table(_life_curves(launched, new_weeks + horizon)))
 
     # The launch week says little about pace, since every product sells in it by definition.
@@ -86,7 +85,7 @@ def forecast_launches(star: Star, as_of: date | None = None, new_weeks: int = 13
         F.explode(F.sequence(F.col("age") + 1, F.col("age") + horizon)).alias("age"),
     )
     ahead = now.withColumn("week_start", F.date_add("launch_week", F.col("age") * 7))
-    return with_season(join_null_safe(ahead, curves.drop("remaining_weeks"), ["category", "age"])).select(
+    return with_season(join_null_safe(ahead, curves.drop("remaining_weeks"), ["category", "age"]), factors).select(
         *("productid", "category", "launch_week", "weeks_observed", "units_so_far"),
         F.round("remaining_weeks", 1).alias("remaining_weeks"),
         "week_start",
@@ -95,14 +94,6 @@ def forecast_launches(star: Star, as_of: date | None = None, new_weeks: int = 13
     )
 
 
-def _complete_weeks(star: Star, as_of: date | None) -> tuple[DataFrame, Column, Column]:
-    """Listed products' demand in the weeks that end by ``as_of``, with the first and last such week."""
-    weekly = save_table(with_category(star, product_demand(star, ["week_start"], [LAST_SALE])))
-    first_week, latest_sale = weekly.agg(F.min("week_start"), F.max("last_sale")).first()
-    last_week = week_start(F.date_sub(F.lit(as_of or latest_sale).cast("date"), 6))
-    return weekly.where(F.col("week_start") <= last_week), F.lit(first_week).cast("date"), last_week
-
-
 def _with_ages(weekly: DataFrame, last_week: Column) -> DataFrame:
     """Add each week's ``age``, and the product's age now and at its latest sale."""
     product = Window.partitionBy("productid")
@@ -162,7 +153,7 @@ def _tally_by_age(rows: DataFrame, keys: list[str], min_ages: int = 0, **tallies
         .groupBy(*keys, "age")
         .agg(*(total(F.when(F.col("tally") == name, F.col("value"))).alias(name) for name in tallies))
     )
-    oldest = F.greatest(F.array_max(F.map_keys("by_period")), F.lit(min_ages))
+    oldest = F.greatest(F.array_max(own_periods()), F.lit(min_ages))
     return fill_periods(sums, keys, "age", F.sequence(F.lit(0), oldest))
 
 

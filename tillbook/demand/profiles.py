@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.weeks import mondays
-from tillbook.operators.periods import fill_periods
+from tillbook.operators.joins import broadcast_if_small, join_null_safe
+from tillbook.operators.periods import fill_periods, own_periods
+from tillbook.sources.scratch import save_table
 
 WEEKS_PER_YEAR = 52
 # Every factor starts as if this many units had sold exactly as expected.
@@ -35,20 +37,25 @@ def seasonal_factors(weekly: DataFrame) -> DataFrame:
     own_wave = _factor(
         F.sum(closeness * F.col("units")), F.sum(closeness * F.col("expected") * F.col("market_factor"))
     )
-    return (
+    factors = (
         by_phase.withColumn("market_factor", market)
         .withColumn("offset", F.explode(F.sequence(F.lit(-_SMOOTHING_WEEKS), F.lit(_SMOOTHING_WEEKS))))
         .groupBy("category", F.pmod(F.col("phase") + offset, WEEKS_PER_YEAR).alias("phase"))
         .agg(F.max(F.when(offset == 0, F.col("market_factor"))).alias("market_factor"), own_wave.alias("wave"))
         .select("category", "phase", "market_factor", (F.col("market_factor") * F.col("wave")).alias("season"))
     )
+    return broadcast_if_small(save_table(factors))
+
+
+def with_season(weekly: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add the seasonal factors of each row's ``category`` and ``week_start``."""
+    return join_null_safe(weekly.withColumn("phase", phase(F.col("week_start"))), factors, ["category", "phase"])
 
 
 def _units_against_trend(weekly: DataFrame) -> DataFrame:
     """Per category and phase, the ``units`` sold and those ``expected`` without any season."""
     totals = weekly.groupBy("category", "week_start").agg(F.greatest(F.sum("sales_units"), F.lit(0)).alias("units"))
-    selling_weeks = F.map_keys("by_period")
-    span = mondays(F.array_min(selling_weeks), F.array_max(selling_weeks))
+    span = mondays(F.array_min(own_periods()), F.array_max(own_periods()))
     half_year = WEEKS_PER_YEAR // 2
     year_around = Window.partitionBy("category").orderBy("week_start").rowsBetween(-half_year, half_year)
     by_phase = (

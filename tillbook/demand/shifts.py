@@ -15,11 +15,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.demand.history import FIRST_SALE, LAST_SALE
-from tillbook.demand.profiles import phase, seasonal_factors
+from tillbook.demand.history import FIRST_SALE, LAST_SALE, full_week_span
+from tillbook.demand.profiles import seasonal_factors, with_season
 from tillbook.functions.labels import SERIES_LABELS
-from tillbook.functions.weeks import mondays, week_start
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.functions.weeks import mondays
 from tillbook.operators.measures import SALES_UNITS
 from tillbook.operators.periods import fill_periods
 from tillbook.operators.star import Star
@@ -66,15 +65,9 @@ def find_shifts(star: Star, keys: Sequence[str] = SERIES_LABELS, rule: ShiftRule
     """
     sold = star.dated_sales().where("units > 0")
     totals = save_table(star.totals(sold, [*keys, "week_start"], [SALES_UNITS, FIRST_SALE, LAST_SALE]))
-    first, last = (F.lit(day).cast("date") for day in totals.agg(F.min("first_sale"), F.max("last_sale")).first())
-    first_full, last_full = week_start(F.date_add(first, 6)), week_start(F.date_sub(last, 6))
-    weekly = totals.where(F.col("week_start").between(first_full, last_full)).drop("first_sale", "last_sale")
-    market = seasonal_factors(weekly).groupBy("phase").agg(F.max("market_factor").alias("market_factor"))
-    series = (
-        fill_periods(weekly, keys, "week_start", mondays(first_full, last_full))
-        .withColumn("phase", phase(F.col("week_start")))
-        .join(broadcast_if_small(market), "phase")
-    )
+    span = full_week_span(totals)
+    weekly = totals.where(F.col("week_start").between(*span)).drop("first_sale", "last_sale")
+    series = with_season(fill_periods(weekly, keys, "week_start", mondays(*span)), seasonal_factors(weekly))
 
     def shifts_of(group: tuple, weeks: pd.DataFrame) -> pd.DataFrame:
         weeks = weeks.sort_values("week_start")

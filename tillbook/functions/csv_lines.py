@@ -25,12 +25,11 @@ def header_line(text: Column) -> Column:
 
 
 def fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if the line is not well-formed."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
+    """The line's fields without their quotes; null if the line is not well-formed."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(as_written, _unquote))
 
 
-def unquote(field: Column) -> Column:
-    """The content of a well-formed field."""
+def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -28,6 +28,11 @@ def figure_in(period: Column, name: str) -> Column:
     return F.coalesce(F.try_element_at("by_period", period)[name], F.lit(0))
 
 
+def own_periods() -> Column:
+    """The periods in which a gathered group has totals, for a span that differs between groups."""
+    return F.map_keys("by_period")
+
+
 def fill_periods(totals: DataFrame, keys: Sequence[str], period: str, periods: Column) -> DataFrame:
     """Give each group one row for every element of the array ``periods``, with 0 in the gaps."""
     gathered = gather_periods(_on_all_cores(totals, keys), keys, period)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import MONEY_TOTAL, money_as_double
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import fits_broadcast, join_null_safe
 from tillbook.operators.measures import NET_SALES, SALE_ROWS, UNREADABLE_ROWS, summarize
 from tillbook.operators.star import with_amount_and_units
 from tillbook.sources.scratch import scratch_path
@@ -29,7 +29,11 @@ class LandingFeed(Feed):
     def take(self, batch: DataFrame, load: Load) -> None:
         arrived = batch.groupBy(*SALE_COLUMNS).agg(F.min("received_at").alias("received_at"))
         partitions = self.sales.partitions_of(batch)
-        new = join_null_safe(arrived, self.sales.read(partitions), SALE_COLUMNS, "left_anti")
+        landed, ids = self.sales.read(partitions), batch.select("saleid").distinct()
+        if fits_broadcast(ids):
+            # A small batch should not cost a shuffle of everything that has landed in its ranges.
+            landed = landed.join(F.broadcast(ids), "saleid", "left_semi")
+        new = join_null_safe(arrived, landed, SALE_COLUMNS, "left_anti")
         self.sales.append(self.sales.gather(new, partitions), load)
 
     def read(self) -> DataFrame:

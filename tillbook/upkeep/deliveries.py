@@ -29,15 +29,14 @@ _RECEIPT_SCHEMA = (
 def check_headers(files: DataFrame) -> DataFrame:
     """Add the lower-cased ``header`` names, ``accepted`` and ``missing_columns`` to each file."""
     required = F.lit(sorted(SALE_COLUMNS))
-    fields = csv_lines.fields(csv_lines.header_line(F.col("csv_text")))
-    names = F.transform(fields, lambda field: F.lower(csv_lines.unquote(field)))
+    names = csv_lines.fields(F.col("header"))
     missing = F.array_except(required, "header")
     mentions = F.size(F.filter("header", lambda name: F.array_contains(required, name)))
-    return files.withColumn("header", F.coalesce(names, F.array())).withColumns(
-        {
-            "accepted": (F.size(missing) == 0) & (mentions == len(SALE_COLUMNS)),
-            "missing_columns": F.array_join(missing, ","),
-        }
+    return (
+        files.withColumn("header", F.lower(csv_lines.header_line(F.col("csv_text"))))
+        .withColumn("header", F.coalesce(names, F.array()))
+        .withColumn("accepted", (F.size(missing) == 0) & (mentions == len(SALE_COLUMNS)))
+        .withColumn("missing_columns", F.array_join(missing, ","))
     )
 
 
@@ -45,8 +44,7 @@ def split_lines(checked: DataFrame) -> DataFrame:
     """One row per non-empty line below an accepted header, with its values if it is ``good``."""
 
     def value(name: str) -> Column:
-        field = F.when(F.col("good"), F.element_at("fields", F.col("places")[name]))
-        return F.nullif(csv_lines.unquote(field), F.lit(""))
+        return F.nullif(F.when(F.col("good"), F.element_at("fields", F.col("places")[name])), F.lit(""))
 
     places = F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in SALE_COLUMNS))
     body = csv_lines.lines(F.when(F.col("accepted"), F.col("csv_text")))
@@ -110,13 +108,19 @@ class DeliveryTables:
         replaces whatever a stopped attempt had stored for them.
         """
         seen = self.receipts.read()
-        headers = check_headers(files).select(*seen.columns)
-        new = save_table(headers.join(seen, "file_id", "left_anti"))
+        lowest, highest = files.join(seen, "file_id", "left_anti").agg(F.min("file_id"), F.max("file_id")).first()
+        if lowest is None:
+            return
+        # Ids roughly follow arrival, so this range lets the scans skip the text of older files.
+        recent = F.col("file_id").between(lowest, highest)
+        unseen = files.where(recent).join(seen.where(recent), "file_id", "left_anti")
+        new = save_table(check_headers(unseen).select(*seen.columns))
+
         earlier = seen.join(new.select("file_name").distinct(), "file_name", "left_semi")
         namesakes = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         judged = save_table(mark_current(namesakes))
         outgoing = judged.where("is_new OR NOT is_current").select("file_id")
-        incoming = files.join(judged.where("is_new AND is_current"), "file_id", "left_semi")
+        incoming = files.where(recent).join(judged.where("is_new AND is_current"), "file_id", "left_semi")
 
         lines = split_lines(check_headers(incoming))
         _swap_files(self.sales, outgoing, lines.where("good"))

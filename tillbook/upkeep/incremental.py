@@ -41,7 +41,8 @@ class WeeklyTable:
         """Merge the sales received since the last catch-up, in ``loads`` equal spans of time.
 
         Several loads keep a long backlog from starting over after a stop. Sales that land later
-        must carry a later ``received_at`` than those merged here.
+        must carry a later ``received_at`` than those merged here. Spark cannot skip Parquet files
+        by a timestamp without a zone, so where loads lie in folders of their own, use ``merge``.
         """
         for load, sales in _arrival_loads(star.sales, self._table.last_applied(_BY_ARRIVAL), loads):
             self.merge(replace(star, sales=sales), load)
