@@ -8,7 +8,7 @@ from tillbook.functions.numbers import money_as_double, ratio, total
 from tillbook.operators.calendar import season_days
 from tillbook.operators.changes import hierarchy_versions
 from tillbook.operators.joins import as_of, broadcast_if_small
-from tillbook.operators.measures import NET_SALES, SALES_AND_UNITS, Measure, combine
+from tillbook.operators.measures import NET_SALES, SALES_AND_UNITS, Measure, summarize
 from tillbook.operators.periods import fill_year
 from tillbook.operators.star import Star
 from tillbook.sources.tables import REVISIONS
@@ -75,9 +75,9 @@ def by_hierarchy_level(star: Star) -> DataFrame:
 
 def by_hierarchy_as_sold(star: Star, revisions: DataFrame) -> DataFrame:
     """Weekly totals under the hierarchy that each product had on the day of sale."""
-    daily = star.totals(star.dated_sales(), ["productid", "channel", "sale_date", "year", "week"])
-    labelled = as_of(daily, hierarchy_versions(star.products, revisions), "productid", "sale_date")
-    return combine(labelled, SERIES_WEEK, SALES_AND_UNITS)
+    sales = star.with_store(star.dated_sales())
+    labelled = as_of(sales, hierarchy_versions(star.products, revisions), "productid", "sale_date")
+    return summarize(labelled, SERIES_WEEK, SALES_AND_UNITS)
 
 
 def channel_shares(star: Star) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import total
 from tillbook.operators.measures import Measure, combine, with_measures
+from tillbook.sources.scratch import cached, save_table
 
 SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
-# A key is salted if a sample suggests that it has this many rows. Only the most frequent keys
-# are, which bounds the list; any other is joined unsalted and left to adaptive skew handling.
-CROWDED_KEY_ROWS = 10_000
-_MAX_CROWDED_KEYS = 1_000
+# Salting cuts every key into pieces of about an eighth of an average shuffle partition, or less.
+_SLICES_PER_PARTITION = 8
 _SAMPLE_FRACTION = 0.01
 
 
@@ -39,21 +39,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, also_on: Sequence[str] = ()) -> DataFrame:
-    """Left-join every row to a dimension that has one row per ``key`` and ``also_on`` columns.
+def lookup(rows: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
+    """Left-join every row to a dimension that has one row per combination of ``keys``.
 
-    A dimension that is too large to broadcast is joined by shuffle. Rows with a crowded or null
-    key are then spread out by their input partition, which a retried task reproduces, and the
-    dimension rows of the crowded keys are copied to meet them.
+    A dimension that is too large to broadcast is joined by a salted shuffle.
     """
     if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), [key, *also_on], "left")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = F.col(key).isNull() | F.col(key).isin(_crowded_keys(rows, key))
-    spread = rows.withColumn("salt", F.when(crowded, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(crowded, salts - 1).otherwise(0)
-    copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied, [key, *also_on, "salt"], "left").drop("salt")
+        return rows.join(F.broadcast(dimension), list(keys), "left")
+    spread, copied = _salted(rows, dimension, keys)
+    return spread.join(copied, [*keys, "salt"], "left").drop("salt")
 
 
 def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
@@ -82,26 +76,49 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, date: str) -> DataFram
     """Give each row the other columns of its key's latest version on or before its date.
 
     ``versions`` has one row per key and ``valid_from``, where null means since always. Rows and
-    versions are laid on one timeline instead of being paired. A key's timeline is sorted in one
-    task, so total the rows per day first.
+    versions are laid on one timeline instead of being paired, so many versions cost no more per
+    row than one. A crowded key's rows are spread over several copies of its timeline.
     """
     values = [name for name in versions.columns if name not in (key, "valid_from")]
     changes = versions.select(key, F.col("valid_from").alias(date), F.struct(*values).alias("change"))
+    spread, copied = _salted(rows, changes, [key])
     is_row = F.col("change").isNull()
     so_far = (
-        Window.partitionBy(key)
+        Window.partitionBy(key, "salt")
         .orderBy(F.col(date).asc_nulls_first(), is_row)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.unionByName(changes, allowMissingColumns=True)
+        spread.unionByName(copied, allowMissingColumns=True)
         .withColumn("version", F.last("change", ignorenulls=True).over(so_far))
         .where(is_row)
         .select(*rows.columns, "version.*")
     )
 
 
-def _crowded_keys(rows: DataFrame, key: str) -> list:
-    sample = rows.select(key).dropna().sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(key).count().where(F.col("count") >= CROWDED_KEY_ROWS * _SAMPLE_FRACTION)
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(_MAX_CROWDED_KEYS)]
+def _salted(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add a ``salt`` that spreads out crowded and null keys, and copy dimension rows to meet them.
+
+    A row's salt comes from its input partition, which splits even exact copies and which a retried
+    task reproduces.
+    """
+    crowded = _crowded_keys(rows, keys)
+    salts = F.coalesce("salts", F.lit(1))
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(frame, crowded, keys, "left").withColumn("salt", salt).drop("salts")
+
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return with_salt(rows, F.spark_partition_id() % salts), with_salt(dimension, every_salt)
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that a sample shows to fill several slices of the rows, with that number as ``salts``.
+
+    There are fewer such keys than slices. The sample decides only where rows go, never the result.
+    """
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()) as counts:
+        slice_rows = max(counts.agg(total("count")).first()[0] / slices, 1)
+        salts = F.ceil(F.col("count") / slice_rows).cast("int")
+        return broadcast_if_small(save_table(counts.where(salts > 1).select(*keys, salts.alias("salts"))))

@@ -62,7 +62,7 @@ def find_price_outliers(sales: DataFrame, factor: int = 8, min_rows: int = 10) -
             ratio(F.col("usual.paid"), F.col("usual.pieces")).alias("usual_price"),
         )
     )
-    matched = lookup(sales, save_table(outliers), "productid", also_on=_PRICE_TEXT).where("amount IS NOT NULL")
+    matched = lookup(sales, save_table(outliers), "productid", *_PRICE_TEXT).where("amount IS NOT NULL")
     return matched.select("saleid", "productid", "amount", "units", "unit_price", "usual_price")
 
 
