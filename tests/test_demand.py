@@ -101,6 +101,13 @@ def test_the_forecast_finds_a_yearly_peak_and_ignores_the_held_out_weeks(spark):
     assert blind == pytest.approx([300 if week % 52 == 48 else 100 for week in range(143, 156)], rel=0.15)
 
 
+def test_mistyped_quantities_do_not_throw_the_forecast(spark):
+    mistyped = [sale(units="2147483647", day="150"), sale(units="2147483647", day="700")]
+    star = make_star(spark, weekly_sales([100] * 156) + mistyped, calendar_rows(2018, 2020))
+    forecasts = [row.forecast_units for row in backtest(star).collect()]
+    assert np.median(forecasts) == pytest.approx(100, rel=0.2) and max(forecasts) < 1000
+
+
 def test_the_outlook_starts_with_the_unfinished_week_and_repeats_the_yearly_peak(spark):
     pattern = [300 if week % 52 == 48 else 100 for week in range(156)]
     odd_rows = [sale(day=str(143 * 7 + 1)), sale(day=None, units="9999"), sale(units="x")]
@@ -178,14 +185,14 @@ def test_stores_lie_nearest_to_the_mean_of_their_own_segment(spark, request, tmp
         units[stores.index(store), categories.index(category)] = count
     profiles = units / units.sum(axis=1, keepdims=True)
 
-    rows = sorted(rows_of(demand.store_segments(spark, data_dir, str(tmp_path / "means"))))
+    rows = sorted(rows_of(demand.store_segments(spark, data_dir, str(tmp_path))))
     ids, totals, segments, distances = map(np.array, zip(*rows))
     means = np.array([profiles[segments == segment].mean(axis=0) for segment in range(5)])
     to_means = np.linalg.norm(profiles[:, None] - means, axis=2)
     assert list(ids) == stores and (totals == units.sum(axis=1)).all() and set(segments) == set(range(5))
     assert distances == pytest.approx(to_means[range(len(stores)), segments], abs=1e-9)
     assert distances == pytest.approx(to_means.min(axis=1), abs=1e-9)
-    for row in spark.read.parquet(str(tmp_path / "means")).collect():
+    for row in spark.read.parquet(str(tmp_path / "profiles")).collect():
         assert row.mean_share == pytest.approx(means[row.segment, categories.index(row.category)])
     assert sorted(rows_of(demand.store_segments(spark, data_dir))) == rows
 

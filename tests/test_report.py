@@ -114,6 +114,8 @@ def test_any_job_runs_from_the_command_line(spark, small_dir, tmp_path, capsys):
     for job, options in [("channel_mix", []), ("calendar_with_dates", ["--strict"])]:
         main(["run", job, small_dir, str(tmp_path / job), *options])
         assert spark.read.parquet(str(tmp_path / job)).count() > 0
+    main(["run", "report_reconciliation", small_dir, str(tmp_path / "report"), "--result", str(tmp_path / "proof")])
+    assert "balanced" in spark.read.parquet(str(tmp_path / "proof")).columns
 
 
 @pytest.mark.parametrize(("job", "error"), [("calendar_with_dates", "impossible"), ("enriched_sales", "unreadable")])

@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         command = jobs.add_parser(name, description=_summary(job))
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("output", help="folder for what the job writes, or else for its result as Parquet")
+        command.add_argument("--result", help="folder for the result as Parquet, apart from what the job writes")
         for option in inspect.signature(job).parameters.values():
             if option.annotation is bool:
                 command.add_argument(f"--{option.name}", action="store_true")
@@ -67,8 +68,8 @@ def _publish(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     parameters = inspect.signature(arguments.job).parameters
     result = arguments.job(_session(), **{name: value for name, value in vars(arguments).items() if name in parameters})
-    if "output" not in parameters:
-        save_table(result, arguments.output)
+    if arguments.result or "output" not in parameters:
+        save_table(result, arguments.result or arguments.output)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

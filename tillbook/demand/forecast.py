@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.demand.history import LAST_SALE
-from tillbook.demand.profiles import WEEKS_PER_YEAR, seasonal_factors, with_season
+from tillbook.demand.profiles import WEEKS_PER_YEAR, plausible_units, seasonal_factors, with_season
 from tillbook.functions.weeks import mondays, week_start, weeks_between
 from tillbook.operators.calendar import last_full_weeks
 from tillbook.operators.joins import join_null_safe
@@ -32,10 +32,11 @@ def forecast_units(weekly: DataFrame, weeks: Sequence[date], half_life_weeks: fl
     weight = F.pow(0.5, weeks_between(F.col("week_start"), origin) / half_life_weeks)
     levels = (
         with_season(fill_periods(history, _PAIR, "week_start", last_year), factors)
+        .withColumn("units", plausible_units(*_PAIR))
         .groupBy(*_PAIR)
         .agg(
             (F.sum("sales_units") / WEEKS_PER_YEAR).alias("naive_units"),
-            (F.sum(weight * F.col("sales_units")) / F.sum(weight * F.col("season"))).alias("level"),
+            (F.sum(weight * F.col("units")) / F.sum(weight * F.col("season"))).alias("level"),
         )
     )
     # Rounding hides the last bits of floating-point sums, which depend on the order of rows.

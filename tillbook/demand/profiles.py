@@ -17,6 +17,7 @@ WEEKS_PER_YEAR = 52
 # Every factor starts as if this many units had sold exactly as expected.
 _PRIOR_UNITS = 30
 _SMOOTHING_WEEKS = 6
+_MAX_TIMES_MEDIAN = 10
 
 
 def phase(week_start: Column) -> Column:
@@ -24,6 +25,16 @@ def phase(week_start: Column) -> Column:
     return F.least(F.weekofyear(week_start), F.lit(WEEKS_PER_YEAR)) - 1
 
 
+def plausible_units(*group: str) -> Column:
+    """A week's ``sales_units``, held between 0 and about ten times its group's median selling week.
+
+    One mistyped quantity would otherwise set the level or the season on its own.
+    """
+    units = F.col("sales_units")
+    median = F.percentile_approx(F.when(units > 0, units), 0.5).over(Window.partitionBy(*group))
+    return F.greatest(F.least(units, median * _MAX_TIMES_MEDIAN + _PRIOR_UNITS), F.lit(0))
+
+
 def seasonal_factors(weekly: DataFrame) -> DataFrame:
     """``market_factor`` and the overall ``season`` for every ``category`` and ``phase``.
 
@@ -54,12 +65,13 @@ def with_season(weekly: DataFrame, factors: DataFrame) -> DataFrame:
 
 def _units_against_trend(weekly: DataFrame) -> DataFrame:
     """Per category and phase, the ``units`` sold and those ``expected`` without any season."""
-    totals = weekly.groupBy("category", "week_start").agg(F.greatest(F.sum("sales_units"), F.lit(0)).alias("units"))
+    totals = weekly.groupBy("category", "week_start").agg(F.sum("sales_units").alias("sales_units"))
     span = mondays(F.array_min(own_periods()), F.array_max(own_periods()))
     half_year = WEEKS_PER_YEAR // 2
     year_around = Window.partitionBy("category").orderBy("week_start").rowsBetween(-half_year, half_year)
     by_phase = (
         fill_periods(totals, ["category"], "week_start", span)
+        .withColumn("units", plausible_units("category"))
         .withColumn("expected", F.avg("units").over(year_around))
         .groupBy("category", phase(F.col("week_start")).alias("phase"))
         .agg(F.sum("units").alias("units"), F.sum("expected").alias("expected"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.measures import SALES_UNITS
 from tillbook.operators.periods import figure_in, gather_periods
 from tillbook.operators.star import Star
-from tillbook.sources.scratch import save_table
+from tillbook.sources.scratch import save_table, scratch_path
 
 _MAX_ITERATIONS = 300
 _MAX_STARTS = 20
@@ -50,22 +50,27 @@ def assign_segments(shares: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def segment_stores(star: Star, output: str | None = None, segments: int = 5) -> DataFrame:
-    """Write each segment's mean profile, and return the stores with their distance from it."""
+    """Each store's segment and its distance from that segment's mean profile.
+
+    The rows are also written to ``output/stores``, and the mean profiles to ``output/profiles``.
+    """
+    output = output or scratch_path(star.spark)
     shares = save_table(category_shares(star))
     members = assign_segments(shares, segments).withColumn("stores", F.count("*").over(Window.partitionBy("segment")))
     placed = shares.join(members, "storeid")
     means = save_table(
         placed.groupBy("segment", "stores", "category").agg((F.sum("share") / F.col("stores")).alias("mean_share")),
-        output,
+        f"{output}/profiles",
     )
     gap = F.coalesce("share", F.lit(0.0)) - F.col("mean_share")
-    return (
+    stores = (
         members.join(means, "segment")
         .join(shares, ["storeid", "category"], "left")
         .groupBy("storeid", "segment")
         .agg(F.max("store_units").alias("sales_units"), F.round(F.sqrt(F.sum(gap * gap)), 10).alias("distance"))
         .select("storeid", "sales_units", "segment", "distance")
     )
+    return save_table(stores, f"{output}/stores")
 
 
 def store_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
