@@ -203,6 +203,13 @@ def test_there_are_no_more_segments_than_profiles(spark):
     assert rows == [("10", 1, 1, 0.0), ("11", 7, 1, 0.0), ("20", 1, 0, 0.0)]
 
 
+def test_nearly_equal_profiles_still_fill_every_segment(spark):
+    stores = [(str(n), "Store", None) for n in range(6)]
+    sales = [sale(store=str(n), units=str(10**n)) for n in range(6)]
+    sales += [sale(store=str(n), product="003") for n in range(6)]
+    assert {row.segment for row in segment_stores(make_star(spark, sales, stores=stores)).collect()} == set(range(5))
+
+
 def test_divisions_are_predicted_far_better_than_by_the_commonest(spark, medium_dir):
     rows = demand.division_imputation(spark, medium_dir).collect()
     expected = sql_rows(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.measures import SALES_UNITS
-from tillbook.operators.periods import figure_in, gather_periods
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import save_table, scratch_path
 
@@ -29,9 +28,11 @@ def category_shares(star: Star) -> DataFrame:
 def assign_segments(shares: DataFrame, segments: int = 5) -> DataFrame:
     """Each store's ``segment`` by k-means. None is empty; there are fewer if profiles run out."""
     categories = sorted(row.category for row in shares.select("category").distinct().collect())
-    profile = F.transform(F.lit(categories).cast("array<string>"), lambda category: figure_in(category, "share"))
-    gathered = gather_periods(shares.select("storeid", "category", "share"), ["storeid"], "category")
-    stores = save_table(gathered.select("storeid", profile.alias("profile")))
+    by_category = F.map_from_entries(F.collect_list(F.struct("category", "share"))).alias("shares")
+    profile = F.transform(
+        F.lit(categories).cast("array<string>"), lambda name: F.coalesce(F.try_element_at("shares", name), F.lit(0.0))
+    )
+    stores = save_table(shares.groupBy("storeid").agg(by_category).select("storeid", profile.alias("profile")))
     profiles = stores.select("profile").distinct()
 
     few = sorted(row.profile for row in profiles.take(segments + 1))
@@ -43,7 +44,8 @@ def assign_segments(shares: DataFrame, segments: int = 5) -> DataFrame:
     ordered = points.repartition(_FIT_PARTITIONS, "storeid").sortWithinPartitions("storeid")
     k_means = KMeans(k=segments, maxIter=_MAX_ITERATIONS, tol=1e-12, predictionCol="segment")
     for seed in range(_MAX_STARTS):
-        model = k_means.setSeed(seed).fit(ordered)
+        # Profiles that are nearly alike become starting centres only after more sampling steps.
+        model = k_means.setSeed(seed).setInitSteps(2 + 2 * seed).fit(ordered)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             return model.transform(points).select("storeid", "segment")
     raise RuntimeError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")

@@ -20,6 +20,7 @@ from tillbook.functions.numbers import money_as_double
 from tillbook.operators.measures import NET_SALES, SALE_ROWS, Measure, combine
 from tillbook.operators.star import Star, relabel
 
+# Counted from the dimensions; a sale adds no member.
 _MEMBERS = Measure("members", "0")
 
 

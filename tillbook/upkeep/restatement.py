@@ -16,6 +16,7 @@ from tillbook.sources.tables import AMENDMENTS, REVISIONS, SALE_CONTENT
 
 
 def _side(name: str) -> tuple[Measure, ...]:
+    """``<name>_sales``, ``<name>_units`` and ``<name>_rows``, over the rows marked ``in_<name>``."""
     values = {"sales": "amount", "units": "units", "rows": "1"}
     return tuple(Measure(f"{name}_{figure}", f"if(in_{name}, {value}, NULL)") for figure, value in values.items())
 
