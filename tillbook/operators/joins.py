@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import total
 from tillbook.operators.measures import Measure, combine, with_measures
-from tillbook.sources.scratch import cached, save_table
+from tillbook.sources.scratch import cached, save_table, shuffle_partitions
 
 SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
@@ -117,7 +117,7 @@ def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     There are fewer such keys than slices. The sample decides only where rows go, never the result.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     with cached(rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()) as counts:
         slice_rows = max(counts.agg(total("count")).first()[0] / slices, 1)
         salts = F.ceil(F.col("count") / slice_rows).cast("int")

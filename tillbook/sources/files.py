@@ -40,9 +40,12 @@ class Files:
             return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; an existing one is never overwritten."""
         with closing(self._client.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a name that is still free."""

@@ -5,7 +5,7 @@ Intermediate results are written there rather than kept on executors, so they ou
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +14,39 @@ from tillbook.sources.files import Files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without one."""
+    """The session's checkpoint folder. Only a local session, all on one machine, may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that work is sized for. Unlike the number of cores, it is known from the start."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for ``settings``, which the caller's other threads do not see."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a frame of another session of the application."""
+    name = f"tillbook_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -44,6 +68,18 @@ def save_table(rows: DataFrame, path: str | None = None, partition_by: Sequence[
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def save_freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """Save to scratch space, and give back at once the disk that the shuffles on the way took.
+
+    Spark otherwise keeps shuffle files until a garbage collection happens to find them unused.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    tidy = session_with(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    in_session(rows, tidy).write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the length of a block. Their lineage stays, to rebuild lost parts."""
