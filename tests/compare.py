@@ -23,11 +23,10 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view of each input table."""
+    """An in-process DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()
-    for table in INPUTS:
-        path = Path(table.path(data_dir))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -26,8 +26,14 @@ def sql_definition(job: Job) -> str | None:
     It lies beside the job's code as ``<job name>.sql`` and may use the terms in ``terms.sql``.
     Jobs that estimate, sample or learn have none.
     """
+    query = own_sql(job)
+    return query and with_terms(query)
+
+
+def own_sql(job: Job) -> str | None:
+    """The text of the job's SQL file, without the terms."""
     own = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return with_terms(own.read_text("utf-8")) if own.is_file() else None
+    return own.read_text("utf-8") if own.is_file() else None
 
 
 def with_terms(query: str) -> str:
