@@ -142,14 +142,14 @@ def _members(documents: DataFrame, shingle_words: int, radius: int, bucket_size:
     ship_library(documents.sparkSession)
     simhash = in_portions(partial(fingerprints, shingle_words=shingle_words), "bigint")
     rows = save_table(documents.select("doc_id", _row_key().alias("row_key"), simhash("text").alias("fingerprint")))
-    buckets = _buckets(save_table(rows.select("fingerprint").distinct()), radius, bucket_size)
+    buckets = deal_into_buckets(save_table(rows.select("fingerprint").distinct()), radius, bucket_size)
     ordered = buckets.repartition("mask", "key").sortWithinPartitions("mask", "key", "fingerprint")
     parents = connected_components(ordered.mapInArrow(partial(_links, radius=radius), LINKS))
     linked = lookup(rows, parents.withColumnRenamed("node", "fingerprint"), "fingerprint")
     return save_table(linked.withColumn("component", F.coalesce("parent", "fingerprint")).drop("parent"))
 
 
-def _buckets(prints: DataFrame, radius: int, size: int) -> DataFrame:
+def deal_into_buckets(prints: DataFrame, radius: int, size: int) -> DataFrame:
     """Copy fingerprints into buckets of at most ``size``, so that any two within the radius share one.
 
     A bucket holds the fingerprints whose bits under ``mask`` are ``key``.

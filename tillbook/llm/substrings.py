@@ -54,7 +54,7 @@ def remove_repeats(
     texts = rows.select(F.col("doc_id").cast("long"), "text_digest", "text").dropna(subset=["doc_id", "text"])
 
     suffixes = _shared_suffixes(texts, min_words, stem_words)
-    fitting, crowded = _partition_by_prefix(_leaves(suffixes, texts), stem_words, group_size)
+    fitting, crowded = partition_by_prefix(_leaves(suffixes, texts), stem_words, group_size)
     subtrees = fitting.repartition("prefix").sortWithinPartitions("prefix")
     repeats = subtrees.mapInArrow(partial(_subtree_repeats, min_words=min_words), _REPEATS)
     if crowded is not None:
@@ -147,7 +147,7 @@ def _leaves(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
     return save_freeing_shuffles(leaves)
 
 
-def _partition_by_prefix(leaves: DataFrame, stem_words: int, group_size: int) -> tuple[DataFrame, DataFrame | None]:
+def partition_by_prefix(leaves: DataFrame, stem_words: int, group_size: int) -> tuple[DataFrame, DataFrame | None]:
     """The leaves with a ``prefix`` that few enough of them share, and those, if any, whose whole stem is crowded.
 
     A crowded prefix is doubled in length. No group is larger than a task's even share either.
