@@ -3,6 +3,7 @@
 import gzip
 import json
 from datetime import date
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,6 +160,26 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert rows == {("1", " 2 ", "3", None, "", '0,"1'), ("1", "2", "3", "4", "5", "06")}
 
 
+def test_many_files_in_many_column_orders_need_one_scan(spark, tmp_path):
+    for number, order in enumerate(list(permutations(SALES.text_columns))[::18]):
+        (tmp_path / f"{number}.csv").write_text(f"\n{','.join(order).upper()}\n{','.join(order)}\n")
+    sales = SALES.read_csv(spark, str(tmp_path), strict=True)
+    assert rows_of(sales) == [tuple(SALES.text_columns)] * 40
+    assert sales._jdf.queryExecution().sparkPlan().toString().count("FileScan csv") == 1
+
+
+@pytest.mark.parametrize("options", [[], ["--multiline"]])
+@pytest.mark.parametrize(("line", "fields"), [("1,12,50,2,10,5,001", 7), ("1,12,2,10,5", 5)])
+def test_a_ragged_line_stops_a_strict_run_and_is_else_kept_and_listed(spark, paths, tmp_path, line, fields, options):
+    (tmp_path / "sales.csv").write_text(f'{SALES_CSV.splitlines()[0]}\n"a,""b",1.00,1,10,1,\n{line}\n')
+    with pytest.raises(Exception, match=f"sales.csv has {fields} fields instead of 6"):
+        main(["report", *paths, *options, "--strict"])
+    main(["report", *paths, *options, "--ragged", str(tmp_path / "ragged")])
+    [listed] = spark.read.parquet(str(tmp_path / "ragged" / "*")).collect()
+    assert listed.file.endswith("sales.csv") and listed.fields == fields
+    assert sum(sum(one["dataRows"][0]["dataRow"].values()) for one in json_documents(tmp_path / "out")) == 13
+
+
 def test_a_calendar_may_bring_its_own_months(paths, tmp_path):
     header = "datekey,datecalendarday,datecalendaryear,weeknumberofseason,Month"
     (tmp_path / "calendar.csv").write_text(f"{header}\n100,10,2018,1,04\n")

@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 from tillbook.catalog import JOBS
 from tillbook.operators.star import Star
 from tillbook.plans.report import publish_encoded_report, publish_extracts, publish_report, publish_year
+from tillbook.sources.csv_files import ragged_csv_lines
 from tillbook.sources.scratch import save_table
+from tillbook.sources.tables import CALENDAR, PRODUCTS, SALES, STORES
+from tillbook.upkeep.stored import StoredTable
 
 _PUBLISHERS = {
     "report": publish_report,
@@ -36,7 +39,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output", help="folder for the JSON Lines documents")
         if publish is publish_year:
             command.add_argument("year", type=int, help="calendar year, such as 2020")
-        command.add_argument("--strict", action="store_true", help="stop on an unreadable measure or impossible date")
+        command.add_argument("--strict", action="store_true", help="stop on a ragged line, bad measure or bad date")
+        command.add_argument("--ragged", help="folder for lists of the lines that are not as wide as their header")
         command.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
         command.set_defaults(action=_publish, publish=publish)
 
@@ -54,12 +58,20 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(f"--{option.name}", type=int, default=option.default, help="default: %(default)s")
         command.set_defaults(action=_run, job=job)
 
+    unused = commands.add_parser("unused-folders", help="List the folders that a stored table no longer needs.")
+    unused.add_argument("table", help="folder of the stored table")
+    unused.set_defaults(action=_list_unused)
+
     commands.add_parser("jobs", help="List the jobs.").set_defaults(action=_list_jobs)
     return parser
 
 
 def _publish(arguments: argparse.Namespace) -> None:
     paths = arguments.calendar, arguments.product, arguments.sales, arguments.store
+    if arguments.ragged:
+        for table, path in zip((CALENDAR, PRODUCTS, SALES, STORES), paths):
+            lines = ragged_csv_lines(_session(), path, table.text_columns, arguments.multiline)
+            print(f"{path}: {save_table(lines, f'{arguments.ragged}/{table.name}').count()} ragged line(s)")
     star = Star.from_csv(_session(), *paths, strict=arguments.strict, multiline=arguments.multiline)
     options = {"year": arguments.year} if "year" in arguments else {}
     arguments.publish(star, arguments.output, **options)
@@ -72,6 +84,11 @@ def _run(arguments: argparse.Namespace) -> None:
         save_table(result, arguments.result or arguments.output)
 
 
+def _list_unused(arguments: argparse.Namespace) -> None:
+    for folder in StoredTable(_session(), arguments.table, "struct<>").unused_folders():
+        print(folder)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:32}{_summary(job)}")

@@ -1,6 +1,7 @@
 """The sales table with its three dimensions, which nearly every job starts from."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -64,14 +65,12 @@ class Star:
         strict: bool = False,
         multiline: bool = False,
     ) -> "Star":
-        """Open four CSV inputs, each a file or a folder of files."""
-        return cls(
-            sales=SALES.read_csv(spark, sales, multiline),
-            calendar=CALENDAR.read_csv(spark, calendar, multiline),
-            products=PRODUCTS.read_csv(spark, product, multiline),
-            stores=STORES.read_csv(spark, store, multiline),
-            strict=strict,
-        )
+        """Open four CSV inputs, each a file or a folder of files. With ``strict``, a ragged line stops the job too."""
+        inputs = (SALES, sales), (CALENDAR, calendar), (PRODUCTS, product), (STORES, store)
+        # Each needs a small job for its headers, and those need not wait for each other.
+        with ThreadPoolExecutor() as pool:
+            opened = [pool.submit(table.read_csv, spark, path, multiline, strict) for table, path in inputs]
+        return cls(*(table.result() for table in opened), strict=strict)
 
     @property
     def spark(self) -> SparkSession:

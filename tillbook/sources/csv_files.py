@@ -1,25 +1,30 @@
-"""Reading CSV inputs as untrimmed text, by header name in any case or order."""
+"""Reading CSV inputs as untrimmed text, by header name in any case or order.
 
-import re
-from collections import defaultdict
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-from urllib.parse import unquote
+A first job reads just the header of each file. All files are then scanned together by position, and
+each row takes its columns from the places that its own file's header gives.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
-from tillbook.sources.files import Files
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.operators.joins import broadcast_if_small
+from tillbook.sources.scratch import save_table, session_with
 
 _OPTIONS = {
     "header": True,
     "escape": '"',
-    # Check each file's header instead of binding its columns by position.
-    "enforceSchema": False,
     # With a null marker that no text uses, a bare empty field is null and a quoted one is empty.
     "nullValue": chr(0xFFFF),
+    "columnNameOfCorruptRecord": "as_written",
 }
-_MAX_HEADERS_COMPARED = 10_000
+# When opening a file costs as much as a whole task may read, no two files share a task.
+_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "64g", "spark.sql.files.openCostInBytes": "64g"}
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 
 class MissingColumnsError(ValueError):
@@ -27,33 +32,83 @@ class MissingColumnsError(ValueError):
 
 
 def read_csv_columns(
-    spark: SparkSession, path: str, columns: Sequence[str], optional: Sequence[str] = (), multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    optional: Sequence[str] = (),
+    multiline: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Read the named lower-case columns, and those of ``optional`` that exist, from a file or folder.
 
-    The files of a folder may differ in their headers, unless there are over 10,000; a header that
-    differs then stops the job. ``multiline`` allows line breaks inside quoted fields, at the price
-    that a file can no longer be split between tasks.
+    The files of a folder may differ in their headers. ``multiline`` allows line breaks inside
+    quoted fields, at the price that a file can no longer be split between tasks. A *ragged* line,
+    with more or fewer fields than its header, is read as far as it goes; with ``strict`` it stops
+    the job. ``ragged_csv_lines`` lists such lines.
+    """
+    lines = _read_lines(spark, path, columns, optional, multiline, count_fields=strict)
+    if strict:
+        fault = F.format_string("a line of %s has %d fields instead of %d", "file", "fields", "header_fields")
+        lines = lines.where(F.assert_true(F.col("fields") == F.col("header_fields"), fault).isNull())
+    return lines.drop("file", "fields", "header_fields")
+
+
+def ragged_csv_lines(spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = False) -> DataFrame:
+    """Each ragged line's ``file``, its number of ``fields``, that of its header, and how it was read."""
+    lines = _read_lines(spark, path, columns, (), multiline, count_fields=True)
+    ragged = lines.where(F.col("fields") != F.col("header_fields"))
+    return ragged.select("file", "fields", "header_fields", F.to_json(F.struct(*columns)).alias("read_as"))
+
+
+def _read_lines(
+    spark: SparkSession, path: str, columns: Sequence[str], optional: Sequence[str], multiline: bool, count_fields: bool
+) -> DataFrame:
+    names = [*columns, *optional]
+    files = _file_layouts(spark, path, names)
+    tallies = files.mapValues(lambda file: (1, file)).reduceByKeyLocally(lambda a, b: (a[0] + b[0], a[1]))
+    for (_, *places), (_, file) in tallies.items():
+        if missing := [name for name, place in zip(columns, places) if place is None]:
+            raise MissingColumnsError(f"{file} lacks the column(s) {', '.join(missing)}")
+    if not tallies:
+        raise MissingColumnsError(f"{path} has no header, so it lacks the column(s) {', '.join(columns)}")
+
+    usual, widest = max(tallies, key=tallies.get), max(width for width, *_ in tallies)
+    usual_names = dict(zip(usual[1:], names))
+    fields = [usual_names.get(place, f"field_{place}") for place in range(widest)]
+    # The parser notices an unexpected number of fields only if it reads them all.
+    reader = spark.read.options(**_OPTIONS, multiLine=multiline, columnPruning=not (count_fields or multiline))
+    lines = reader.schema(", ".join(f"{name} string" for name in (*fields, "as_written"))).csv(path)
+    lines, layout = lines.withColumn("file", F.col("_metadata.file_path")), F.lit(list(usual)).cast("array<int>")
+    if len(tallies) > 1:
+        others = spark.createDataFrame(files.filter(lambda one: one[0] != usual), "layout array<int>, file string")
+        lines, layout = lines.join(broadcast_if_small(save_table(others)), "file", "left"), F.coalesce("layout", layout)
+
+    def value(at: int, places: set[int]) -> Column:
+        return F.coalesce(*(F.when(layout[at] == place, F.col(fields[place])) for place in sorted(places)))
+
+    found = [(at, name, {one[at] for one in tallies} - {None}) for at, name in enumerate(names, 1)]
+    separators = F.regexp_count(F.regexp_replace("as_written", _QUOTED_FIELD, ""), F.lit(","))
+    return lines.select(
+        *(value(at, places).alias(name) for at, name, places in found if places),
+        "file",
+        F.when(F.isnull("as_written"), widest).otherwise(separators + 1).alias("fields"),
+        layout[0].alias("header_fields"),
+    )
+
+
+def _file_layouts(spark: SparkSession, path: str, names: Sequence[str]) -> RDD:
+    """A pair for each file that has a header: its width followed by the place of each name, and the file.
+
+    This is an RDD because only there can a task stop reading after its first row.
     """
 
-    def read(paths: list[str]) -> DataFrame:
-        found = spark.read.options(**_OPTIONS, multiLine=multiline).csv(paths)
-        spelling = {name.lower(): name for name in found.columns}
-        missing = [name for name in columns if name not in spelling]
-        if missing:
-            raise MissingColumnsError(f"{paths[0]} lacks the column(s) {', '.join(missing)}")
-        return found.select(*(found[spelling[name]].alias(name) for name in (*columns, *optional) if name in spelling))
-
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(read, _paths_by_header(spark, path)))
-
-
-def _paths_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The input as lists of path patterns, one list for each header line that its files have."""
-    files = [unquote(uri) for uri in spark.read.text(path).inputFiles()]
-    groups = defaultdict(list)
-    if 1 < len(files) <= _MAX_HEADERS_COMPARED:
-        with ThreadPoolExecutor() as pool:
-            for file, header in zip(files, pool.map(Files(spark, path).first_line, files)):
-                if header is not None:
-                    groups[header].append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", file))
-    return list(groups.values()) if len(groups) > 1 else [[path]]
+    def layout(lines: Iterable[Row]) -> Iterator[tuple]:
+        for line, file, block_start in islice(lines, 1):
+            if block_start == 0:
+                header = next(csv.reader([line.lower()]))
+                if doubled := [name for name in names if header.count(name) > 1]:
+                    raise ValueError(f"{file} has more than one column named {', '.join(doubled)}")
+                yield (len(header), *(header.index(name) if name in header else None for name in names)), file
+
+    text = session_with(spark, _FILE_PER_TASK).read.text(path).where(F.trim("value") != "")
+    return text.select("value", "_metadata.file_path", "_metadata.file_block_start").rdd.mapPartitions(layout)

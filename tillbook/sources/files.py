@@ -31,14 +31,6 @@ class Files:
         with closing(self._client.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def first_line(self, path: str) -> str | None:
-        """The first line of a plain or compressed text file; None if it is empty."""
-        file, io = self._path(path), self._jvm.java.io
-        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(file)
-        with closing(self._client.open(file)) as stored:
-            stream = codec.createInputStream(stored) if codec else stored
-            return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine()
-
     def write_text(self, path: str, text: str) -> None:
         self.write_bytes(path, text.encode())
 
@@ -54,6 +46,10 @@ class Files:
         if not self._client.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder with all that it holds. Only for folders that this run has made."""
+        self._client.delete(self._path(folder), True)
+
     def require_absent(self, path: str) -> None:
         if self.exists(path):
             raise FileExistsError(f"{path} already exists")

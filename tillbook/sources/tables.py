@@ -37,9 +37,9 @@ class Table(NamedTuple):
         """Read the table from a data folder with its declared schema."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def read_csv(self, spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    def read_csv(self, spark: SparkSession, path: str, multiline: bool = False, strict: bool = False) -> DataFrame:
         """Read the table's text columns from a CSV file or a folder of them."""
-        return read_csv_columns(spark, path, self.text_columns, self.optional_in_csv, multiline)
+        return read_csv_columns(spark, path, self.text_columns, self.optional_in_csv, multiline, strict)
 
 
 def _text(*names: str) -> dict[str, str]:
