@@ -12,6 +12,7 @@ from tillbook.functions.numbers import total
 from tillbook.functions.weeks import MAX_WEEK, WEEK_PREFIX, week_label
 from tillbook.operators.calendar import periods_of_year
 from tillbook.operators.joins import broadcast_if_small
+from tillbook.sources.scratch import shuffle_partitions
 
 WEEK_COLUMNS = [f"{WEEK_PREFIX}{week}" for week in range(1, MAX_WEEK + 1)]
 
@@ -77,7 +78,7 @@ def _figures(totals: DataFrame, keys: Sequence[str], period: str) -> list[str]:
 
 def _on_all_cores(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fix the number of tasks. Spark would size them by the sparse totals, not by what they become."""
-    return totals.repartition(totals.sparkSession.sparkContext.defaultParallelism, *keys)
+    return totals.repartition(shuffle_partitions(totals.sparkSession), *keys)
 
 
 def _spread(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import SERIES_LABELS
 from tillbook.functions.numbers import MONEY_TOTAL
 from tillbook.sources.files import Files
+from tillbook.sources.scratch import in_session, session_with, shuffle_partitions
 
 WEEK_MAP = f"map<string, {MONEY_TOTAL}>"
 _READABLE_NAME_LENGTH = 100
@@ -44,12 +45,8 @@ ENCODED = Layout("key", (*SERIES_LABELS, "datecalendaryear"), "array<string>")
 def read_documents(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """All documents under a folder. Omitted fields are null; a broken document stops the job."""
     # Left alone, Spark starts a task for each subfolder just to list it.
-    usual_tasks = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        return spark.read.json(path, schema=layout.schema, mode="FAILFAST", recursiveFileLookup=True)
-    finally:
-        spark.conf.set(_LISTING_TASKS, usual_tasks)
+    lister = session_with(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))})
+    return in_session(lister.read.json(path, schema=layout.schema, mode="FAILFAST", recursiveFileLookup=True), spark)
 
 
 def write_documents(documents: DataFrame, path: str, key: str) -> None:
@@ -70,7 +67,7 @@ def write_document_folders(documents: DataFrame, path: str, folder_by: str) -> N
 def write_extracts(documents: DataFrame, path: str, key: str) -> None:
     """Write to a new folder with one subfolder, of one file, per key."""
     # The cost lies in opening files, which Spark does not see when it sizes tasks by their bytes.
-    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_partitions(documents.sparkSession)
     write_document_folders(documents.repartition(tasks, folder_name(F.col(key))), path, key)
 
 

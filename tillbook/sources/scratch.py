@@ -68,18 +68,28 @@ def save_table(rows: DataFrame, path: str | None = None, partition_by: Sequence[
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def save_freeing_shuffles(rows: DataFrame) -> DataFrame:
-    """Save to scratch space, and give back at once the disk that the shuffles on the way took.
+def save_freeing_shuffles(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like ``save_table``, but give back at once the disk that the shuffles on the way took.
 
     Spark otherwise keeps shuffle files until a garbage collection happens to find them unused.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     tidy = session_with(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
     in_session(rows, tidy).write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in scratch space for the length of a block only. What is made of them must be saved within it."""
+    path = scratch_path(rows.sparkSession)
+    try:
+        yield save_freeing_shuffles(rows, path)
+    finally:
+        Files(rows.sparkSession, path).remove(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the length of a block. Their lineage stays, to rebuild lost parts."""
