@@ -48,6 +48,11 @@ def sale(saleid="1", amount="10.00", units="1", store="10", day="1", product="00
     return saleid, amount, units, store, day, product, received
 
 
+def long_history(spark: SparkSession) -> DataFrame:
+    """Every 10,000th of ten million transaction numbers: 1,000 sales that span what ten million would."""
+    return frame(spark, SALES, [sale(str(number)) for number in range(0, 10_000_000, 10_000)])
+
+
 def amendment(number: int, saleid: str, amount="10.00", day="1", product="001", voided=False, minute=0) -> tuple:
     return number, saleid, amount, "1", "10", day, product, voided, NOON + timedelta(minutes=minute)
 

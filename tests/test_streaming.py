@@ -7,14 +7,15 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests import awkward
-from tests.builders import PRODUCT_ROWS, amendment, deliver, frame, make_star, sale, write_tables
+from tests.builders import PRODUCT_ROWS, amendment, deliver, frame, long_history, make_star, sale, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.stops import stop_at_commit
+from tests.traffic import traffic_in
 from tillbook import streaming
 from tillbook.catalog import sql_definition
 from tillbook.sources.tables import AMENDMENTS, SALES
 from tillbook.streaming.amended import AmendedTotalsFeed
-from tillbook.streaming.arrivals import LandingFeed
+from tillbook.streaming.arrivals import LandingFeed, TrailingFeed
 from tillbook.streaming.feed import read_arrivals
 from tillbook.streaming.weekly import DocumentsFeed, WeekCloseFeed
 from tillbook.upkeep.stored import Load
@@ -101,3 +102,45 @@ def test_a_correction_takes_back_what_was_counted(spark, tmp_path):
     moved = [sale("5")], [amendment(2, "1", "4.00", day="8")]
     assert take(1, PRODUCT_ROWS, *moved) == take(1, PRODUCT_ROWS, *moved) == {("RUN", 2, 4, 1), (None, 3, 3, 1)}
     assert take(2, PRODUCT_ROWS, [], [amendment(3, "1", voided=True), amendment(4, "5", voided=True)]) == set()
+
+
+def test_one_sale_renews_only_the_bucket_of_its_own_document(spark, tmp_path):
+    products = [(str(number), "D", "G", f"C{number}") for number in range(200)]
+    feed = DocumentsFeed(make_star(spark, [], products=products), str(tmp_path))
+    feed.take(frame(spark, SALES, [sale(product=product[0]) for product in products]), Load("stream", 0))
+    before = set(feed.documents.folders())
+    with traffic_in(tmp_path) as totals:
+        feed.take(frame(spark, SALES, [sale(product="7")]), Load("stream", 1))
+    assert len(before) > 50 and len(before - set(feed.documents.folders())) == 1
+    assert totals.read == 2 * totals.written < 20
+    assert [row.category for row in feed.read().collect() if row.dataRows[0].dataRow["W1"] != 10] == ["C7"]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_small_batch_is_compared_only_with_the_landed_sales_of_its_range(spark, tmp_path):
+    feed = LandingFeed(spark, str(tmp_path))
+    feed.take(long_history(spark), Load("stream", 0))
+    with traffic_in(tmp_path) as traffic:
+        feed.take(frame(spark, SALES, [sale("9990000"), sale("9990001")]), Load("stream", 1))
+    assert (traffic.read, traffic.written) == (100, 1)
+
+
+def test_a_small_correction_reads_only_its_range_of_the_log(spark, tmp_path):
+    def batch(sales, *amendments):
+        return sales.unionByName(frame(spark, AMENDMENTS, amendments), allowMissingColumns=True)
+
+    feed = AmendedTotalsFeed(make_star(spark, []), str(tmp_path))
+    feed.take(batch(long_history(spark), amendment(1, "0", voided=True)), Load("stream", 0))
+    with traffic_in(tmp_path / "log") as traffic:
+        feed.take(batch(frame(spark, SALES, []), amendment(2, "9990000", "11.00")), Load("stream", 1))
+    assert (traffic.read, traffic.written) == (101, 1)
+    assert rows_of(feed.read().select("weekly_sales", "sale_rows")) == [(9991, 999)]
+
+
+def test_a_stream_can_discard_the_editions_that_it_replaces(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", pos_sales=[sale("1")])
+    for number in "23":
+        deliver(data_dir, SALES, [sale(number)])
+    feed = TrailingFeed(spark, str(tmp_path / "out"), days=1)
+    feed.start(read_arrivals(spark, data_dir, SALES, batch_bytes=1), keep_versions=1).awaitTermination()
+    assert feed.windows.unused_folders() == [] and feed.read().first().sale_rows == 3

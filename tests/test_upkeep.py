@@ -5,19 +5,23 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import NOON, PRODUCT_ROWS, amendment, frame, make_star, sale
+from tests.builders import NOON, PRODUCT_ROWS, amendment, deliver, frame, json_documents, long_history, make_star, sale
 from tests.compare import assert_same_rows, rows_of
 from tests.stops import stop_at_commit
+from tests.traffic import traffic_in
+from tillbook.cli import main
 from tillbook.operators.uniqueness import RepeatedKeyError
+from tillbook.quality.reconciliation import UnbalancedReportError
 from tillbook.sources.documents import NESTED, read_documents
-from tillbook.sources.scratch import scratch_path, shared_folder
+from tillbook.sources.scratch import save_freeing_shuffles, scratch_path, session_with, shared_folder
 from tillbook.sources.tables import AMENDMENTS, PRODUCTS, REVISIONS, SALES, SALES_FILES
 from tillbook.upkeep.amendments import SalesLedger
+from tillbook.upkeep.close import close_sales
 from tillbook.upkeep.deliveries import DeliveryTables
-from tillbook.upkeep.incremental import WeeklyTable
+from tillbook.upkeep.incremental import ChangedFileError, WeeklyTable
 from tillbook.upkeep.products import ProductTable
 from tillbook.upkeep.restatement import restate
-from tillbook.upkeep.stored import Load, StoredTable
+from tillbook.upkeep.stored import Load, StoredTable, id_ranges
 
 HEADER = "saleId,netSales,salesUnits,storeId,dateId,productId\n"
 
@@ -33,6 +37,34 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
 
 
+def test_other_settings_are_kept_to_a_session_of_their_own(spark):
+    mine = spark.newSession()
+    mine.conf.set("spark.sql.shuffle.partitions", "3")
+    settings = mine.conf.getAll
+    other = session_with(mine, {"spark.sql.session.timeZone": "Asia/Tokyo"})
+    saved = save_freeing_shuffles(mine.range(10).selectExpr("id % 2 AS odd").groupBy("odd").count())
+    assert other.conf.getAll == {**settings, "spark.sql.session.timeZone": "Asia/Tokyo"}
+    assert mine.conf.getAll == settings and saved.sparkSession is mine and sorted(rows_of(saved)) == [(0, 5), (1, 5)]
+
+
+def test_only_replaced_folders_of_the_same_run_are_discarded(spark, tmp_path, capsys):
+    earlier, table = (StoredTable(spark, str(tmp_path), "id bigint", "id") for _ in range(2))
+    earlier.append(spark.range(1))
+    [of_earlier_run] = earlier.folders()
+    for count in (2, 1, 1):
+        table.upsert(spark.range(count), ["id"])
+    table.discard_replaced(keep_versions=2)
+    assert len(table.unused_folders()) == 2
+    table.discard_replaced(keep_versions=1)
+    main(["unused-folders", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [of_earlier_run] and sorted(rows_of(table.read())) == [(0,), (1,)]
+
+
+def test_ids_that_are_no_numbers_are_spread_over_partitions(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id string", id_ranges("id", 1000))
+    assert len(table.partitions_of(spark.range(100).selectExpr("concat('till-', id) AS id"))) > 80
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     schema = "year int, name string, value int"
     table = StoredTable(spark, str(tmp_path), schema, "year")
@@ -83,16 +115,70 @@ def test_loads_are_merged_once_and_late_sales_reach_their_own_week(spark, tmp_pa
 
 
 def test_catching_up_resumes_after_the_last_merged_load(spark, tmp_path):
-    sales = [sale(received=NOON + timedelta(microseconds=step)) for step in range(10)]
-    table = WeeklyTable(spark, str(tmp_path))
-    with stop_at_commit(2):
-        table.catch_up(make_star(spark, sales[:7]), loads=3)
+    sales = [sale(received=NOON + timedelta(hours=step)) for step in range(10)]
+    table, star, path = WeeklyTable(spark, str(tmp_path / "out")), make_star(spark, []), SALES.path(str(tmp_path))
+    deliver(tmp_path, SALES, sales[:7])
+    with stop_at_commit(4):
+        table.catch_up(star, path, loads=3)
     assert table.read().first().sale_rows == 3
+    deliver(tmp_path, SALES, sales[7:])
     for _ in range(2):
-        table.catch_up(make_star(spark, sales))
+        table.catch_up(star, path)
         assert table.read().first().sale_rows == 10
 
 
+@pytest.mark.parametrize("commit", [1, 2, 3])
+def test_a_sale_delivered_later_counts_once_whatever_its_timestamp(spark, tmp_path, commit):
+    table, star, path = WeeklyTable(spark, str(tmp_path / "out")), make_star(spark, []), SALES.path(str(tmp_path))
+    deliver(tmp_path, SALES, [sale("1")])
+    table.catch_up(star, path)
+    late = deliver(tmp_path, SALES, [sale("2"), sale("3", received=NOON - timedelta(days=9)), sale("4", received=None)])
+    late.rename(late.with_name("sent [again] 5%.parquet"))
+    with stop_at_commit(commit):
+        table.catch_up(star, path, loads=2)
+    table.catch_up(star, path)
+    assert table.read().first().sale_rows == 4
+
+
+def test_a_third_load_opens_no_file_of_the_first_two(spark, tmp_path):
+    table, star, path = WeeklyTable(spark, str(tmp_path / "out")), make_star(spark, []), SALES.path(str(tmp_path))
+    for _ in range(3):
+        merged = deliver(tmp_path, SALES, [sale()])
+        table.catch_up(star, path)
+        # Ruined on purpose, so that opening it again would fail.
+        merged.write_bytes(bytes(merged.stat().st_size))
+    assert table.read().first().sale_rows == 3
+    merged.write_bytes(b"shorter")
+    with pytest.raises(ChangedFileError, match=merged.name):
+        table.catch_up(star, path)
+
+
+def test_a_replayed_amendment_writes_nothing_and_a_new_one_only_its_range(spark, tmp_path):
+    ledger = SalesLedger(long_history(spark), str(tmp_path))
+    first = [amendment(1, "10000", minute=5), amendment(2, "5000000", minute=5)]
+    ledger.merge(frame(spark, AMENDMENTS, first))
+    with traffic_in(tmp_path) as replay:
+        ledger.merge(frame(spark, AMENDMENTS, [*first, amendment(3, "10000", minute=4)]))
+    with traffic_in(tmp_path) as new:
+        ledger.merge(frame(spark, AMENDMENTS, [first[0], amendment(4, "9000000")]))
+    assert (replay.written, new.read, new.written, ledger.read().count()) == (0, 200, 100, 1000)
+
+
+def test_a_new_file_is_appended_and_a_resent_one_rewrites_only_its_range(spark, tmp_path):
+    def load(*files):
+        tables.load(frame(spark, SALES_FILES, [(*file, NOON, HEADER + "1,1.00,1,10,1,001") for file in files]))
+
+    tables = DeliveryTables(spark, str(tmp_path))
+    load(*((number, f"file {number}") for number in range(1000)))
+    folders = set(tables.sales.folders())
+    with traffic_in(tmp_path / "sales") as new:
+        load((1000, "new"))
+    assert new.written == 1 and folders < set(tables.sales.folders())
+    with traffic_in(tmp_path / "sales") as resent:
+        load((1001, "file 7"))
+    assert resent.written == 256 and tables.sales.read().count() == 1001
+
+
 def test_amendments_may_come_again_and_in_any_order(spark, tmp_path):
     sales = frame(spark, SALES, [sale("1"), sale("1"), sale("2"), sale("2"), sale("3")])
     ledger = SalesLedger(sales, str(tmp_path), ids_per_partition=2)
@@ -165,3 +251,27 @@ def test_a_restatement_republishes_only_what_changed(spark, tmp_path):
     assert {week: value for week, value in weeks.items() if value} == {"W1": 11, "W8": 10}
     withdrawn = {row.uniqueKey for row in spark.read.parquet(str(tmp_path / "withdrawn")).collect()}
     assert withdrawn == {"RY18_DIGITAL_SHOES_MENS_TRAIL", "RY18_DIGITAL_UNKNOWN_UNKNOWN_UNKNOWN"}
+
+
+def test_the_close_traces_a_week_from_received_to_final_sales(spark, tmp_path):
+    def close(output, **dimensions):
+        star = make_star(spark, [sale("1"), sale("1"), sale("2", "20.00"), sale("3", day="8")], **dimensions)
+        files = [(1, "a", NOON, HEADER + "1,10.00,1,10,1,001\n4,3.00,2,10,1,001\ncut"), (2, "a", NOON, "saleId\n5")]
+        amendments = [amendment(1, "2", "25.00"), amendment(2, "3", voided=True)]
+        revisions = [(1, "001", "TOPS", "KIDS", "walk", date(2030, 1, 1))]
+        changes = zip((SALES_FILES, AMENDMENTS, REVISIONS), (files, amendments, revisions))
+        return close_sales(star, *(frame(spark, table, rows) for table, rows in changes), str(tmp_path / output))
+
+    def written(table, *columns):
+        return sorted(rows_of(spark.read.parquet(str(tmp_path / "out" / table)).select(*columns)))
+
+    assert sorted(row[5:] for row in rows_of(close("out"))) == [(1, 53, 33, 38, 4, 3), (2, 10, 10, 0, 0, 0)]
+    assert written("sales/status=final", "saleid", "netsales") == [("1", "10.00"), ("2", "25.00"), ("4", "3.00")]
+    assert written("quarantine", "file_id", "line_number", "line") == [(1, 4, "cut")]
+    assert written("rejected_files", "missing_columns") == [("dateid,netsales,productid,salesunits,storeid",)]
+    [document] = json_documents(tmp_path / "out" / "documents")
+    assert (document["category"], sum(document["dataRows"][0]["dataRow"].values())) == ("WALK", 38)
+    with pytest.raises(FileExistsError):
+        close("out")
+    with pytest.raises(UnbalancedReportError):
+        close("doubled", stores=[("10", "Digital", None)] * 2)

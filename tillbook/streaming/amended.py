@@ -11,7 +11,7 @@ from tillbook.operators.changes import AMENDMENT_ORDER
 from tillbook.operators.joins import lookup, with_membership
 from tillbook.operators.measures import Measure, summarize
 from tillbook.operators.star import Star, with_amount_and_units
-from tillbook.sources.scratch import cached, scratch_path
+from tillbook.sources.scratch import save_table, scratch_path
 from tillbook.sources.tables import AMENDMENTS, SALES
 from tillbook.streaming.feed import Feed, read_arrivals
 from tillbook.upkeep.incremental import SERIES_WEEK_SCHEMA, WEEKLY_SCHEMA
@@ -50,22 +50,21 @@ class AmendedTotalsFeed(Feed):
 
         is_sale, is_new = F.col("amendment_id").isNull(), F.col("batch") == load.number
         logged = self.log.read(partitions)
-        with (
-            cached(_winners(logged.where(~is_sale), load)) as winners,
-            cached(winners.where(F.col("before").isNull()).select("saleid")) as first_amended,
-        ):
-            arrived = with_membership(logged.where(is_sale & is_new), winners, "saleid", "amended")
-            counted = with_membership(logged.where(is_sale & ~is_new), first_amended, "saleid", "amended")
-            changed = winners.where(~F.col("after").eqNullSafe(F.col("before")))
-            signed = [
-                (1, arrived.where("NOT amended")),
-                (-1, counted.where("amended")),
-                (1, changed.select("after.*").where("NOT voided")),
-                (-1, changed.select("before.*").where("NOT voided")),
-            ]
-            parts = (rows.select(*_CONTRIBUTION, F.lit(sign).alias("sign")) for sign, rows in signed)
-            change = summarize(reduce(DataFrame.unionByName, parts), SERIES_WEEK, _SIGNED_MEASURES)
-            self.totals.accumulate(change, SERIES_WEEK, _SIGNED_MEASURES, load, keep="sale_rows > 0")
+        ids = save_table(batch.select("saleid").distinct())
+        winners = save_table(_winners(logged.where(~is_sale).join(ids, "saleid", "left_semi"), load))
+        arrived = with_membership(logged.where(is_sale & is_new), winners, "saleid", "amended")
+        first_amended = winners.where(F.isnull("before"))
+        earlier = self.log.read(self.log.partitions_of(first_amended)).where(is_sale & (F.col("batch") < load.number))
+        changed = winners.where(~F.col("after").eqNullSafe(F.col("before")))
+        signed = [
+            (1, arrived.where("NOT amended")),
+            (-1, with_membership(earlier, first_amended, "saleid", "amended").where("amended")),
+            (1, changed.select("after.*").where("NOT voided")),
+            (-1, changed.select("before.*").where("NOT voided")),
+        ]
+        parts = (rows.select(*_CONTRIBUTION, F.lit(sign).alias("sign")) for sign, rows in signed)
+        change = summarize(reduce(DataFrame.unionByName, parts), SERIES_WEEK, _SIGNED_MEASURES)
+        self.totals.accumulate(change, SERIES_WEEK, _SIGNED_MEASURES, load, keep="sale_rows > 0")
 
     def read(self) -> DataFrame:
         return self.totals.read()

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import MONEY_TOTAL, money_as_double
-from tillbook.operators.joins import fits_broadcast, join_null_safe
+from tillbook.operators.joins import join_null_safe
 from tillbook.operators.measures import NET_SALES, SALE_ROWS, UNREADABLE_ROWS, summarize
 from tillbook.operators.star import with_amount_and_units
-from tillbook.sources.scratch import scratch_path
+from tillbook.sources.scratch import save_table, scratch_path
 from tillbook.sources.tables import SALE_COLUMNS, SALES
 from tillbook.streaming.feed import Feed, read_arrivals
 from tillbook.upkeep.stored import SALE_IDS_PER_PARTITION, Load, StoredTable, id_ranges
@@ -29,16 +29,21 @@ class LandingFeed(Feed):
     def take(self, batch: DataFrame, load: Load) -> None:
         arrived = batch.groupBy(*SALE_COLUMNS).agg(F.min("received_at").alias("received_at"))
         partitions = self.sales.partitions_of(batch)
-        landed, ids = self.sales.read(partitions), batch.select("saleid").distinct()
-        if fits_broadcast(ids):
-            # A small batch should not cost a shuffle of everything that has landed in its ranges.
-            landed = landed.join(F.broadcast(ids), "saleid", "left_semi")
-        new = join_null_safe(arrived, landed, SALE_COLUMNS, "left_anti")
+        new = join_null_safe(arrived, self._namesakes(batch, partitions), SALE_COLUMNS, "left_anti")
         self.sales.append(self.sales.gather(new, partitions), load)
 
     def read(self) -> DataFrame:
         return self.sales.read()
 
+    def _namesakes(self, batch: DataFrame, partitions: set[str]) -> DataFrame:
+        """The landed sales with an id of the batch. They are few, and are found from the ids alone."""
+        if not self.sales.exists():
+            return self.sales.read()
+        # Each list is written, so that the choice to broadcast it rests on its real size.
+        ids = save_table(batch.select("saleid").distinct())
+        met = save_table(join_null_safe(self.sales.read(partitions).select("saleid"), ids, ["saleid"], "left_semi"))
+        return join_null_safe(self.sales.read(self.sales.partitions_of(met)), met, ["saleid"], "left_semi")
+
 
 class TrailingFeed(Feed):
     """What each store id sent in sliding windows of ``days`` days, one starting every midnight.

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources.files import Files
+from tillbook.sources.scratch import shuffle_partitions
 from tillbook.sources.tables import Table
-from tillbook.upkeep.stored import Load
+from tillbook.upkeep.stored import Load, StoredTable
 
-_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 # By default Spark would skip a file that is moved in with a timestamp over a week old.
 _ANY_AGE = "36500d"
 
@@ -23,14 +24,14 @@ _ANY_AGE = "36500d"
 def read_arrivals(spark: SparkSession, data_dir: str, table: Table, batch_bytes: int | None = None) -> DataFrame:
     """Stream a table's Parquet files as they appear, with its declared schema.
 
-    A backlog is taken in batches of about ``batch_bytes``, by default in proportion to the cluster.
+    A backlog is taken in batches of about ``batch_bytes``, by default in proportion to the shuffle partitions.
     """
     path = table.path(data_dir)
     if Files(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so name the one file as a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    batch_bytes = batch_bytes or shuffle_partitions(spark) * _BATCH_BYTES_PER_TASK
     reader = spark.readStream.schema(table.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
     return reader.parquet(path)
 
@@ -49,11 +50,24 @@ class Feed(ABC):
     def read(self) -> DataFrame:
         """The job's current result."""
 
-    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run every ``interval``, such as ``"5 minutes"``; without one, until nothing is waiting."""
+    def start(
+        self, arrivals: DataFrame, interval: str | None = None, keep_versions: int | None = None
+    ) -> StreamingQuery:
+        """Run every ``interval``, such as ``"5 minutes"``; without one, until nothing is waiting.
+
+        With ``keep_versions``, each batch ends by discarding what this run wrote and no longer needs
+        for that many versions of a table.
+        """
+
+        def take(batch: DataFrame, number: int) -> None:
+            self.take(batch, Load("stream", number))
+            for table in vars(self).values():
+                if keep_versions and isinstance(table, StoredTable):
+                    table.discard_replaced(keep_versions)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            arrivals.writeStream.foreachBatch(lambda batch, number: self.take(batch, Load("stream", number)))
+            arrivals.writeStream.foreachBatch(take)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.labels import SERIES, SERIES_WEEK, YEAR_PREFIX
+from tillbook.functions.labels import SERIES, SERIES_WEEK
 from tillbook.functions.numbers import AMOUNT, MONEY_TOTAL, money_as_double
 from tillbook.functions.weeks import compact_json
 from tillbook.operators.documents import nested_documents
@@ -16,7 +16,7 @@ from tillbook.sources.scratch import scratch_path
 from tillbook.sources.tables import SALES
 from tillbook.streaming.feed import Feed, read_arrivals
 from tillbook.upkeep.incremental import SERIES_WEEK_SCHEMA, WEEKLY_MEASURES, WEEKLY_SCHEMA
-from tillbook.upkeep.stored import Load, StoredTable
+from tillbook.upkeep.stored import Load, StoredTable, hash_buckets
 
 _CLOSE_MEASURES = (
     Measure("on_time_rows", "int(NOT late)"),
@@ -45,22 +45,26 @@ class WeeklyTotalsFeed(Feed):
 
 
 class DocumentsFeed(Feed):
-    """One current nested JSON document per series, rebuilt only when a batch touches the series."""
+    """One current nested JSON document per series, rebuilt only when a batch touches the series.
 
-    def __init__(self, star: Star, folder: str):
+    Totals and documents lie in ``buckets`` by a hash of their series, and a batch reads and
+    rewrites only the buckets of its own series.
+    """
+
+    def __init__(self, star: Star, folder: str, buckets: int = 64):
         super().__init__(folder)
         self._star = star
         schema = f"{SERIES_WEEK_SCHEMA}, net_sales {MONEY_TOTAL}, sales_units bigint, last_batch bigint"
-        self.totals = StoredTable(star.spark, f"{folder}/totals", schema, "year")
-        short_year = f"int(substr(year, {len(YEAR_PREFIX) + 1}))"
-        self.documents = StoredTable(star.spark, f"{folder}/documents", NESTED.schema, short_year, "json")
+        self.totals = StoredTable(star.spark, f"{folder}/totals", schema, hash_buckets(SERIES, buckets))
+        by_key = hash_buckets([NESTED.key], buckets)
+        self.documents = StoredTable(star.spark, f"{folder}/documents", NESTED.schema, by_key, "json")
 
     def take(self, batch: DataFrame, load: Load) -> None:
         star = replace(self._star, sales=batch)
         measures = (*SALES_AND_UNITS, Measure("last_batch", str(load.number), F.max))
         self.totals.accumulate(star.totals(star.all_sales(), SERIES_WEEK, measures), SERIES_WEEK, measures, load)
         touched = (
-            self.totals.read()
+            self.totals.read(self.totals.last_written())
             .withColumn("last_batch", F.max("last_batch").over(Window.partitionBy(*SERIES)))
             .where(F.col("last_batch") == load.number)
         )

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.changes import latest_amendments
+from tillbook.operators.changes import AMENDMENT_ORDER, latest_amendments
 from tillbook.operators.joins import fits_broadcast, with_membership
 from tillbook.sources.scratch import save_table, scratch_path
 from tillbook.sources.tables import AMENDMENTS, SALE_COLUMNS, SALES
@@ -32,18 +32,28 @@ class SalesLedger:
         return rows.where(~F.col("voided").eqNullSafe(True)).select(*SALE_COLUMNS, "amendment_id")
 
     def merge(self, amendments: DataFrame) -> None:
-        """Apply amendments. Those that came before, or are older than a stored one, change nothing."""
+        """Apply amendments. Those that came before, or are older than a stored one, write nothing."""
+        # Written first, so that the choice to broadcast them rests on their real size.
+        winners = save_table(self._newer_than_stored(amendments))
+        if self._table.exists() and winners.isEmpty():
+            return
+        gather = partial(self._table.gather, partitions=self._table.partitions_of(winners))
 
         def amended(stored: DataFrame) -> DataFrame:
-            rows, is_original = self._or_opening(stored), F.col("amendment_id").isNull()
-            # Written first, so that the choice to broadcast them rests on their real size.
-            winners = save_table(latest_amendments(rows.where(~is_original).unionByName(amendments)))
-            originals = with_membership(rows.where(is_original), winners, "saleid", "amended")
-            kept = originals.where("NOT amended").drop("amended")
-            gather = partial(self._table.gather, partitions=self._table.partitions_of(winners))
+            rows = with_membership(self._or_opening(stored), winners, "saleid", "amended")
+            kept = rows.where("NOT amended").drop("amended")
             return (kept if fits_broadcast(winners) else gather(kept)).unionByName(gather(winners))
 
-        self._table.rewrite(amendments, amended)
+        self._table.rewrite(winners, amended)
+
+    def _newer_than_stored(self, amendments: DataFrame) -> DataFrame:
+        offered = latest_amendments(amendments)
+        if not self._table.exists():
+            return offered
+        order = F.struct(*AMENDMENT_ORDER)
+        stored = self._table.read(self._table.partitions_of(amendments)).where("amendment_id IS NOT NULL")
+        compared = offered.join(stored.select("saleid", order.alias("stored")), "saleid", "left")
+        return compared.where(F.isnull("stored") | (order > F.col("stored"))).drop("stored")
 
     def _or_opening(self, stored: DataFrame) -> DataFrame:
         return stored if self._table.exists() else stored.unionByName(self._opening_sales, allowMissingColumns=True)

@@ -24,6 +24,7 @@ _QUARANTINE_SCHEMA = "file_id bigint, file_name string, line_number int, line st
 _RECEIPT_SCHEMA = (
     "file_id bigint, file_name string, received_at timestamp_ntz, accepted boolean, missing_columns string"
 )
+RECEIPT_COLUMNS = ("file_id", "file_name", "received_at", "accepted", "missing_columns")
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -41,25 +42,29 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def split_lines(checked: DataFrame) -> DataFrame:
-    """One row per non-empty line below an accepted header, with its values if it is ``good``."""
+    """Each file's receipt columns with its lines: the values of those that are ``good``, the ``line`` of the others.
+
+    Empty lines and those below a rejected header are left out. Line 1 stays, with a null ``good``,
+    so that every file has a row.
+    """
 
     def value(name: str) -> Column:
         return F.nullif(F.when(F.col("good"), F.element_at("fields", F.col("places")[name])), F.lit(""))
 
     places = F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in SALE_COLUMNS))
-    body = csv_lines.lines(F.when(F.col("accepted"), F.col("csv_text")))
-    per_file = checked.select(
-        "file_id", "file_name", places.alias("places"), F.size("header").alias("width"), body.alias("lines")
-    )
+    body = csv_lines.lines(F.when(F.col("accepted"), F.col("csv_text")).otherwise(""))
+    width = F.size("header").alias("width")
     numbered = (
-        per_file.select("*", F.posexplode_outer("lines").alias("index", "line"))
+        checked.select(*RECEIPT_COLUMNS, places.alias("places"), width, body.alias("lines"))
+        .select("*", F.posexplode_outer("lines").alias("index", "line"))
         .drop("lines")
-        .where((F.col("index") > 0) & (F.col("line") != ""))
+        .where((F.col("index") == 0) | (F.col("line") != ""))
         .withColumns({"line_number": F.col("index") + 1, "fields": csv_lines.fields(F.col("line"))})
-        .withColumn("good", F.array_size("fields").eqNullSafe(F.col("width")))
+        .withColumn("good", F.when(F.col("index") > 0, F.array_size("fields").eqNullSafe(F.col("width"))))
     )
     values = (value(name).alias(name) for name in SALE_COLUMNS)
-    return with_amount_and_units(numbered.select("file_id", "file_name", "line_number", "line", "good", *values))
+    bad_line = F.when(~F.col("good"), F.col("line")).alias("line")
+    return with_amount_and_units(numbered.select(*RECEIPT_COLUMNS, "line_number", bad_line, "good", *values))
 
 
 def mark_current(receipts: DataFrame) -> DataFrame:
@@ -72,30 +77,21 @@ def mark_current(receipts: DataFrame) -> DataFrame:
 
 def file_manifest(files: DataFrame) -> DataFrame:
     """Each file's status, missing columns, line counts and control total."""
-    checked = check_headers(files)
-    counts = (
-        split_lines(checked)
-        .groupBy("file_id")
-        .agg(
-            F.count_if("good").alias("good_lines"),
-            F.count_if(~F.col("good")).alias("bad_lines"),
-            total("amount").alias("net_sales"),
-        )
-    )
+    figures = {
+        "good_lines": F.count_if("good"),
+        "bad_lines": F.count_if(~F.col("good")),
+        "net_sales": total("amount"),
+    }
+    by_file = split_lines(check_headers(files)).groupBy(*RECEIPT_COLUMNS)
+    receipts = save_table(by_file.agg(*(figure.alias(name) for name, figure in figures.items())))
     status = F.when(F.col("is_current"), "current").when(F.col("accepted"), "superseded").otherwise("rejected")
-    figures = ["good_lines", "bad_lines", "net_sales"]
-    return (
-        mark_current(checked)
-        .join(counts, "file_id", "left")
-        .select("file_id", "file_name", status.alias("status"), "missing_columns", *figures)
-        .fillna(0, figures)
-    )
+    return mark_current(receipts).select("file_id", "file_name", status.alias("status"), "missing_columns", *figures)
 
 
 class DeliveryTables:
     """The loaded ``sales``, the ``quarantine`` of bad lines, and ``receipts`` for all files seen."""
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_partition: int = 1_000_000):
+    def __init__(self, spark: SparkSession, folder: str, files_per_partition: int = 256):
         by_file = id_ranges("file_id", files_per_partition)
         self.sales = StoredTable(spark, f"{folder}/sales", _SALES_SCHEMA, by_file)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, by_file)
@@ -104,8 +100,9 @@ class DeliveryTables:
     def load(self, files: DataFrame) -> None:
         """Load the files that have no receipt yet, in place of those that they supersede.
 
-        Receipts are written last. Until then the files count as new, and loading them again
-        replaces whatever a stopped attempt had stored for them.
+        Their lines are appended. Stored rows are rewritten only in the ranges of ``files_per_partition``
+        ids that hold a superseded file. Receipts are written last. Until then the files count as
+        new, and loading them again replaces whatever a stopped attempt had stored for them.
         """
         seen = self.receipts.read()
         lowest, highest = files.join(seen, "file_id", "left_anti").agg(F.min("file_id"), F.max("file_id")).first()
@@ -122,18 +119,20 @@ class DeliveryTables:
         outgoing = judged.where("is_new OR NOT is_current").select("file_id")
         incoming = files.where(recent).join(judged.where("is_new AND is_current"), "file_id", "left_semi")
 
-        lines = split_lines(check_headers(incoming))
+        lines = save_table(split_lines(check_headers(incoming)))
         _swap_files(self.sales, outgoing, lines.where("good"))
         _swap_files(self.quarantine, outgoing, lines.where(~F.col("good")))
         self.receipts.append(new)
 
 
 def _swap_files(table: StoredTable, outgoing: DataFrame, lines: DataFrame) -> None:
+    partitions = table.partitions_of(outgoing)
+
     def swapped(stored: DataFrame) -> DataFrame:
         rows = stored.join(outgoing, "file_id", "left_anti").unionByName(lines.select(*stored.columns))
-        return table.gather(rows, table.partitions_of(outgoing))
+        return table.gather(rows, partitions)
 
-    table.rewrite(outgoing, swapped)
+    table.rewrite(table.read(partitions).join(outgoing, "file_id", "left_semi"), swapped)
 
 
 def sales_files_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

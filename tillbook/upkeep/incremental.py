@@ -1,74 +1,99 @@
 """A stored weekly table that takes in each new load of sales without rereading earlier ones."""
 
-from collections.abc import Iterator
+import re
 from dataclasses import replace
-from datetime import datetime, timedelta
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import SERIES_WEEK
 from tillbook.functions.numbers import MONEY_TOTAL, money_as_double
 from tillbook.operators.measures import LAST_RECEIVED, SALE_ROWS, Measure
 from tillbook.operators.star import Star
-from tillbook.sources.scratch import scratch_path
+from tillbook.sources.scratch import save_table, scratch_path
+from tillbook.sources.tables import SALES
 from tillbook.upkeep.stored import Load, StoredTable
 
 SERIES_WEEK_SCHEMA = "division string, gender string, category string, channel string, year int, week int"
 WEEKLY_SCHEMA = f"{SERIES_WEEK_SCHEMA}, weekly_sales {MONEY_TOTAL}, weekly_units bigint, sale_rows bigint"
 WEEKLY_MEASURES = (Measure("weekly_sales", "amount"), Measure("weekly_units", "units"), SALE_ROWS)
 
-# Loads cut by arrival time are numbered by their cutoff, in microseconds since the epoch.
-_BY_ARRIVAL = "received_at"
-_EPOCH = datetime(1970, 1, 1)
+_SCHEMA = f"{WEEKLY_SCHEMA}, last_received_at timestamp_ntz"
+_MEASURES = (*WEEKLY_MEASURES, LAST_RECEIVED)
+# A backlog is the files that one catch-up finds new. Its loads are numbered from its own number times this.
+_BACKLOG = "backlog"
+_MAX_LOADS = 1000
+
+
+class ChangedFileError(RuntimeError):
+    """A sales file that has been merged is no longer what it was."""
 
 
 class WeeklyTable:
     """Totals per series and week of all the loads merged so far."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, f"{WEEKLY_SCHEMA}, last_received_at timestamp_ntz", "year")
+        self._table = StoredTable(spark, path, _SCHEMA, "year")
+        self._files = StoredTable(spark, f"{path}/files", "file string, bytes bigint, backlog bigint")
+        self._loads = StoredTable(spark, f"{path}/loads", f"{_SCHEMA}, load bigint", "load")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def merge(self, star: Star, load: Load) -> None:
         """Add ``star.sales`` to the weeks in which they were made. A replayed load changes nothing."""
-        measures = (*WEEKLY_MEASURES, LAST_RECEIVED)
-        self._table.accumulate(star.totals(star.all_sales(), SERIES_WEEK, measures), SERIES_WEEK, measures, load)
+        self._table.accumulate(star.totals(star.all_sales(), SERIES_WEEK, _MEASURES), SERIES_WEEK, _MEASURES, load)
 
-    def catch_up(self, star: Star, loads: int = 1) -> None:
-        """Merge the sales received since the last catch-up, in ``loads`` equal spans of time.
+    def catch_up(self, star: Star, sales_path: str, loads: int = 1) -> None:
+        """Merge the Parquet files under ``sales_path`` that are new, whenever their sales were received.
 
-        Several loads keep a long backlog from starting over after a stop. Sales that land later
-        must carry a later ``received_at`` than those merged here. Spark cannot skip Parquet files
-        by a timestamp without a zone, so where loads lie in folders of their own, use ``merge``.
+        The new files are recorded, totalled in one pass into ``loads`` equal spans of arrival time,
+        and then merged load by load. After a stop, the next call goes on from the step that was
+        reached. Files that have been merged are not opened again; one whose size has changed is an error.
         """
-        for load, sales in _arrival_loads(star.sales, self._table.last_applied(_BY_ARRIVAL), loads):
-            self.merge(replace(star, sales=sales), load)
-
-
-def _arrival_loads(sales: DataFrame, after: int | None, loads: int) -> Iterator[tuple[Load, DataFrame]]:
-    received = F.col("received_at")
-    backlog = sales if after is None else sales.where(received > _moment(after))
-    span = backlog.agg(F.min(received), F.max(received)).first()
-    if span[0] is None:
-        return
-    first, last = ((moment - _EPOCH) // timedelta(microseconds=1) for moment in span)
-    start = first
-    for cutoff in sorted({first + (last - first) * step // loads for step in range(1, loads + 1)}):
-        yield Load(_BY_ARRIVAL, cutoff), sales.where(received.between(_moment(start), _moment(cutoff)))
-        start = cutoff + 1
-
-
-def _moment(microseconds: int) -> Column:
-    return F.lit((_EPOCH + timedelta(microseconds=microseconds)).isoformat()).cast("timestamp_ntz")
+        if not 1 <= loads <= _MAX_LOADS:
+            raise ValueError(f"loads must be between 1 and {_MAX_LOADS}")
+        self._finish_backlog(star, loads)
+        new = self._new_files(star.spark, sales_path)
+        if not new.isEmpty():
+            backlog = (self._files.last_applied(_BACKLOG) or 0) + 1
+            self._files.append(new.withColumn("backlog", F.lit(backlog)), Load(_BACKLOG, backlog))
+            self._finish_backlog(star, loads)
+
+    def _new_files(self, spark: SparkSession, sales_path: str) -> DataFrame:
+        listing = spark.read.format("binaryFile").load(sales_path)
+        present = listing.select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("bytes"))
+        known = self._files.read().select("file", F.col("bytes").alias("merged_bytes"))
+        new = save_table(present.join(known, "file", "left").where("bytes IS DISTINCT FROM merged_bytes"))
+        if changed := new.where("merged_bytes IS NOT NULL").first():
+            raise ChangedFileError(f"{changed.file} has changed since it was merged; deliver new sales in new files")
+        return new
+
+    def _finish_backlog(self, star: Star, loads: int) -> None:
+        backlog = self._files.last_applied(_BACKLOG)
+        if backlog != self._loads.last_applied(_BACKLOG):
+            files = self._files.read().where(F.col("backlog") == backlog).collect()
+            patterns = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(row.file)) for row in files]
+            sales = star.spark.read.schema(SALES.schema).parquet(*patterns)
+            totals = _totals_by_load(replace(star, sales=sales), backlog * _MAX_LOADS, loads)
+            self._loads.rewrite(self._loads.read(), lambda _: totals, Load(_BACKLOG, backlog))
+        for number in sorted(int(name.removeprefix("part=")) for name in self._loads.last_written()):
+            totals = self._loads.read({f"part={number}"}).drop("load")
+            self._table.accumulate(totals, SERIES_WEEK, _MEASURES, Load(_BACKLOG, number))
+
+
+def _totals_by_load(star: Star, first_load: int, loads: int) -> DataFrame:
+    second = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "received_at")
+    first, last = (moment or 0 for moment in star.sales.agg(F.min(second), F.max(second)).first())
+    span = F.coalesce(F.floor((second - first) * loads / (last - first + 1)), F.lit(0))
+    return star.totals(star.all_sales().withColumn("load", first_load + span), [*SERIES_WEEK, "load"], _MEASURES)
 
 
 def weekly_totals_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Merge the sales that the stored weekly table lacks into it, load by load, and return it."""
+    """Merge the sales files that the stored weekly table lacks into it, load by load, and return it."""
     table = WeeklyTable(spark, output or scratch_path(spark))
-    table.catch_up(Star.from_folder(spark, data_dir), loads)
+    table.catch_up(Star.from_folder(spark, data_dir), SALES.path(data_dir), loads)
     return money_as_double(table.read())

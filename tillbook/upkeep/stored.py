@@ -11,7 +11,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
-from posixpath import basename
+from posixpath import basename, dirname
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +23,13 @@ from tillbook.operators.measures import Measure, combine
 from tillbook.sources.files import Files
 from tillbook.sources.scratch import cached
 
-SALE_IDS_PER_PARTITION = 100_000_000
+# So many transaction numbers fill about one Parquet file.
+SALE_IDS_PER_PARTITION = 1_000_000
 # Each append adds a folder to its partitions. A partition with this many is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 32
 MAX_PARTITIONS_PER_TASK = 16
-_MAX_ID_PARTITIONS = 4096
+_MAX_ID_PARTITIONS = 65_536
+_HASHED_ID_PARTITIONS = 1024
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -46,8 +48,17 @@ class _Version(NamedTuple):
 
 
 def id_ranges(column: str, width: int) -> str:
-    """Partitioning by ranges of an id that rises with time, so that recent rows lie together."""
-    return f"pmod(try_cast({column} AS bigint) DIV {width}, {_MAX_ID_PARTITIONS})"
+    """Partitioning by ranges of an id that rises with time, so that recent rows lie together.
+
+    Ids that are no numbers are spread by their hash.
+    """
+    by_range = f"pmod(try_cast({column} AS bigint) DIV {width}, {_MAX_ID_PARTITIONS})"
+    return f"coalesce({by_range}, -1 - {hash_buckets([column], _HASHED_ID_PARTITIONS)})"
+
+
+def hash_buckets(columns: Sequence[str], buckets: int) -> str:
+    """Partitioning by a hash, for rows that are changed by key in no particular order."""
+    return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
 
 
 class StoredTable:
@@ -64,6 +75,7 @@ class StoredTable:
         self._partition = F.expr(f"coalesce({partition}, -1)").alias("part")
         self._format = file_format
         self._files = Files(spark, path)
+        self._own_folders: set[str] = set()
         versions = (name.removesuffix(".json") for name in self._files.names(f"{path}/versions"))
         self._latest_seen = max((int(name) for name in versions if name.isdigit()), default=0)
 
@@ -84,6 +96,23 @@ class StoredTable:
         present = {folder for name in self._files.names(f"{self._path}/data") for folder in self._parts(f"data/{name}")}
         return [f"{self._path}/{folder}" for folder in sorted(present - set(self._version().folders))]
 
+    def discard_replaced(self, keep_versions: int = 2) -> None:
+        """Delete the folders that this object wrote and that none of the latest versions lists.
+
+        A frame that was read from an older version may then fail. What other runs wrote is left alone.
+        """
+        latest = self._version().number
+        kept = range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
+        for folder in self._own_folders.difference(*(self._read_version(number).folders for number in kept)):
+            is_last = self._parts(dirname(folder)) == [folder]
+            self._files.remove(f"{self._path}/{dirname(folder) if is_last else folder}")
+            self._own_folders.remove(folder)
+
+    def last_written(self) -> set[str]:
+        """The names of the partitions that the latest change wrote."""
+        version = self._version()
+        return set(map(basename, set(version.folders) - set(self._read_version(version.number - 1).folders)))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` fall into."""
         return {f"part={row.part}" for row in rows.select(self._partition).distinct().collect()}
@@ -113,6 +142,7 @@ class StoredTable:
     def rewrite(self, around: DataFrame, change: Change, load: Load | None = None) -> None:
         """Replace the partitions that the rows of ``around`` fall into by ``change(their rows)``."""
         if not self._has_applied(load):
+            self._compact()
             version = self._version()
             touched = _within(version.folders, self.partitions_of(around)) if version.folders else []
             self._commit(version, touched, self._write(change(self._read(touched))), load)
@@ -131,7 +161,7 @@ class StoredTable:
         if not self._has_applied(load):
             # The rows are needed twice once there are stored partitions to choose from.
             with cached(rows) if self.exists() else nullcontext():
-                self.rewrite(rows, change, load)
+                self.rewrite(rows, lambda stored: self._by_partition(change(stored)), load)
 
     def _compact(self) -> None:
         version = self._version()
@@ -160,7 +190,9 @@ class StoredTable:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         writer = typed.select("*", self._partition).write.format(self._format).partitionBy("part")
         writer.option("ignoreNullFields", False).save(f"{self._path}/{folder}")
-        return self._parts(folder)
+        written = self._parts(folder)
+        self._own_folders.update(written)
+        return written
 
     def _parts(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._files.names(f"{self._path}/{folder}") if name.startswith("part=")]
@@ -168,9 +200,12 @@ class StoredTable:
     def _version(self) -> _Version:
         while self._files.exists(self._version_file(self._latest_seen + 1)):
             self._latest_seen += 1
-        if not self._latest_seen:
+        return self._read_version(self._latest_seen)
+
+    def _read_version(self, number: int) -> _Version:
+        if number < 1:
             return _Version(0, [], {})
-        return _Version(**json.loads(self._files.read_text(self._version_file(self._latest_seen))))
+        return _Version(**json.loads(self._files.read_text(self._version_file(number))))
 
     def _version_file(self, number: int) -> str:
         return f"{self._path}/versions/{number:012d}.json"
