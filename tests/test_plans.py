@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from tests.builders import calendar_rows, deliver, write_tables
 from tillbook import Star, analysis, quality
 from tillbook.plans.report import nested_report
 from tillbook.plans.tables import distinct_series, fill_missing_weeks
+from tillbook.sources.scratch import session_with
+from tillbook.sources.tables import SALES
 
 
 @pytest.fixture
@@ -37,8 +40,10 @@ def shuffle_keys(plan):
         quality.unmatched_ids,
     ],
 )
-def test_sales_are_scanned_once_without_python_or_pairing(spark, small_dir, plan_of, job):
-    plan = plan_of(job(spark, small_dir))
+def test_sales_are_scanned_once_without_python_or_pairing(spark, tmp_path, plan_of, job):
+    # Ruined on purpose, so that a scan while the plan is built, which the plan would not show, fails.
+    deliver(write_tables(tmp_path, calendar_days=calendar_rows(2018, 2019)), SALES, []).write_bytes(b"ruined")
+    plan = plan_of(job(spark, str(tmp_path)))
     assert plan.count("pos_sales.parquet") == 1
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop|SinglePartition", plan)
 
@@ -63,3 +68,17 @@ def test_sales_are_totalled_before_a_shuffled_product_join(spark, small_dir, pla
 
 def test_top_products_are_cut_before_they_are_gathered(spark, small_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(analysis.top_products(spark, small_dir)))
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize("job", [analysis.hierarchy_rollup, analysis.weekly_totals_as_sold, analysis.discount_periods])
+def test_single_sales_are_neither_copied_nor_sorted_nor_shuffled(spark, small_dir, job, threshold):
+    def steps_from_sales(plan):
+        children = [plan.children().apply(at) for at in range(plan.children().size())]
+        if not children:
+            return [plan.nodeName()] if "netsales" in plan.schema().fieldNames() else []
+        return next(([*steps, plan.nodeName()] for steps in map(steps_from_sales, children) if steps), [])
+
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold})
+    steps = steps_from_sales(job(session, small_dir)._jdf.queryExecution().sparkPlan())
+    assert set(steps[1 : steps.index("HashAggregate")]) <= {"Filter", "Project", "BroadcastHashJoin"}

@@ -1,6 +1,7 @@
 """Other views of the same sales: totals, trends, comparisons, rankings and estimates."""
 
 from tillbook.analysis.comparisons import like_for_like_growth, price_volume_bridge, weekly_year_over_year
+from tillbook.analysis.discounts import discount_periods
 from tillbook.analysis.estimates import approx_active_products, approx_amount_quantiles, approx_best_sellers
 from tillbook.analysis.rankings import product_abc_classes, store_ranking, top_products
 from tillbook.analysis.sampling import audit_sample
@@ -20,6 +21,7 @@ __all__ = [
     "approx_best_sellers",
     "audit_sample",
     "channel_mix",
+    "discount_periods",
     "hierarchy_rollup",
     "like_for_like_growth",
     "monthly_totals",

@@ -7,8 +7,8 @@ from tillbook.functions.labels import HIERARCHY, SERIES, SERIES_LABELS, SERIES_W
 from tillbook.functions.numbers import money_as_double, ratio, total
 from tillbook.operators.calendar import season_days
 from tillbook.operators.changes import hierarchy_versions
-from tillbook.operators.joins import as_of, broadcast_if_small
-from tillbook.operators.measures import NET_SALES, SALES_AND_UNITS, Measure, summarize
+from tillbook.operators.joins import as_of, broadcast_if_small, fits_broadcast
+from tillbook.operators.measures import NET_SALES, SALES_AND_UNITS, Measure, combine, with_measures
 from tillbook.operators.periods import fill_year
 from tillbook.operators.star import Star
 from tillbook.sources.tables import REVISIONS
@@ -44,26 +44,24 @@ def by_season_week(star: Star) -> DataFrame:
 def by_hierarchy_level(star: Star) -> DataFrame:
     """Weekly subtotals and exact product counts at each ``depth``, per channel and over all.
 
-    A product has one place in the hierarchy, so distinct products add up along it. They have to
-    be told apart only twice, with and without the channel, and not for all eight groupings.
+    A product has one place in the hierarchy, so distinct products add up along it. Over all channels
+    they add up too if each product's week is counted in just one of its channels. The sales are
+    therefore totalled once, and only the few totals per series and week are copied to the levels.
     """
     sums = [total(measure.name).alias(measure.name) for measure in SALES_AND_UNITS]
-    product_week = ["productid", "year", "week"]
-    per_product = (
-        star.with_store(star.dated_sales())
-        .groupingSets([[*product_week, "channel"], product_week], *product_week, "channel")
-        .agg(
-            (F.grouping("channel") == 1).alias("all_channels"),
-            total("amount").alias("net_sales"),
-            total("units").alias("sales_units"),
-        )
-    )
-    shared = ["all_channels", "channel", "year", "week"]
+    among_channels = Window.partitionBy("productid", "year", "week").orderBy("channel")
+    per_product = star.totals(star.dated_sales(), ["productid", "channel", "year", "week"])
+    all_channels = F.col("all_channels")
     leaves = (
         per_product.join(star.product_labels(), "productid", "left")
-        .groupBy(*shared, *HIERARCHY)
-        .agg(*sums, F.count("productid").alias("products"))
+        .withColumn("counted_once", F.when(F.row_number().over(among_channels) == 1, F.col("productid")))
+        .groupBy(*SERIES_WEEK)
+        .agg(*sums, F.count("productid").alias("products"), F.count("counted_once").alias("counted_once"))
+        .withColumn("all_channels", F.explode(F.lit([False, True])))
+        .withColumn("channel", F.when(~all_channels, F.col("channel")))
+        .withColumn("products", F.when(all_channels, F.col("counted_once")).otherwise(F.col("products")))
     )
+    shared = ["all_channels", "channel", "year", "week"]
     levels = [[*shared, *HIERARCHY[:depth]] for depth in range(len(HIERARCHY) + 1)]
     depth = len(HIERARCHY) - F.bit_count(F.grouping_id())
     return (
@@ -75,9 +73,11 @@ def by_hierarchy_level(star: Star) -> DataFrame:
 
 def by_hierarchy_as_sold(star: Star, revisions: DataFrame) -> DataFrame:
     """Weekly totals under the hierarchy that each product had on the day of sale."""
-    sales = star.with_store(star.dated_sales())
-    labelled = as_of(sales, hierarchy_versions(star.products, revisions), "productid", "sale_date")
-    return summarize(labelled, SERIES_WEEK, SALES_AND_UNITS)
+    versions = hierarchy_versions(star.products, revisions)
+    parts = with_measures(star.with_store(star.dated_sales()), SALES_AND_UNITS)
+    if not fits_broadcast(versions):
+        parts = combine(parts, ["productid", "channel", "sale_date", "year", "week"], SALES_AND_UNITS)
+    return combine(as_of(parts, versions, "productid", "sale_date"), SERIES_WEEK, SALES_AND_UNITS)
 
 
 def channel_shares(star: Star) -> DataFrame:

@@ -75,25 +75,15 @@ def lookup_for_totals(
 def as_of(rows: DataFrame, versions: DataFrame, key: str, date: str) -> DataFrame:
     """Give each row the other columns of its key's latest version on or before its date.
 
-    ``versions`` has one row per key and ``valid_from``, where null means since always. Rows and
-    versions are laid on one timeline instead of being paired, so many versions cost no more per
-    row than one. A crowded key's rows are spread over several copies of its timeline.
+    ``versions`` has one row per key and ``valid_from``, where null means since always. Unless they
+    fit a broadcast, total the rows per key and date first, which bounds those of a crowded key.
     """
-    values = [name for name in versions.columns if name not in (key, "valid_from")]
-    changes = versions.select(key, F.col("valid_from").alias(date), F.struct(*values).alias("change"))
-    spread, copied = _salted(rows, changes, [key])
-    is_row = F.col("change").isNull()
-    so_far = (
-        Window.partitionBy(key, "salt")
-        .orderBy(F.col(date).asc_nulls_first(), is_row)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        spread.unionByName(copied, allowMissingColumns=True)
-        .withColumn("version", F.last("change", ignorenulls=True).over(so_far))
-        .where(is_row)
-        .select(*rows.columns, "version.*")
-    )
+    timeline = Window.partitionBy(key).orderBy(F.asc_nulls_first("valid_from"))
+    periods = versions.withColumn("valid_to", F.lead("valid_from").over(timeline)).withColumnRenamed(key, "valid_for")
+    begun = F.isnull("valid_from") | (F.col("valid_from") <= F.col(date))
+    holds = (F.col(key) == F.col("valid_for")) & begun & (F.isnull("valid_to") | (F.col(date) < F.col("valid_to")))
+    joined = rows.join(F.broadcast(periods) if fits_broadcast(versions) else periods, holds, "left")
+    return joined.drop("valid_for", "valid_from", "valid_to")
 
 
 def _salted(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
