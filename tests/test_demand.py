@@ -101,6 +101,16 @@ def test_the_forecast_finds_a_yearly_peak_and_ignores_the_held_out_weeks(spark):
     assert blind == pytest.approx([300 if week % 52 == 48 else 100 for week in range(143, 156)], rel=0.15)
 
 
+@pytest.mark.parametrize("other_units", [0, 5000])
+def test_a_thirtyfold_peak_that_recurs_is_forecast_alone_or_in_a_flat_market(spark, other_units):
+    numbers = ((FIRST_MONDAY + timedelta(weeks=week)).isocalendar().week for week in range(208))
+    pattern = [3000 if 47 <= number <= 50 else 100 for number in numbers]
+    sales = weekly_sales(pattern) + weekly_sales([other_units] * 208, product="003")
+    rows = backtest(make_star(spark, sales, calendar_rows(2018, 2021))).where("category = 'RUN'").collect()
+    assert [row.forecast_units for row in rows] == pytest.approx([row.actual_units for row in rows], rel=0.25)
+    assert max(row.actual_units for row in rows) == 3000
+
+
 def test_mistyped_quantities_do_not_throw_the_forecast(spark):
     mistyped = [sale(units="2147483647", day="150"), sale(units="2147483647", day="700")]
     star = make_star(spark, weekly_sales([100] * 156) + mistyped, calendar_rows(2018, 2020))
@@ -157,6 +167,23 @@ def test_season_trend_and_promotions_are_no_shifts():
     assert not any(level_shifts(noisy_demand(rng).astype(float), np.ones(208)) for _ in range(100))
 
 
+def test_a_launch_and_a_withdrawal_are_told_from_a_change_of_level():
+    units = np.random.default_rng(3).poisson(np.repeat([0, 100, 200, 0], [40, 60, 60, 48])).astype(float)
+    found = level_shifts(units, np.ones(208))
+    assert [(week, kind) for week, *_, kind in found] == [(40, "start"), (100, "level change"), (160, "stop")]
+
+
+def test_a_group_with_few_selling_weeks_is_judged_by_its_score():
+    [(week, *_, kind)] = level_shifts(np.repeat([0.0, 80, 0, 80], [195, 6, 1, 6]), np.ones(208))
+    assert (week, kind) == (195, "start")
+    assert not any(level_shifts(np.eye(weeks)[weeks // 2], np.ones(weeks)) for weeks in (1, 5, 208))
+
+
+def test_a_yearly_pause_at_either_end_is_no_start_or_stop():
+    units = np.tile(np.repeat([0.0, 50, 0], [16, 20, 16]), 4)
+    assert not {16, 192} & {week for week, *_ in level_shifts(units, np.ones(208))}
+
+
 def test_planted_shifts_are_found(spark):
     rng = np.random.default_rng(2)
     steps = {"UP": (80, 1.6), None: (130, 0.5), **{f"STEADY {n}": (0, 1.0) for n in range(6)}}
@@ -168,6 +195,7 @@ def test_planted_shifts_are_found(spark):
     for row in found:
         week, step = steps[row.category]
         assert abs((row.week_start - FIRST_MONDAY).days / 7 - week) <= 2
+        assert row.kind == "level change"
         assert row.level_after / row.level_before == pytest.approx(step, rel=0.12)
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.demand.history import LAST_SALE
-from tillbook.demand.profiles import WEEKS_PER_YEAR, plausible_units, seasonal_factors, with_season
+from tillbook.demand.profiles import WEEKS_PER_YEAR, seasonal_factors, with_robust_units, with_season
 from tillbook.functions.weeks import mondays, week_start, weeks_between
 from tillbook.operators.calendar import last_full_weeks
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.measures import SALES_UNITS
-from tillbook.operators.periods import fill_periods
+from tillbook.operators.periods import fill_periods, own_periods
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import save_table
 
@@ -28,11 +28,12 @@ def forecast_units(weekly: DataFrame, weeks: Sequence[date], half_life_weeks: fl
     origin = F.lit(min(weeks, default=None)).cast("date")
     history = weekly.where(F.col("week_start") < origin)
     factors = seasonal_factors(history)
-    last_year = mondays(F.date_sub(origin, 7 * WEEKS_PER_YEAR), F.date_sub(origin, 7))
+    year_ago = F.date_sub(origin, 7 * WEEKS_PER_YEAR)
+    so_far = mondays(F.least(F.array_min(own_periods()), year_ago), F.date_sub(origin, 7))
+    robust = with_robust_units(fill_periods(history, _PAIR, "week_start", so_far), _PAIR)
     weight = F.pow(0.5, weeks_between(F.col("week_start"), origin) / half_life_weeks)
     levels = (
-        with_season(fill_periods(history, _PAIR, "week_start", last_year), factors)
-        .withColumn("units", plausible_units(*_PAIR))
+        with_season(robust.where(F.col("week_start") >= year_ago), factors)
         .groupBy(*_PAIR)
         .agg(
             (F.sum("sales_units") / WEEKS_PER_YEAR).alias("naive_units"),

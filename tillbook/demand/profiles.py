@@ -2,10 +2,13 @@
 
 A week's factor is its units over the average of the year around it. Sharp peaks, such as the weeks
 before Christmas, are measured over all sales together. Each category adds a gentler wave of its
-own, which stays near 1 where it has too few sales to tell.
+own, which stays near 1 where it has too few sales to tell, and any sharp peak that only it has.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.weeks import mondays
@@ -17,7 +20,10 @@ WEEKS_PER_YEAR = 52
 # Every factor starts as if this many units had sold exactly as expected.
 _PRIOR_UNITS = 30
 _SMOOTHING_WEEKS = 6
-_MAX_TIMES_MEDIAN = 10
+# A week's own figure loses weight as it rises above the robust fit, and has none at this many times the fit.
+_WEIGHTLESS_RATIO = 30
+# A category's season is left unsmoothed if smoothing would put any of its weeks this many times off.
+_SHARP_RATIO = 2
 
 
 def phase(week_start: Column) -> Column:
@@ -25,14 +31,32 @@ def phase(week_start: Column) -> Column:
     return F.least(F.weekofyear(week_start), F.lit(WEEKS_PER_YEAR)) - 1
 
 
-def plausible_units(*group: str) -> Column:
-    """A week's ``sales_units``, held between 0 and about ten times its group's median selling week.
+def with_robust_units(filled: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``units``: each week's ``sales_units``, drawn towards a robust fit the further they lie above it.
 
-    One mistyped quantity would otherwise set the level or the season on its own.
+    One mistyped quantity would otherwise set the level or the season on its own. The fit is what
+    other weeks bear out: the median of the same week over the years, each measured against its own
+    year, or the median of three weeks in a row. So a peak that recurs or lasts is kept, however high.
     """
-    units = F.col("sales_units")
-    median = F.percentile_approx(F.when(units > 0, units), 0.5).over(Window.partitionBy(*group))
-    return F.greatest(F.least(units, median * _MAX_TIMES_MEDIAN + _PRIOR_UNITS), F.lit(0))
+    by_week = Window.partitionBy(*group).orderBy("week_start")
+    same_week = Window.partitionBy(*group, phase(F.col("week_start")))
+    year_around, height = by_week.rowsBetween(-WEEKS_PER_YEAR // 2, WEEKS_PER_YEAR // 2), F.col("height")
+
+    def lower_median(values: Column, window: WindowSpec) -> Column:
+        """Null for a single value, which nothing bears out."""
+        count = F.count(values).over(window)
+        return F.when(count > 1, F.get(F.sort_array(F.collect_list(values).over(window)), ((count - 1) / 2).cast("int")))
+
+    yearly = F.col("usual") * F.coalesce(lower_median(height / F.col("usual"), same_week), F.lit(1))
+    fit = F.least(height, F.greatest(yearly, lower_median(height, by_week.rowsBetween(-1, 1))))
+    excess = F.least(F.log(height / F.col("fit")) / math.log(_WEIGHTLESS_RATIO), F.lit(1))
+    return (
+        filled.withColumn("height", F.greatest("sales_units", F.lit(0)) + _PRIOR_UNITS)
+        .withColumn("usual", lower_median(height, year_around))
+        .withColumn("fit", fit)
+        .withColumn("units", F.col("fit") + (1 - excess**2) ** 2 * (height - F.col("fit")) - _PRIOR_UNITS)
+        .drop("height", "usual", "fit")
+    )
 
 
 def seasonal_factors(weekly: DataFrame) -> DataFrame:
@@ -48,12 +72,19 @@ def seasonal_factors(weekly: DataFrame) -> DataFrame:
     own_wave = _factor(
         F.sum(closeness * F.col("units")), F.sum(closeness * F.col("expected") * F.col("market_factor"))
     )
+
+    def at_centre(name: str) -> Column:
+        return F.max(F.when(offset == 0, F.col(name))).alias(name)
+
     factors = (
         by_phase.withColumn("market_factor", market)
         .withColumn("offset", F.explode(F.sequence(F.lit(-_SMOOTHING_WEEKS), F.lit(_SMOOTHING_WEEKS))))
         .groupBy("category", F.pmod(F.col("phase") + offset, WEEKS_PER_YEAR).alias("phase"))
-        .agg(F.max(F.when(offset == 0, F.col("market_factor"))).alias("market_factor"), own_wave.alias("wave"))
-        .select("category", "phase", "market_factor", (F.col("market_factor") * F.col("wave")).alias("season"))
+        .agg(own_wave.alias("wave"), *map(at_centre, ("market_factor", "units", "expected")))
+        .withColumn("smooth", F.col("market_factor") * F.col("wave"))
+        .withColumn("rest", _factor(F.col("units"), F.col("expected") * F.col("smooth")))
+        .withColumn("sharp", F.max(F.abs(F.log("rest"))).over(Window.partitionBy("category")) > math.log(_SHARP_RATIO))
+        .select("category", "phase", "market_factor", F.expr("smooth * if(sharp, rest, 1) AS season"))
     )
     return broadcast_if_small(save_table(factors))
 
@@ -70,8 +101,7 @@ def _units_against_trend(weekly: DataFrame) -> DataFrame:
     half_year = WEEKS_PER_YEAR // 2
     year_around = Window.partitionBy("category").orderBy("week_start").rowsBetween(-half_year, half_year)
     by_phase = (
-        fill_periods(totals, ["category"], "week_start", span)
-        .withColumn("units", plausible_units("category"))
+        with_robust_units(fill_periods(totals, ["category"], "week_start", span), ["category"])
         .withColumn("expected", F.avg("units").over(year_around))
         .groupBy("category", phase(F.col("week_start")).alias("phase"))
         .agg(F.sum("units").alias("units"), F.sum("expected").alias("expected"))

@@ -9,6 +9,8 @@ from tillbook.operators.measures import SALES_UNITS
 from tillbook.operators.star import Star
 from tillbook.sources.scratch import save_table, scratch_path
 
+# A profile has a dimension for each category, and their names are part of the plan.
+MAX_CATEGORIES = 100_000
 _MAX_ITERATIONS = 300
 _MAX_STARTS = 20
 # Fixed, with a sort in each, so that the seeded start does not depend on the size of the cluster.
@@ -27,7 +29,9 @@ def category_shares(star: Star) -> DataFrame:
 
 def assign_segments(shares: DataFrame, segments: int = 5) -> DataFrame:
     """Each store's ``segment`` by k-means. None is empty; there are fewer if profiles run out."""
-    categories = sorted(row.category for row in shares.select("category").distinct().collect())
+    categories = sorted(row.category for row in shares.select("category").distinct().take(MAX_CATEGORIES + 1))
+    if len(categories) > MAX_CATEGORIES:
+        raise ValueError(f"a mix of over {MAX_CATEGORIES} categories is too fine to segment stores by")
     by_category = F.map_from_entries(F.collect_list(F.struct("category", "share"))).alias("shares")
     profile = F.transform(
         F.lit(categories).cast("array<string>"), lambda name: F.coalesce(F.try_element_at("shares", name), F.lit(0.0))

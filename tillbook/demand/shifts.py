@@ -2,11 +2,13 @@
 
 Spark totals the sales and measures the season that all groups share. Each group's weeks, no more
 than the calendar has, then get a robust Poisson regression with that season as an offset, a trend
-and a yearly wave of their own. Steps are added one at a time while they are significant.
+and a yearly wave of their own. Steps are added one at a time while they are significant. Weeks before
+a group's launch and after its withdrawal are tested first, and left out of the regression.
 """
 
 import sys
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +39,9 @@ _RIDGE = 0.1
 _LENIENCE = 0.7
 _MAX_ITERATIONS = 30
 _TOLERANCE = 0.005
-_SHIFT_FIELDS = "week_start date, level_before double, level_after double, score double"
+# A side of a shift with less than this share of the other's units counts as not selling.
+_IDLE_SHARE = 0.05
+_SHIFT_FIELDS = "week_start date, level_before double, level_after double, score double, kind string"
 
 
 class ShiftRule(NamedTuple):
@@ -61,7 +65,8 @@ def find_shifts(star: Star, keys: Sequence[str] = SERIES_LABELS, rule: ShiftRule
     """One row per group and first week at a new level. ``keys`` must include ``category``.
 
     The two levels are weekly units at that time with the season taken out, and ``score`` is the
-    step between them in standard errors.
+    step between them in standard errors. Every group with sales is examined. ``kind`` tells a
+    ``level change`` from the ``start`` or ``stop`` of selling, which is a change in the range.
     """
     sold = star.dated_sales().where("units > 0")
     totals = save_table(star.totals(sold, [*keys, "week_start"], [SALES_UNITS, FIRST_SALE, LAST_SALE]))
@@ -79,10 +84,35 @@ def find_shifts(star: Star, keys: Sequence[str] = SERIES_LABELS, rule: ShiftRule
 
 
 def level_shifts(units: np.ndarray, season: np.ndarray, rule: ShiftRule = ShiftRule()) -> list[tuple]:
-    """The shifts in one series, as (week index, level before, level after, score)."""
-    if len(units) < 2 * rule.min_weeks or np.count_nonzero(units) < rule.min_weeks:
-        return []
+    """The shifts in a series that has sales, as (week index, level before, level after, score, kind)."""
+    selling = np.flatnonzero(units)
+    first, end, adjusted = selling[0], selling[-1] + 1, units / season
+    started, stopped = (_idleness_score(idle, selling, rule) for idle in (first, len(units) - end))
+    first, end = first if started else 0, end if stopped else len(units)
+    shifts = [(first + week, *figures) for week, *figures in _steps(units[first:end], season[first:end], rule)]
+    if started:
+        shifts.insert(0, (first, 0.0, adjusted[first:end][: rule.min_weeks].mean().round(3), started, "start"))
+    if stopped:
+        shifts.append((end, adjusted[first:end][-rule.min_weeks :].mean().round(3), 0.0, stopped, "stop"))
+    return shifts
+
+
+def _idleness_score(idle_weeks: int, selling: np.ndarray, rule: ShiftRule) -> float | None:
+    """The z-score, if it meets the rule, of so many weeks without a sale before or after the selling weeks.
+
+    A pause as long as the longest between selling weeks, such as a summer, is no evidence.
+    """
+
+    def log_likelihood(weeks: int) -> float:
+        return sum(count * np.log(count / weeks) for count in (len(selling), weeks - len(selling)) if count)
+
+    active = max(selling[-1] + 1 - selling[0], rule.min_weeks)
+    unusual = max(idle_weeks - (np.diff(selling).max(initial=1) - 1), 0)
+    score = np.sqrt(2 * (log_likelihood(active) - log_likelihood(active + unusual)))
+    return score.round(3) if idle_weeks >= rule.min_weeks and score >= rule.min_score else None
 
+
+def _steps(units: np.ndarray, season: np.ndarray, rule: ShiftRule) -> list[tuple]:
     # Steps hide each other, so the search is lenient. The weakest are then dropped until all hold.
     steps: list[int] = []
     while (found := _best_step(_fit(units, season, steps), steps, rule))[1] >= rule.min_score * _LENIENCE:
@@ -99,11 +129,19 @@ def level_shifts(units: np.ndarray, season: np.ndarray, rule: ShiftRule = ShiftR
         strength = np.minimum(scores / rule.min_score, np.abs(sizes) / np.log(rule.min_ratio))
         if strength.min() >= 1:
             after = np.exp(fit.design[steps, :2] @ fit.coefficients[:2] + sizes.cumsum())
-            return list(zip(steps, *np.round([after / np.exp(sizes), after, scores], 3)))
+            return list(zip(steps, *np.round([after / np.exp(sizes), after, scores], 3), _kinds(units, steps)))
         del steps[strength.argmin()]
     return []
 
 
+def _kinds(units: np.ndarray, steps: list[int]) -> list[str]:
+    means = [stretch.mean() for stretch in np.split(units, steps)]
+    return [
+        "start" if before < _IDLE_SHARE * after else "stop" if after < _IDLE_SHARE * before else "level change"
+        for before, after in pairwise(means)
+    ]
+
+
 def _fit(units: np.ndarray, season: np.ndarray, steps: list[int]) -> _Fit:
     """Fit level, trend, yearly wave and the given steps by Fisher scoring on clipped residuals."""
     week = np.arange(len(units))
