@@ -61,7 +61,7 @@ def test_odd_rows_and_all_their_alternatives_decode_to_themselves(spark, vocabul
     others = F.transform("alternatives", lambda other: apply_edits(F.col("ids"), other.edits))
     paths = encoded.drop("text").withColumn("ids", F.explode_outer(F.array_prepend(others, F.col("ids"))))
     found = records(decode(paths, vocabulary).withColumns({"text": F.md5("text"), "ids": F.hash("ids")}))
-    assert all(row["text"] == row["sent"] for row in found)
+    assert all(row["text"] == row["sent"] and row["round_trip"] for row in found)
     assert len({row["ids"] for row in found}) > 2 * len(texts)
     assert [row["score"] for row in found[:2]] == [None, 0]
     assert_carried(found)

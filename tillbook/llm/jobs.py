@@ -16,7 +16,6 @@ from tillbook.llm.simhash import near_duplicate_groups
 from tillbook.llm.substrings import remove_repeats
 from tillbook.llm.url_filter import judge_urls
 from tillbook.llm.words import words_of
-from tillbook.sources.scratch import save_table
 from tillbook.sources.tables import Table
 
 DOCUMENTS = Table(
@@ -53,13 +52,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's four best segmentations, and whether the stored ids decode to its text."""
+    """Each document's four best segmentations, and whether the best one decodes to its text."""
     vocabulary = segmentation.load_vocabulary(tokenizer_path(PIECE_MODEL, tokenizer_dir))
     encoded = segmentation.encode(DOCUMENTS.read(spark, data_dir), vocabulary, n_best=4)
-    encoding, digest = ["ids", "score", "alternatives"], F.sha2("text", 256)
-    decoded = segmentation.decode(save_table(encoded.select("doc_id", *encoding, digest.alias("sent"))), vocabulary)
-    round_trip = digest.eqNullSafe(F.col("sent")).alias("round_trip")
-    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), *encoding, round_trip)
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "alternatives", "round_trip")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

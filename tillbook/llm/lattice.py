@@ -49,6 +49,14 @@ class Vocabulary:
         single = ranges(np.flatnonzero(unspelled), sizes[unspelled]).astype(np.int32)
         return tuple(map(np.concatenate, zip((single, single + 1, self.byte_ids[data[single]]), *found)))
 
+    def bytes_of(self, ids: np.ndarray) -> pa.Array:
+        """What each id stands for; nothing if it is unknown."""
+        return self._listed.take(np.where((ids >= 0) & (ids < len(self.pieces)), ids, len(self.pieces)))
+
+    @cached_property
+    def _listed(self) -> pa.Array:
+        return pa.array([*self.pieces, b""], pa.binary())
+
     @cached_property
     def _trie(self) -> tuple[np.ndarray, np.ndarray]:
         """Each node's child for each byte, zero for none, and the piece that ends at each node, -1 for none."""

@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillbook.llm.batches import PORTION_BYTES, cut_bytes, flat_bytes, in_portions, offsets_of, ranges
+from tillbook.llm.batches import cut_bytes, flat_bytes, in_portions, offsets_of, ranges
 from tillbook.llm.frames import Carried, ship_library
 from tillbook.llm.lattice import SCORE_UNIT, Lattice, Vocabulary
 
 # SentencePiece writes a space as this character.
 _SPACE_MARK = "\u2581"
 _EDIT = "struct<start int, length int, ids array<int>>"
-_ENCODING = f"ids array<int>, score double, alternatives array<struct<score double, edits array<{_EDIT}>>>"
+_ALTERNATIVE = f"struct<score double, edits array<{_EDIT}>>"
+_ENCODING = f"ids array<int>, score double, alternatives array<{_ALTERNATIVE}>, round_trip boolean"
 _EDIT_TYPE = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES_TYPE = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT_TYPE)}))
 
@@ -57,16 +58,17 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 1) -> Dat
 
     Those are the next ``n_best - 1`` segmentations, or all that exist, best first. Each has its
     ``score`` and the ``edits`` that ``apply_edits`` turns into its ids. Ties have a fixed order.
-    A space is put before the text and nothing else is changed, so decoding gives it back exactly.
-    An empty text has no ids and the score 0; a null text has null in all three columns.
+    A space is put before the text and nothing else is changed. The ids are decoded again at once,
+    and ``round_trip`` says whether that gave the text back. An empty text has no ids and the score
+    0. A null text has null ids, score and alternatives, and decodes to null.
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")
     ship_library(documents.sparkSession)
     carried = Carried(documents, text="text")
-    encoder = in_portions(partial(segment, vocabulary=vocabulary, n_best=n_best), _ENCODING, 2 * PORTION_BYTES)
+    encoder = in_portions(partial(segment, vocabulary=vocabulary, n_best=n_best), _ENCODING)
     encoded = carried.rows.withColumn("encoding", encoder(F.make_valid_utf8("text"))).select("*", "encoding.*")
-    return carried.restore(encoded, "ids", "score", "alternatives")
+    return carried.restore(encoded, "ids", "score", "alternatives", "round_trip")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -76,8 +78,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     ship_library(encoded.sparkSession)
     carried = Carried(encoded, ids="ids")
-    spell = in_portions(partial(_spelled, pieces=pa.array([*vocabulary.pieces, b""], pa.large_binary())), "binary")
-    text = F.regexp_replace(F.make_valid_utf8(spell("ids").cast("string")), r"\A ", "")
+    text = F.make_valid_utf8(in_portions(partial(spell, vocabulary=vocabulary), "binary")("ids").cast("string"))
     return carried.restore(carried.rows.withColumn("text", text), "text")
 
 
@@ -96,14 +97,28 @@ def segment(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> pa.Array:
     lattice, word = Lattice(coded.dictionary, vocabulary), coded.indices.to_numpy()
     lengths = np.diff(lattice.offsets)[word]
     id_offsets = offsets_of(lengths)
-    ids = pa.ListArray.from_arrays(id_offsets[text_offsets], lattice.ids[ranges(lattice.offsets[word], lengths)])
+    all_ids, missing = lattice.ids[ranges(lattice.offsets[word], lengths)], texts.is_null()
+    ids = pa.ListArray.from_arrays(id_offsets[text_offsets], all_ids, mask=missing)
     scores = np.diff(offsets_of(lattice.scores[word])[text_offsets])
     alternatives = [
         _alternatives(lattice, word[first:end], id_offsets[first:end] - id_offsets[first], score, n_best - 1)
         for first, end, score in zip(text_offsets[:-1], text_offsets[1:], scores.tolist())
     ]
-    fields = [ids, scores * SCORE_UNIT, pa.array(alternatives, _ALTERNATIVES_TYPE)]
-    return pa.StructArray.from_arrays(fields, ["ids", "score", "alternatives"], mask=texts.is_null())
+    fields = {
+        "ids": ids,
+        "score": pc.if_else(missing, None, scores * SCORE_UNIT),
+        "alternatives": pa.array(alternatives, _ALTERNATIVES_TYPE, mask=missing),
+        "round_trip": pc.equal(spell(ids, vocabulary), texts.cast(pa.binary())).fill_null(True),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def spell(rows: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each list of ids, without the space that encoding puts first."""
+    spelled = vocabulary.bytes_of(rows.flatten().fill_null(-1).to_numpy())
+    offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
+    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=rows.is_null()), b"")
+    return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -130,12 +145,3 @@ def _alternatives(lattice: Lattice, words: np.ndarray, starts: np.ndarray, score
         )
         for other_score, other in others
     ]
-
-
-def _spelled(rows: pa.Array, pieces: pa.Array) -> pa.Array:
-    nothing = len(pieces) - 1
-    ids = rows.flatten().fill_null(nothing).to_numpy()
-    spelled = pieces.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
-    offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
-    by_row = pa.ListArray.from_arrays(offsets, spelled, mask=rows.is_null())
-    return pc.binary_join(by_row, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
