@@ -18,18 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from tillbook.llm.batches import owners, portioned, ranges, whole_groups
 from tillbook.llm.frames import Carried, ship_library
 from tillbook.llm.words import SPACE, WORD, Words, words_of
 from tillbook.operators.joins import lookup, with_membership
-from tillbook.sources.scratch import save_freeing_shuffles, save_table, shuffle_partitions
+from tillbook.sources.scratch import save_freeing_shuffles, save_table, shuffle_partitions, temporary_table
 
 # The digest tells apart different texts under one id.
 _DOCUMENT = ["doc_id", "text_digest"]
-_SUFFIXES = "doc_id bigint, text_digest bigint, start int, lead int, length int, stem bigint, leaf binary"
-_REPEATS = "leaf binary, offset int, windows int, first_doc bigint"
+_SUFFIXES = "doc_id bigint, text_digest bigint, start int, lead int, length int, stem bigint, passage bigint"
+_REPEATS = "leaf struct<stem bigint, passage bigint>, offset int, windows int, first_doc bigint"
 _SMALLEST_GROUP = 256
 
 
@@ -44,7 +43,7 @@ def remove_repeats(
     it. Repeats within a document stay. Rows with the same id are not earlier than each other, and
     rows without one take no part. ``stem_words`` and ``group_size``, the most leaves under one
     prefix, change the cost only. Words are compared exactly, except that copies of a whole passage
-    are recognised by a 128-bit digest.
+    are recognised by two 64-bit hashes, of the passage and of its stem.
     """
     if not 1 <= stem_words <= min_words:
         raise ValueError("need 1 <= stem_words <= min_words")
@@ -89,10 +88,11 @@ class SuffixTree:
 def _shared_suffixes(texts: DataFrame, min_words: int, stem_words: int) -> DataFrame:
     """The elected suffixes whose stem more than one document has, without their words."""
     elect = partial(_elected_suffixes, min_words=min_words, stem_words=stem_words)
-    suffixes = save_freeing_shuffles(texts.mapInArrow(elect, _SUFFIXES))
-    stems = suffixes.groupBy("stem").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
-    shared = save_freeing_shuffles(stems.where("shared"))
-    return save_freeing_shuffles(lookup(suffixes, shared, "stem").where("shared").drop("stem", "shared"))
+    with temporary_table(texts.mapInArrow(elect, _SUFFIXES)) as suffixes:
+        stems = suffixes.groupBy("stem").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
+        shared = lookup(suffixes, save_freeing_shuffles(stems.where("shared")), "stem").where("shared")
+        leaf = F.struct("stem", "passage").alias("leaf")
+        return save_freeing_shuffles(shared.select(*_DOCUMENT, "start", "lead", "length", leaf))
 
 
 def _elected_suffixes(batches: Iterable[pa.RecordBatch], min_words: int, stem_words: int) -> Iterator[pa.RecordBatch]:
@@ -116,7 +116,7 @@ def _elected_suffixes(batches: Iterable[pa.RecordBatch], min_words: int, stem_wo
                 "lead": (elected - start).astype(np.int32),
                 "length": length.astype(np.int32),
                 "stem": hashes[elected].view(np.int64),
-                "leaf": pa.array(map(xxh3_128_digest, words.phrases(start, length)), pa.binary()),
+                "passage": words.hashes(start, length).view(np.int64),
             }
         )
 

@@ -1,7 +1,5 @@
 """Words: the runs of characters between ASCII white space. A null text has none."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -45,15 +43,11 @@ class Words:
         """The words from which ``length`` words follow within the same text."""
         return ranges(self.firsts, np.maximum(self.counts - length + 1, 0))
 
-    def phrases(self, starts: np.ndarray, lengths: np.ndarray | int) -> Iterator[bytes]:
-        """Runs of words, joined by single spaces."""
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The XXH64 of runs of words, each joined by single spaces."""
         spaced = self._spaced
         spans = zip(memoryview(self._offsets[starts]), memoryview(self._offsets[starts + lengths] - 1))
-        return (spaced[start:end] for start, end in spans)
-
-    def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        """The XXH64 of each such run."""
-        digests = (xxh64_intdigest(phrase, HASH_SEED) for phrase in self.phrases(starts, lengths))
+        digests = (xxh64_intdigest(spaced[start:end], HASH_SEED) for start, end in spans)
         return np.fromiter(digests, np.uint64, len(starts))
 
     def symbols(self) -> np.ndarray:
