@@ -6,6 +6,7 @@ import struct
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,6 +14,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, with_clashing_columns
 from tillbook.llm import jobs
 from tillbook.llm.packing import Piece, best_fit, pack_documents
+from tillbook.llm.token_ids import Encoder
 
 
 def plain_pieces(rows, tokenizer_file, size):
@@ -66,3 +68,12 @@ def test_odd_rows_come_back_out_of_the_written_sequences(spark, tmp_path, tokeni
         for piece in row["pieces"]
     ]
     assert_same_rows(found, list(plain_pieces(rows, path, 64)))
+
+
+def test_ids_stay_right_while_remembered_words_come_and_go(monkeypatch):
+    monkeypatch.setattr("tillbook.llm.token_ids._REMEMBERED_BYTES", 300_000)
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_path(jobs.PACKING_TOKENIZER))
+    encoder = Encoder(tokenizer.to_str())
+    for turn in range(30):
+        texts = [prose(turn % 3, 20), "", prose(-turn, turn * 3)]
+        assert encoder.encode(pa.array(texts)).to_pylist() == [tokenizer.encode(text).ids for text in texts]

@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.sources.files import Files
-from tillbook.sources.scratch import scratch_path
+from tillbook.sources.scratch import in_session, save_table, scratch_path, session_with
 
 _PACKAGE = Path(__file__).parents[1]
 _DRAWS = 1 << 53
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 _supplied_contexts = WeakSet()
 
 
@@ -42,6 +46,12 @@ def draw(*values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(_DRAWS)) / _DRAWS
 
 
+def save_in_small_batches(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like ``save_table``, for rows so large that Spark's usual batches would crowd the executors' memory."""
+    spark = rows.sparkSession
+    return in_session(save_table(in_session(rows, session_with(spark, _SMALL_BATCHES)), path), spark)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python import this package when it is run from a folder that they do not have."""
     context = spark.sparkContext

@@ -4,10 +4,9 @@ Each task tokenises and packs its own share of the corpus as a stream, so nothin
 """
 
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
@@ -16,25 +15,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tillbook.llm.batches import offsets_of, owners, portioned
-from tillbook.llm.frames import ship_library
+from tillbook.llm.batches import offsets_of, owners
+from tillbook.llm.frames import save_in_small_batches, ship_library
+from tillbook.llm.token_ids import Encoder, shared_encoder
 from tillbook.operators.joins import estimated_bytes
-from tillbook.sources.scratch import save_table
 
 _PLACE = "doc_id bigint, piece int, start bigint, length bigint, offset bigint"
 _PLACE_TYPE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "offset": pa.int64()}
 )
-_ID_BYTES = 4
 _SEQUENCES_PER_BATCH = 512
-_CACHED_WORDS = 750_000
-_LONGEST_CACHED_WORD = 32
 # Every task leaves a sequence partly empty, so inputs are merged until a task has this many bytes.
 _LEAST_TASK_BYTES = 1 << 20
-# Made up to show whether a tokenizer treats words alike wherever they stand, and drops white space.
-_PROBE = " It's  New York,\tcafé 12 34 .\n\n- of the\vend\f\r\n"
 
 
 class Piece(NamedTuple):
@@ -72,13 +65,13 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     tasks = min(max(estimated_bytes(documents) // _LEAST_TASK_BYTES, 1), 2**31 - 1)
     sequences = texts.coalesce(tasks).mapInArrow(pack, f"ids array<int>, pieces array<struct<{_PLACE}>>")
-    return save_table(sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*"), output)
+    return save_in_small_batches(sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*"), output)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with the CRC-32 of the ids (little-endian) that stand in its place."""
     ship_library(sequences.sparkSession)
-    return sequences.mapInArrow(_listed, f"{_PLACE}, sequence_id bigint, ids_crc32 bigint")
+    return save_in_small_batches(sequences.mapInArrow(_listed, f"{_PLACE}, sequence_id bigint, ids_crc32 bigint"))
 
 
 class OpenBins:
@@ -123,45 +116,10 @@ def best_fit(pieces: Iterable[Piece], size: int, limit: int) -> Iterator[list[Pi
         yield bins.take_fullest()[1]
 
 
-class _Encoder(dict):
-    """Texts to ids. Where the tokenizer works word by word, each word's ids are remembered."""
-
-    def __init__(self, definition: str):
-        super().__init__()
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probes = [_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
-        self._wordwise = all(self._by_word(probe.encode()) == self._whole(probe.encode()) for probe in probes)
-
-    def encode(self, text: bytes) -> bytes:
-        return self._by_word(text) if self._wordwise else self._whole(text)
-
-    def _whole(self, text: bytes) -> bytes:
-        return array("i", self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
-
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._whole(word)
-        if len(self) == _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One per Python worker, so that its words serve the following tasks too."""
-    return _Encoder(definition)
-
-
 def _pack(
     batches: Iterable[pa.RecordBatch], definition: str, size: int, end_id: int, bins: int
 ) -> Iterator[pa.RecordBatch]:
-    pieces = _pieces(batches, _encoder(definition), size, array("i", [end_id]).tobytes())
+    pieces = _pieces(batches, shared_encoder(definition), size, end_id)
     # Looking ahead by as many pieces as there are bins lets the small ones fill what the large ones leave.
     longest_first = (one for some in _chunks(pieces, bins) for one in sorted(some, key=lambda piece: -piece.length))
     for sequences in _chunks(best_fit(longest_first, size, bins), _SEQUENCES_PER_BATCH):
@@ -171,13 +129,13 @@ def _pack(
         yield pa.record_batch({"ids": pa.ListArray.from_arrays(offsets, ids), "pieces": places})
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], encoder: _Encoder, size: int, end: bytes) -> Iterator[Piece]:
-    for batch in portioned(batches):
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.large_binary()).to_pylist()):
-            ids = encoder.encode(text or b"") + end
-            for number, start in enumerate(range(0, len(ids) // _ID_BYTES, size)):
-                part = ids[start * _ID_BYTES : (start + size) * _ID_BYTES]
-                yield Piece(doc_id, number, start, len(part) // _ID_BYTES, part)
+def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, size: int, end_id: int) -> Iterator[Piece]:
+    for batch in batches:
+        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            ids = np.append(encoded.values, np.int32(end_id))
+            for number, start in enumerate(range(0, len(ids), size)):
+                part = ids[start : start + size]
+                yield Piece(doc_id, number, start, len(part), part.tobytes())
 
 
 def _places(sequence: list[Piece]) -> Iterator[tuple]:
