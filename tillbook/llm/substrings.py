@@ -59,7 +59,8 @@ def remove_repeats(
     if crowded is not None:
         repeats = repeats.unionByName(_crowded_repeats(crowded, min_words))
 
-    spanned = rows.join(_removed_spans(suffixes, repeats, min_words), _DOCUMENT, "left")
+    # The spans are tiny beside their texts, so a hash join spares sorting the corpus, at every size alike.
+    spanned = rows.join(_removed_spans(suffixes, repeats, min_words).hint("shuffle_hash"), _DOCUMENT, "left")
     return carried.restore(_cut(spanned), "removed", "n_removed")
 
 
