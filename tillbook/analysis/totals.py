@@ -7,7 +7,7 @@ from tillbook.functions.labels import HIERARCHY, SERIES, SERIES_LABELS, SERIES_W
 from tillbook.functions.numbers import money_as_double, ratio, total
 from tillbook.operators.calendar import season_days
 from tillbook.operators.changes import hierarchy_versions
-from tillbook.operators.joins import as_of, broadcast_if_small, fits_broadcast
+from tillbook.operators.joins import SMALL_TABLE_BYTES, as_of, broadcast_if_small, estimated_bytes, fits_broadcast
 from tillbook.operators.measures import NET_SALES, SALES_AND_UNITS, Measure, combine, with_measures
 from tillbook.operators.periods import fill_year
 from tillbook.operators.star import Star
@@ -53,8 +53,9 @@ def by_hierarchy_level(star: Star) -> DataFrame:
     per_product = star.totals(star.dated_sales(), ["productid", "channel", "year", "week"])
     all_channels = F.col("all_channels")
     leaves = (
-        per_product.join(star.product_labels(), "productid", "left")
+        per_product.repartition("productid")
         .withColumn("counted_once", F.when(F.row_number().over(among_channels) == 1, F.col("productid")))
+        .join(star.product_labels(), "productid", "left")
         .groupBy(*SERIES_WEEK)
         .agg(*sums, F.count("productid").alias("products"), F.count("counted_once").alias("counted_once"))
         .withColumn("all_channels", F.explode(F.lit([False, True])))
@@ -76,6 +77,11 @@ def by_hierarchy_as_sold(star: Star, revisions: DataFrame) -> DataFrame:
     versions = hierarchy_versions(star.products, revisions)
     parts = with_measures(star.with_store(star.dated_sales()), SALES_AND_UNITS)
     if not fits_broadcast(versions):
+        revised = revisions.select("productid", F.lit(True).alias("revised")).distinct()
+        if estimated_bytes(revised) <= SMALL_TABLE_BYTES:
+            # Only a revised product's sales need their day. The others shrink to a row per week.
+            parts = parts.join(F.broadcast(revised), "productid", "left")
+            parts = parts.withColumn("sale_date", F.when(F.col("revised"), F.col("sale_date")))
         parts = combine(parts, ["productid", "channel", "sale_date", "year", "week"], SALES_AND_UNITS)
     return combine(as_of(parts, versions, "productid", "sale_date"), SERIES_WEEK, SALES_AND_UNITS)
 
