@@ -149,10 +149,8 @@ def test_the_sign_of_the_units_decides_what_is_a_return(run):
 
 def test_new_years_day_in_week_53_comes_last_in_its_year(run):
     sales = [sale(amount="5", units="2", day=date_id(date(2021, 1, 1))), sale(day=date_id(date(2021, 1, 11)))]
-    to_date, filled, sales_row, units_row = (
-        run(job, sales, calendar_days=calendar_rows(2021, 2021))
-        for job in (analysis.weekly_year_to_date, plans.fill_missing_weeks, plans.pivot_net_sales, plans.pivot_sales_units)
-    )
+    jobs = analysis.weekly_year_to_date, plans.fill_missing_weeks, plans.pivot_net_sales, plans.pivot_sales_units
+    to_date, filled, sales_row, units_row = (run(job, sales, calendar_days=calendar_rows(2021, 2021)) for job in jobs)
     expect(to_date, "week ytd_sales ytd_units", (1, 0.0, 0), *((n, 10.0, 1) for n in range(2, 53)), (53, 15.0, 3))
     expect(filled, "week weekly_sales", (1, 0.0), (2, 10.0), *((n, 0.0) for n in range(3, 53)), (53, 5.0))
     expect(sales_row, "key W1 W2 W52 W53", ("TOPS_KIDS_RUN_Digital_2021", 0.0, 10.0, 0.0, 5.0))
@@ -188,7 +186,7 @@ def test_a_discount_starts_at_exactly_five_percent_and_runs_across_empty_weeks(r
 
 
 def test_a_product_counts_at_every_age_that_the_calendar_reaches(run):
-    sales = [in_week(51, units="4"), in_week(53, units="1"), in_week(52, units="2", product="002"), in_week(1, units="-1")]
+    sales = [in_week(51, units="4"), in_week(53), in_week(52, units="2", product="002"), in_week(1, units="-1")]
     expect(
         run(demand.launch_curves, sales),
         "age products selling_products sales_units units_per_product",
@@ -204,14 +202,15 @@ def test_demand_size_and_interval_are_smoothed_apart(run):
 def test_units_that_quarter_when_the_price_doubles_have_elasticity_minus_two(run):
     sales = [in_week(1, "16", "16"), in_week(2, "4", "1"), in_week(3, "8", "4"), in_week(4, "16", "16")]
     sales += [in_week(week, str(5 * week), str(week), product="003") for week in (1, 2, 3)]
-    expect(run(demand.price_elasticity, sales), "category observations elasticity", ("RUN", 4, -2.0), ("TRAIL", 3, None))
+    fits = run(demand.price_elasticity, sales)
+    expect(fits, "category observations elasticity", ("RUN", 4, -2.0), ("TRAIL", 3, None))
 
 
 def test_a_rejected_file_supersedes_nothing(run):
     header = "saleId,netSales,salesUnits,storeId,dateId,productId"
     files = [
         (1, "a", NOON, f"{header}\n1,1.50,1,,,\n"),
-        (2, "a", NOON, f'﻿{header}\r\n1,"2.50",1,,,\r\n\r\n1,x,1,,,\r\n1,12,50,1,,,\r\n"'),
+        (2, "a", NOON, f'\ufeff{header}\r\n1,"2.50",1,,,\r\n\r\n1,x,1,,,\r\n1,12,50,1,,,\r\n"'),
         (3, "a", LATER, "saleId,productId,storeId\n1,2,3"),
         (4, "b", NOON, header),
     ]
@@ -229,7 +228,8 @@ def test_an_unmatched_id_is_repaired_only_if_one_listed_id_resembles_it(run):
     expect(
         run(quality.unmatched_ids, sales, product_master=products),
         "dimension unmatched_id sale_rows last_received_at",
-        *[("product", "1", 2, LATER), ("product", "2", 1, NOON), ("store", " 10", 1, NOON), ("calendar", None, 1, NOON)],
+        *[("product", "1", 2, LATER), ("product", "2", 1, NOON)],
+        *[("store", " 10", 1, NOON), ("calendar", None, 1, NOON)],
     )
     repairs = run(quality.id_repairs, sales, product_master=products)
     expect(repairs, "unmatched_id listed_id net_sales", ("1", "001", 20.0), (" 10", "10", 10.0))
@@ -254,8 +254,11 @@ def test_keys_collide_through_underscores_and_missing_labels(run):
 
 def test_a_spelling_is_listed_even_if_nothing_sold_under_it(run):
     variants = run(quality.label_variants, [sale(), sale(day=None)], store_master=[*STORE_ROWS, ("30", "digital ", "")])
-    columns = "field raw_label clean_label members sale_rows net_sales"
-    expect(variants, columns, ("channel", "Digital", "DIGITAL", 2, 2, 20.0), ("channel", "digital ", "DIGITAL", 1, 0, 0.0))
+    expect(
+        variants,
+        "field raw_label clean_label members sale_rows net_sales",
+        *[("channel", "Digital", "DIGITAL", 2, 2, 20.0), ("channel", "digital ", "DIGITAL", 1, 0, 0.0)],
+    )
 
 
 def test_three_silent_days_are_a_gap_but_two_are_not(run):

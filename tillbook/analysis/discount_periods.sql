@@ -1,11 +1,13 @@
 WITH prices AS (
-    SELECT productid, channel, week_start, (2 * (amount::DECIMAL(30, 2) * 100)::HUGEINT + units) // (2 * units::BIGINT) AS cents,
+    SELECT productid, channel, week_start,
+           (2 * (amount::DECIMAL(30, 2) * 100)::HUGEINT + units) // (2 * units::BIGINT) AS cents,
            count(*) AS sale_rows, sum(units) AS pieces
     FROM dated_facts WHERE productid IS NOT NULL AND amount > 0 AND units > 0
     GROUP BY ALL
 ),
 weeks AS (
-    SELECT productid, channel, week_start, first(cents ORDER BY sale_rows DESC, cents DESC) AS price, sum(pieces) AS sold
+    SELECT productid, channel, week_start, first(cents ORDER BY sale_rows DESC, cents DESC) AS price,
+           sum(pieces) AS sold
     FROM prices GROUP BY ALL
 ),
 judged AS (

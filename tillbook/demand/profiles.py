@@ -44,8 +44,8 @@ def with_robust_units(filled: DataFrame, group: Sequence[str]) -> DataFrame:
 
     def lower_median(values: Column, window: WindowSpec) -> Column:
         """Null for a single value, which nothing bears out."""
-        count = F.count(values).over(window)
-        return F.when(count > 1, F.get(F.sort_array(F.collect_list(values).over(window)), ((count - 1) / 2).cast("int")))
+        count, in_order = F.count(values).over(window), F.sort_array(F.collect_list(values).over(window))
+        return F.when(count > 1, F.get(in_order, ((count - 1) / 2).cast("int")))
 
     yearly = F.col("usual") * F.coalesce(lower_median(height / F.col("usual"), same_week), F.lit(1))
     fit = F.least(height, F.greatest(yearly, lower_median(height, by_week.rowsBetween(-1, 1))))
