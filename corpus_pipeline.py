@@ -5,6 +5,8 @@ the last return the columns that they were given. Each result is written to shar
 again, so losing an executor costs only the stage that is running.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for _, stage in cleaning:
         docs = save_freeing_shuffles(stage(spark, docs, sf_dir))
     return pack(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("tillbook-corpus").getOrCreate()
+    print(f"packed {run(spark, arguments.data_dir, arguments.output).count()} pieces into {arguments.output}")
+
+
+if __name__ == "__main__":
+    main()
