@@ -18,7 +18,7 @@ def turns(spark, rows):
 
 def plain_digests(rows):
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for at, turn, role, text in rows if at == conv_id)
+        own = sorted((n is None, n or 0, role or "", text or "") for at, n, role, text in rows if at == conv_id)
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         yield conv_id, len(own), sha256(transcript.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()

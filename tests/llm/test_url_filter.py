@@ -56,7 +56,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     patterns = ["shop.test/en/", "test/en/cart", "te*/e"]
     rules = spark.createDataFrame([(pattern, "block") for pattern in patterns], "rule string, verdict string")
     postings = spark.createDataFrame([(token,) for token in ["test"] * 3 + ["/en"] * 2 + ["shop"]], "token string")
-    assert dict(rows_of(index_rules(rules, postings).select("rule", "token"))) == dict(zip(patterns, ["shop", "/en", ""]))
+    filed = dict(rows_of(index_rules(rules, postings).select("rule", "token")))
+    assert filed == dict(zip(patterns, ["shop", "/en", ""]))
 
 
 def test_an_unknown_verdict_stops_the_job(spark):

@@ -13,11 +13,14 @@ WITH texts AS (
     SELECT doc_id, count(DISTINCT place + step) AS covered FROM twins, range(3) AS steps(step) GROUP BY doc_id
 ), judged AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-        coalesce(covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed, source
+        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(covered, 0) AS n_repeat_words,
+        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed, source
     FROM texts LEFT JOIN repeats USING (doc_id)
 ), hosts AS (
-    SELECT source, count(*) AS size, avg(base_failed::INTEGER) AS rate FROM judged WHERE source IS NOT NULL GROUP BY source
+    SELECT source, count(*) AS size, avg(base_failed::INTEGER) AS rate
+    FROM judged WHERE source IS NOT NULL GROUP BY source
 ), prior AS (
     SELECT avg(rate) AS mean,
         (var_samp(rate) / nullif(mean * (1 - mean), 0) - avg(1 / size)) / nullif(1 - avg(1 / size), 0) AS correlation,
