@@ -13,7 +13,8 @@ def assert_like_brute_force(spark, queries, candidates, k, **options):
         return {(at, tuple(vector)) for at, vector in rows if None not in (at, vector) and None not in vector}
 
     def frame(rows):
-        return with_clashing_columns(spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>"), "tile", "score")
+        vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+        return with_clashing_columns(vectors, "tile", "score")
 
     def score(one, other):
         return max(min(sum(x * y for x, y in zip(one, other)), 2**63 - 1), -(2**63))
@@ -25,10 +26,10 @@ def assert_like_brute_force(spark, queries, candidates, k, **options):
     assert_same_rows(rows_of(top_inner_products(frame(queries), frame(candidates), k, **options)), expected)
 
 
-@pytest.mark.parametrize(("spread", "k", "block_size"), [(2, 5, 4096), (1000, 5, 30), (20, 100, 400)])
-def test_blocks_ties_and_unequal_lengths_match_brute_force(spark, spread, k, block_size):
+@pytest.mark.parametrize(("spread", "k", "block_values"), [(2, 5, 10**6), (1000, 5, 1000), (20, 100, 14_000)])
+def test_blocks_ties_and_unequal_lengths_match_brute_force(spark, spread, k, block_values):
     rows = list(enumerate(np.random.default_rng(k).integers(-spread, spread, (900, 3)).tolist(), -50))
-    assert_like_brute_force(spark, rows[::15], rows, k, block_size=block_size)
+    assert_like_brute_force(spark, rows[::15], rows, k, block_values=block_values)
 
 
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import owners, ranges
 from tillbook.llm.frames import ship_library
-from tillbook.sources.scratch import save_table
+from tillbook.sources.scratch import save_table, shuffle_partitions
 
 _LONG = np.iinfo(np.int64)
 # Bounds are computed in floating point, and loosened by this share so that rounding cannot make them too tight.
@@ -32,25 +32,29 @@ def quantised(vector: Column, scale: int = 256) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int = 5, pivots: int = 32, block_size: int = 4096
+    queries: DataFrame, candidates: DataFrame, k: int = 5, pivots: int = 32, block_values: int = 1 << 21
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and a ``vector`` of integers. A query does not find its own id, and
     ties go to the smaller id. Rows with a null id, vector or component take no part, and repeated
     rows count once. Queries that share an id share one ranking. A shorter vector is filled up with
-    zeros. Scores are exact, and stop at the limits of a 64-bit integer.
+    zeros. Scores are exact, and stop at the limits of a 64-bit integer. A block holds about
+    ``block_values`` numbers at most; the larger it is, the fewer copies of each vector are shuffled.
     """
-    if min(k, pivots, block_size) < 1:
-        raise ValueError("k, pivots and block_size must be positive")
+    if min(k, pivots, block_values) < 1:
+        raise ValueError("k, pivots and block_values must be positive")
     ship_library(queries.sparkSession)
-    queries, query_blocks = _in_blocks(queries, "query_block", block_size)
-    candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_size)
+    tasks = shuffle_partitions(queries.sparkSession)
+    queries, query_blocks = _in_blocks(queries, "query_block", block_values, pivots)
+    enough = math.ceil(tasks / query_blocks)
+    candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_values, pivots, enough)
     tile = F.col("query_block") * candidate_blocks + F.col("candidate_block")
 
     def tiled(rows: DataFrame, other_block: str, blocks: int) -> DataFrame:
         copies = rows.withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))))
-        return copies.select(tile.alias("tile"), "vec_id", "vector")
+        # A fixed number of tasks, because Spark would size them by their bytes and not by their pairs.
+        return copies.select(tile.alias("tile"), "vec_id", "vector").repartition(tasks, "tile")
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered, k, pivots)
@@ -113,12 +117,13 @@ class PivotTable:
         return np.clip(unlimited, _LONG.min, _LONG.max).astype(np.int64)
 
 
-def _in_blocks(rows: DataFrame, block: str, size: int) -> tuple[DataFrame, int]:
+def _in_blocks(rows: DataFrame, block: str, values: int, pivots: int, at_least: int = 1) -> tuple[DataFrame, int]:
     """The usable rows with their block's number, and the number of blocks."""
     whole = F.isnotnull("vec_id") & F.forall("vector", lambda component: component.isNotNull())
     typed = rows.where(whole).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
     usable = save_table(typed.distinct())
-    blocks = max(math.ceil(usable.count() / size), 1)
+    count, longest = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+    blocks = max(math.ceil(count * ((longest or 0) + pivots) / values), at_least)
     return usable.withColumn(block, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks))), blocks
 
 
