@@ -7,7 +7,8 @@ import pytest
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_carried, documents, prose, records, with_clashing_columns, write_corpus
 from tillbook.llm import jobs
-from tillbook.llm.language_id import Ftrl, fit_language_model, fit_temperature, identify_languages, ngram_counts
+from tillbook.llm.language_id import fit_language_model, identify_languages, ngram_counts
+from tillbook.llm.softmax import Ftrl, fit_temperature
 
 # Made-up languages that differ in their letters.
 ALPHABETS = {"north": "abcdeklm", "south": "abcdeøåz", "east": "жзиклмно"}
@@ -57,7 +58,7 @@ def test_a_rare_language_is_learned_beside_many_copies_and_odd_rows(spark):
 
 
 def test_a_stronger_penalty_keeps_fewer_weights_and_no_labels_give_no_model(spark):
-    docs = documents(spark, [(n, prose(n, 30, letters), lang) for lang, letters in ALPHABETS.items() for n in range(30)])
+    docs = documents(spark, [(n, prose(n, 30, ALPHABETS[lang]), lang) for lang in ALPHABETS for n in range(30)])
     dense, sparse = (fit_language_model(docs, settings=Ftrl(l1=l1)).weights.size for l1 in (0.0, 0.5))
     assert 0 < sparse < dense / 4
     model = fit_language_model(docs.where("lang IS NULL"))

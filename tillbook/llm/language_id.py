@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import in_portions, offsets_of, owners, portioned, ranges
+from tillbook.llm.batches import in_portions, offsets_of, portioned
 from tillbook.llm.frames import Carried, draw, ship_library
+from tillbook.llm.softmax import Ftrl, Vectors, fit_temperature, fit_weights, log_softmax
 from tillbook.sources.scratch import save_table
 
 UNDETERMINED = "und"
@@ -32,35 +33,6 @@ _CALIBRATION_SHARE = 0.2
 _EXCERPT_LENGTHS = (8, 16, 40)
 
 
-class Ftrl(NamedTuple):
-    """The step sizes, penalties and schedule of the fit."""
-
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.01
-    l2: float = 0.01
-    epochs: int = 3
-    batch_rows: int = 32
-
-
-class Vectors(NamedTuple):
-    """Sparse rows: row ``i`` has the features and values from ``offsets[i]`` up to ``offsets[i + 1]``."""
-
-    offsets: np.ndarray
-    features: np.ndarray
-    values: np.ndarray
-
-    def take(self, rows: np.ndarray) -> "Vectors":
-        lengths = self.offsets[rows + 1] - self.offsets[rows]
-        entries = ranges(self.offsets[rows], lengths)
-        return Vectors(offsets_of(lengths), self.features[entries], self.values[entries])
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        """The product with each row of ``weights``, as a column."""
-        row, rows = owners(np.diff(self.offsets)), len(self.offsets) - 1
-        return np.column_stack([np.bincount(row, self.values * own[self.features], rows) for own in weights])
-
-
 class LanguageModel(NamedTuple):
     """``weights`` has a row per language. Feature ``f`` has column ``columns[f]``; unused ones share column 0."""
 
@@ -70,17 +42,18 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
     temperature: float
 
-    def logits(self, vectors: Vectors) -> np.ndarray:
+    def logits(self, texts: pa.Array) -> np.ndarray:
+        vectors = tf_idf(texts, self.idf)
         return vectors._replace(features=self.columns[vectors.features]).times(self.weights) / self.temperature
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        chances = np.exp(_log_softmax(self.logits(tf_idf(texts, self.idf))))
+        chances = np.exp(log_softmax(self.logits(texts)))
         best = pa.array(self.languages).take(chances.argmax(axis=1))
         return pa.StructArray.from_arrays([best, chances.max(axis=1)], ["lang_pred", "score"])
 
 
 def fit_language_model(
-    documents: DataFrame, max_training_rows: int = 5000, settings: Ftrl = Ftrl()
+    documents: DataFrame, max_training_rows: int = 10_000, settings: Ftrl = Ftrl()
 ) -> LanguageModel | None:
     """Learn from the ``text`` and ``lang`` of the documents that have a language and a letter; None if none has.
 
@@ -93,17 +66,15 @@ def fit_language_model(
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the documents have more than {MAX_LANGUAGES} languages")
-    sample = save_table(_sample(labelled, sizes, max_training_rows)) if sizes else None
+    sample = _sample(labelled, sizes, max_training_rows) if sizes else None
     if sample is None or sample.isEmpty():
         return None
-    languages, idf = sorted(sizes), _inverse_frequencies(labelled, sum(sizes.values()))
-    vectors, labels, aside = _examples(sample, languages, idf)
-
-    weights = follow_the_regularised_leader(vectors, labels, np.flatnonzero(~aside), len(languages), settings)
+    idf = _inverse_frequencies(labelled, sum(sizes.values()))
+    weights = fit_weights(_examples(sample.where("NOT aside"), idf), len(sizes), _FEATURES, settings)
     used = weights.any(axis=0)
     columns = (np.cumsum(used) * used).astype(np.int32)
-    model = LanguageModel(languages, idf, columns, np.pad(weights[:, used], ((0, 0), (1, 0))), temperature=1.0)
-    return model._replace(temperature=fit_temperature(model.logits(vectors.take(np.flatnonzero(aside))), labels[aside]))
+    model = LanguageModel(sorted(sizes), idf, columns, np.pad(weights[:, used], ((0, 0), (1, 0))), temperature=1.0)
+    return _calibrated(model, sample.where("aside"))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -148,46 +119,6 @@ def tf_idf(texts: pa.Array, idf: np.ndarray) -> Vectors:
     return counts._replace(values=values / np.repeat(lengths, np.diff(counts.offsets)))
 
 
-def follow_the_regularised_leader(
-    vectors: Vectors, labels: np.ndarray, rows: np.ndarray, classes: int, settings: Ftrl
-) -> np.ndarray:
-    """Fit weights to the given rows by FTRL-Proximal. A weight is zero until its evidence outgrows the L1 penalty."""
-    evidence, squares = np.zeros((2, classes, _FEATURES), np.float32)
-
-    def leader(features: np.ndarray | slice) -> np.ndarray:
-        summed = evidence[:, features]
-        stiffness = (settings.beta + np.sqrt(squares[:, features])) / settings.alpha + settings.l2
-        return (np.clip(summed, -settings.l1, settings.l1) - summed) / stiffness
-
-    shuffler = np.random.default_rng(0)
-    order = np.concatenate([shuffler.permutation(rows) for _ in range(settings.epochs)])
-    for start in range(0, len(order), settings.batch_rows):
-        chosen = order[start : start + settings.batch_rows]
-        batch = vectors.take(chosen)
-        features, column = np.unique(batch.features, return_inverse=True)
-        weights = leader(features)
-        errors = np.exp(_log_softmax(batch._replace(features=column).times(weights)))
-        errors[np.arange(len(chosen)), labels[chosen]] -= 1
-        row = owners(np.diff(batch.offsets))
-        gradient = np.array([np.bincount(column, batch.values * error[row]) for error in errors.T])
-        before = squares[:, features]
-        squares[:, features] = after = before + np.square(gradient)
-        evidence[:, features] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
-    return leader(slice(None))
-
-
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits under which the labels are likeliest; 1 without labels.
-
-    The labels are softened by about one row's worth, so that a flawless sample does not claim certainty.
-    """
-    if not len(labels):
-        return 1.0
-    doubt = 1 / (len(labels) + 2)
-    targets = np.eye(logits.shape[1])[labels] * (1 - doubt) + doubt / logits.shape[1]
-    return float(max(np.geomspace(0.05, 20, 241), key=lambda divisor: (targets * _log_softmax(logits / divisor)).sum()))
-
-
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
@@ -199,11 +130,6 @@ def _folding() -> np.ndarray:
     return np.fromiter((ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else 0 for c in characters), np.uint32)
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
-
-
 def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
     partial_counts = labelled.select("text").mapInArrow(_document_frequencies, "feature bigint, documents bigint")
     counts = partial_counts.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
@@ -221,27 +147,34 @@ def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """Distinct texts in the order of a hash. Those set ``aside`` come only from languages that can spare them."""
     size = F.create_map(*(F.lit(item) for language in sizes.items() for item in language))[F.col("lang")]
-    turn = draw("text") / (limit / 2 / sum(sizes.values()) + limit / 2 / len(sizes) / size)
+    turn = draw("text", "lang") / (limit / 2 / sum(sizes.values()) + limit / 2 / len(sizes) / size)
     aside = (draw("text", F.lit("calibration")) < _CALIBRATION_SHARE) & (size * _CALIBRATION_SHARE >= 2)
-    # Drawing twice the need leaves room for copies.
-    return labelled.where(turn < 2).distinct().orderBy(turn, "lang").limit(limit).withColumn("aside", aside)
+    label = F.array_position(F.lit(sorted(sizes)), F.col("lang")) - 1
+    # Drawing twice the need leaves room for copies. Only the turns then meet in one task, never the texts.
+    drawn = save_table(labelled.where(turn < 2).distinct().withColumns({"turn": turn, "label": label, "aside": aside}))
+    last_turn = drawn.select("turn").orderBy("turn").limit(limit).agg(F.max("turn")).first()[0]
+    return drawn.where(F.col("turn") <= last_turn).select("text", "label", "aside")
 
 
-def _examples(sample: DataFrame, languages: list[str], idf: np.ndarray) -> tuple[Vectors, np.ndarray, np.ndarray]:
-    """The sample and its excerpts in a fixed order: their vectors, labels, and whether they are set aside."""
+def _examples(sample: DataFrame, idf: np.ndarray) -> DataFrame:
+    """The vectors of the texts and of their excerpts."""
 
     def vectorise(texts: pa.Array) -> pa.Array:
         offsets, *parts = tf_idf(texts, idf)
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, part) for part in parts], ["at", "value"])
+        lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
+        return pa.StructArray.from_arrays(lists, ["features", "values"])
 
     excerpts = [
         F.substring("text", (draw("text", F.lit(length)) * F.length("text")).cast("int") + 1, length)
         for length in _EXCERPT_LENGTHS
     ]
-    variants = F.when(F.col("aside"), F.array("text")).otherwise(F.array("text", *excerpts))
-    vector = in_portions(vectorise, "at array<int>, value array<float>")("text").alias("vector")
-    examples = sample.select("lang", "aside", F.explode(variants).alias("text")).where(_has_letter())
-    table = examples.orderBy(draw("text"), "lang", "aside").select("lang", "aside", vector).toArrow().flatten()
-    offsets = offsets_of(pc.list_value_length(table["vector.at"]).to_numpy())
-    vectors = Vectors(offsets, *(pc.list_flatten(table[f"vector.{part}"]).to_numpy() for part in ("at", "value")))
-    return vectors, pc.index_in(table["lang"], pa.array(languages)).to_numpy(), table["aside"].to_numpy()
+    vector = in_portions(vectorise, "features array<int>, values array<float>")("text")
+    texts = sample.select("label", F.explode(F.array("text", *excerpts)).alias("text")).where(_has_letter())
+    return texts.withColumn("vector", vector).select("label", draw("label", "text").alias("turn"), "vector.*")
+
+
+def _calibrated(model: LanguageModel, aside: DataFrame) -> LanguageModel:
+    logits = in_portions(lambda texts: pa.array(list(model.logits(texts))), "array<double>")
+    scored = aside.select("label", logits("text").alias("logits")).toArrow()
+    by_text = pc.list_flatten(scored["logits"]).to_numpy().reshape(-1, len(model.languages))
+    return model._replace(temperature=fit_temperature(by_text, scored["label"].to_numpy()))
