@@ -83,8 +83,8 @@ def test_the_job_matches_brute_force(spark, medium_dir):
 def test_odd_rows_and_drifting_copies_match_brute_force(spark):
     words = prose("drift", 700).split()
     drifting = [" ".join(words[step : step + 500]) for step in range(150)]
-    rows = [*enumerate([*ODD_TEXTS, *drifting, prose("long", 250_000)], -5), (None, "one"), (None, "alone"), (0, "other")]
-    rows += rows[:4]
+    rows = [*enumerate([*ODD_TEXTS, *drifting, prose("long", 250_000)], -5), (None, "one"), (None, "alone")]
+    rows += [*rows[:4], (0, "other")]
     found = rows_of(near_duplicate_groups(with_clashing_columns(documents(spark, rows)), bucket_size=16))
     expected = plain_groups(rows)
     assert_same_rows([(doc_id, one % 2**64, group) for doc_id, one, group in found], expected)
@@ -97,3 +97,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = records(drop_near_duplicates(with_clashing_columns(documents(spark, [*rows, (10, " ")]))))
     assert_same_rows([(row["doc_id"], row["text"]) for row in kept], [(3, text), (3, "other"), (None, "x"), (9, None)])
     assert_carried(kept)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, small_dir, capsys):
+    drop_near_duplicates(jobs.DOCUMENTS.read(spark, small_dir)).explain()
+    # One shuffle of the texts, and two of the keys of the rows that stay.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3

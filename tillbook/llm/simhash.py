@@ -28,6 +28,7 @@ _ALL_LANES = np.uint64(2**BITS - 1)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _PLANES_BETWEEN_CHECKS = 8
 _BLOCKS_AT_ONCE = 1 << 15
+_ROW_KEY = ["row_id", "row_digest"]
 
 
 def near_duplicate_groups(
@@ -55,11 +56,11 @@ def drop_near_duplicates(
     The smallest doc_id stays, and a null one only where the group has no other.
     """
     members = _members(documents, shingle_words, radius, bucket_size)
-    rank = F.struct(F.isnull("doc_id"), "row_key")
-    keepers = members.groupBy("component").agg(F.min(rank)["row_key"].alias("row_key")).select("row_key")
+    first = F.min(F.struct(F.isnull("doc_id"), *_ROW_KEY))
+    keepers = members.groupBy("component").agg(*(first[name].alias(name) for name in _ROW_KEY)).select(*_ROW_KEY)
     carried = Carried(documents, doc_id="doc_id", text="text")
-    rows = carried.rows.withColumn("row_key", _row_key()).dropDuplicates(["row_key"])
-    return carried.restore(rows.join(keepers, "row_key"))
+    rows = carried.rows.select("*", *_row_key()).dropDuplicates(_ROW_KEY)
+    return carried.restore(rows.join(keepers, _ROW_KEY))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -129,10 +130,10 @@ def _lanes_within(
     return active, lanes
 
 
-def _row_key() -> Column:
+def _row_key() -> list[Column]:
     """Tells rows apart even where an id is missing or is used for several texts."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(doc_id, "text").alias("digest"))
+    return [F.coalesce(doc_id, F.lit(0)).alias("row_id"), F.xxhash64(doc_id, "text").alias("row_digest")]
 
 
 def _members(documents: DataFrame, shingle_words: int, radius: int, bucket_size: int) -> DataFrame:
@@ -141,7 +142,7 @@ def _members(documents: DataFrame, shingle_words: int, radius: int, bucket_size:
         raise ValueError("need shingle_words >= 1, radius >= 0 and bucket_size >= 2 ** radius")
     ship_library(documents.sparkSession)
     simhash = in_portions(partial(fingerprints, shingle_words=shingle_words), "bigint")
-    rows = save_table(documents.select("doc_id", _row_key().alias("row_key"), simhash("text").alias("fingerprint")))
+    rows = save_table(documents.select("doc_id", *_row_key(), simhash("text").alias("fingerprint")))
     buckets = deal_into_buckets(save_table(rows.select("fingerprint").distinct()), radius, bucket_size)
     ordered = buckets.repartition("mask", "key").sortWithinPartitions("mask", "key", "fingerprint")
     parents = connected_components(ordered.mapInArrow(partial(_links, radius=radius), LINKS))
