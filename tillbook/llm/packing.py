@@ -19,15 +19,14 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import offsets_of, owners
 from tillbook.llm.frames import save_in_small_batches, ship_library
 from tillbook.llm.token_ids import Encoder, shared_encoder
-from tillbook.operators.joins import estimated_bytes
 
 _PLACE = "doc_id bigint, piece int, start bigint, length bigint, offset bigint"
 _PLACE_TYPE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "offset": pa.int64()}
 )
 _SEQUENCES_PER_BATCH = 512
-# Every task leaves a sequence partly empty, so inputs are merged until a task has this many bytes.
-_LEAST_TASK_BYTES = 1 << 20
+# Every task leaves a sequence partly empty, so inputs are merged until a task has this many documents.
+_LEAST_TASK_DOCUMENTS = 1000
 
 
 class Piece(NamedTuple):
@@ -63,7 +62,7 @@ def pack_documents(
         _pack, definition=Path(tokenizer_file).read_text("utf-8"), size=sequence_length, end_id=end_id, bins=open_bins
     )
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    tasks = min(max(estimated_bytes(documents) // _LEAST_TASK_BYTES, 1), 2**31 - 1)
+    tasks = max(documents.count() // _LEAST_TASK_DOCUMENTS, 1)
     sequences = texts.coalesce(tasks).mapInArrow(pack, f"ids array<int>, pieces array<struct<{_PLACE}>>")
     return save_in_small_batches(sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*"), output)
 
