@@ -15,6 +15,7 @@ from tillbook.llm.segmentation import apply_edits, decode, encode, load_vocabula
 
 # A made-up vocabulary with many ties. Its ids follow those of the 256 bytes.
 SCORES = {" ": -2, "  ": -3, " a": -2, "a": -1, "b": -1.5, "aa": -2, "ab": -2.25, "aba": -3, " ab": -4, "bé": -5}
+SCORES["b a"] = -3.5
 TOY = Vocabulary(
     [*(bytes([byte]) for byte in range(256)), *map(str.encode, SCORES)], [*[-9] * 256, *SCORES.values()], range(256)
 )
@@ -28,7 +29,7 @@ def vocabulary():
 def every_segmentation(text):
     if not text:
         return {(): 0}
-    steps = [((256 + at,), score, len(piece)) for at, (piece, score) in enumerate(SCORES.items()) if text.startswith(piece)]
+    steps = [((at,), SCORES[piece], len(piece)) for at, piece in enumerate(SCORES, 256) if text.startswith(piece)]
     if text[0] not in SCORES:
         steps.append((tuple(text[0].encode()), -9 * len(text[0].encode()), 1))
     return {
@@ -55,7 +56,7 @@ def test_the_n_best_are_the_best_of_all_segmentations(texts, n_best):
 
 
 def test_odd_rows_and_all_their_alternatives_decode_to_themselves(spark, vocabulary):
-    texts = [*ODD_TEXTS, "One", "  indented\n\tcode  ", "a" * 5000, prose("long", 400_000)]
+    texts = [*ODD_TEXTS, "One", "  indented\n\tcode  ", "a" * 5000, "漢字" * 200_000, prose("long", 400_000)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "ids")
     encoded = encode(docs.withColumn("sent", F.md5("text")), vocabulary, n_best=3)
     others = F.transform("alternatives", lambda other: apply_edits(F.col("ids"), other.edits))

@@ -3,7 +3,7 @@
 import heapq
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import accumulate, count
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,10 +49,22 @@ class Vocabulary:
         single = ranges(np.flatnonzero(unspelled), sizes[unspelled]).astype(np.int32)
         return tuple(map(np.concatenate, zip((single, single + 1, self.byte_ids[data[single]]), *found)))
 
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, whether no piece and no character can hold it together with the byte before."""
+        return self._apart.ravel()[np.roll(data, 1).astype(np.uint16) << 8 | data]
+
     def bytes_of(self, ids: np.ndarray) -> pa.Array:
         """What each id stands for; nothing if it is unknown."""
         return self._listed.take(np.where((ids >= 0) & (ids < len(self.pieces)), ids, len(self.pieces)))
 
+    @cached_property
+    def _apart(self) -> np.ndarray:
+        apart = np.ones((256, 256), bool)
+        apart[:, 0x80:0xC0] = False
+        for neighbours in {pair for piece in self.pieces for pair in pairwise(piece)}:
+            apart[neighbours] = False
+        return apart
+
     @cached_property
     def _listed(self) -> pa.Array:
         return pa.array([*self.pieces, b""], pa.binary())

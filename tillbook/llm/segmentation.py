@@ -1,8 +1,9 @@
 """Encoding texts in the pieces of a SentencePiece vocabulary, in the n best ways, and decoding them.
 
-No piece reaches from one word into the next, so a text's lattice is a chain of its words' lattices
-and each distinct word of a portion needs only one forward pass. The n best paths can leave the
-best one only in the n - 1 words where that costs least; the backward search is run over those.
+A text is cut into *words* wherever no piece could reach across, as before a space. Its lattice is a
+chain of its words' lattices, and each distinct word of a portion needs only one forward pass. The n
+best paths can leave the best one only in the n - 1 words where that costs least; the backward search
+is run over those.
 """
 
 from functools import partial
@@ -29,7 +30,7 @@ _ALTERNATIVES_TYPE = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
-    """The pieces and scores of a SentencePiece model that has byte fallback and splits at white space.
+    """The pieces and scores of a SentencePiece model that has byte fallback.
 
     A unigram model's scores are log-probabilities. A BPE model has whole numbers that only order
     its pieces; they are given the probabilities of Zipf's law in that order. Its best path is then
@@ -40,8 +41,8 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     silent = [model.is_control(at) or model.is_unknown(at) or model.is_unused(at) for at in ids]
     pieces = [b"" if silent[at] else model.id_to_piece(at).replace(_SPACE_MARK, " ").encode() for at in ids]
-    if not all(map(model.is_byte, byte_ids)) or any(b" " in piece.lstrip(b" ") for piece in pieces):
-        raise ValueError(f"{model_file} lacks byte fallback, or has pieces that span words")
+    if not all(map(model.is_byte, byte_ids)):
+        raise ValueError(f"{model_file} lacks byte fallback")
     for byte, at in enumerate(byte_ids):
         pieces[at] = bytes([byte])
 
@@ -92,7 +93,7 @@ def apply_edits(ids: Column, edits: Column) -> Column:
 
 def segment(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> pa.Array:
     """The encoding of each text of a portion."""
-    words, text_offsets = _split(texts)
+    words, text_offsets = _split(texts, vocabulary)
     coded = words.dictionary_encode()
     lattice, word = Lattice(coded.dictionary, vocabulary), coded.indices.to_numpy()
     lengths = np.diff(lattice.offsets)[word]
@@ -121,12 +122,11 @@ def spell(rows: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, each with the spaces before it, and where each text's words start among them."""
+def _split(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray]:
+    """All words, and where each text's words start among them."""
     filled = pc.binary_length(texts).fill_null(0).to_numpy() > 0
     data, offsets = flat_bytes(texts.filter(filled), before=b" ")
-    is_space = data == ord(" ")
-    begins_word = np.append(is_space & ~np.roll(is_space, 1), True)
+    begins_word = np.append(vocabulary.word_starts(data), True)
     begins_word[offsets] = True
     cuts = np.flatnonzero(begins_word)
     return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)[offsets_of(filled)]
