@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import with_clashing_columns
-from tillbook.llm.pivot_search import PivotTable, top_inner_products
+from tillbook.llm.pivot_search import PivotTable, quantised, top_inner_products
 
 
 def assert_like_brute_force(spark, queries, candidates, k, **options):
@@ -48,3 +48,8 @@ def test_bounds_hold_and_spare_most_candidates_of_clustered_vectors():
         assert (table.upper_bounds(query) >= vectors @ query).all()
         assert table.search(query, 5, without=-1)[1].tolist() == sorted(vectors @ query, reverse=True)[:5]
     assert table.evaluated < 0.1 * 20 * 4000
+
+
+def test_components_are_rounded_down_and_huge_ones_stop_at_the_limit(spark):
+    floats = spark.createDataFrame([([0.5, -0.001, 3e38],), ([float("nan")],), ([None],)], "vector array<float>")
+    assert rows_of(floats.select(quantised(floats.vector))) == [([128, -1, 2**63 - 1],), (None,), (None,)]

@@ -53,8 +53,8 @@ def top_inner_products(
 
     def tiled(rows: DataFrame, other_block: str, blocks: int) -> DataFrame:
         copies = rows.withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))))
-        # A fixed number of tasks, because Spark would size them by their bytes and not by their pairs.
-        return copies.select(tile.alias("tile"), "vec_id", "vector").repartition(tasks, "tile")
+        # Tiles are dealt to a fixed number of tasks in turn. Spark would size tasks by their bytes, not their pairs.
+        return copies.select(tile.cast("int").alias("tile"), "vec_id", "vector").repartitionById(tasks, "tile")
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered, k, pivots)
