@@ -153,6 +153,18 @@ def test_a_third_load_opens_no_file_of_the_first_two(spark, tmp_path):
         table.catch_up(star, path)
 
 
+def test_a_merged_file_may_vanish_only_if_files_are_archived(spark, tmp_path):
+    table, star, path = WeeklyTable(spark, str(tmp_path / "out")), make_star(spark, []), SALES.path(str(tmp_path))
+    merged = deliver(tmp_path, SALES, [sale("1")])
+    table.catch_up(star, path)
+    merged.rename(tmp_path / "archive.parquet")
+    deliver(tmp_path, SALES, [sale("2")])
+    with pytest.raises(ChangedFileError, match=merged.name):
+        table.catch_up(star, path)
+    table.catch_up(star, path, archived=True)
+    assert table.read().first().sale_rows == 2
+
+
 def test_a_replayed_amendment_writes_nothing_and_a_new_one_only_its_range(spark, tmp_path):
     ledger = SalesLedger(long_history(spark), str(tmp_path))
     first = [amendment(1, "10000", minute=5), amendment(2, "5000000", minute=5)]

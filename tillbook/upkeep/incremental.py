@@ -45,29 +45,32 @@ class WeeklyTable:
         """Add ``star.sales`` to the weeks in which they were made. A replayed load changes nothing."""
         self._table.accumulate(star.totals(star.all_sales(), SERIES_WEEK, _MEASURES), SERIES_WEEK, _MEASURES, load)
 
-    def catch_up(self, star: Star, sales_path: str, loads: int = 1) -> None:
+    def catch_up(self, star: Star, sales_path: str, loads: int = 1, archived: bool = False) -> None:
         """Merge the Parquet files under ``sales_path`` that are new, whenever their sales were received.
 
         The new files are recorded, totalled in one pass into ``loads`` equal spans of arrival time,
         and then merged load by load. After a stop, the next call goes on from the step that was
         reached. Files that have been merged are not opened again; one whose size has changed is an error.
+        So is one that is gone, since its sales may have been rewritten into a new file, unless
+        ``archived`` says that merged files are simply moved away.
         """
         if not 1 <= loads <= _MAX_LOADS:
             raise ValueError(f"loads must be between 1 and {_MAX_LOADS}")
         self._finish_backlog(star, loads)
-        new = self._new_files(star.spark, sales_path)
+        new = self._new_files(star.spark, sales_path, archived)
         if not new.isEmpty():
             backlog = (self._files.last_applied(_BACKLOG) or 0) + 1
             self._files.append(new.withColumn("backlog", F.lit(backlog)), Load(_BACKLOG, backlog))
             self._finish_backlog(star, loads)
 
-    def _new_files(self, spark: SparkSession, sales_path: str) -> DataFrame:
+    def _new_files(self, spark: SparkSession, sales_path: str, archived: bool) -> DataFrame:
         listing = spark.read.format("binaryFile").load(sales_path)
         present = listing.select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("bytes"))
         known = self._files.read().select("file", F.col("bytes").alias("merged_bytes"))
-        new = save_table(present.join(known, "file", "left").where("bytes IS DISTINCT FROM merged_bytes"))
+        compared = present.join(known, "file", "left" if archived else "full")
+        new = save_table(compared.where("bytes IS DISTINCT FROM merged_bytes"))
         if changed := new.where("merged_bytes IS NOT NULL").first():
-            raise ChangedFileError(f"{changed.file} has changed since it was merged; deliver new sales in new files")
+            raise ChangedFileError(f"{changed.file} has changed or gone since it was merged")
         return new
 
     def _finish_backlog(self, star: Star, loads: int) -> None:
@@ -91,9 +94,9 @@ def _totals_by_load(star: Star, first_load: int, loads: int) -> DataFrame:
 
 
 def weekly_totals_incremental(
-    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
+    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3, archived: bool = False
 ) -> DataFrame:
     """Merge the sales files that the stored weekly table lacks into it, load by load, and return it."""
     table = WeeklyTable(spark, output or scratch_path(spark))
-    table.catch_up(Star.from_folder(spark, data_dir), SALES.path(data_dir), loads)
+    table.catch_up(Star.from_folder(spark, data_dir), SALES.path(data_dir), loads, archived)
     return money_as_double(table.read())
