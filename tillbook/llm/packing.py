@@ -126,6 +126,8 @@ def _pack(
         offsets = offsets_of([sum(piece.length for piece in sequence) for sequence in sequences])
         places = pa.array([list(_places(sequence)) for sequence in sequences], pa.list_(_PLACE_TYPE))
         yield pa.record_batch({"ids": pa.ListArray.from_arrays(offsets, ids), "pieces": places})
+    # The worker lives on, and Arrow would keep what it has freed from the tasks of later jobs.
+    pa.default_memory_pool().release_unused()
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, size: int, end_id: int) -> Iterator[Piece]:
