@@ -160,7 +160,9 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert rows == {("1", " 2 ", "3", None, "", '0,"1'), ("1", "2", "3", "4", "5", "06")}
 
 
-def test_many_files_in_many_column_orders_need_one_scan(spark, tmp_path):
+@pytest.mark.parametrize("small_bytes", [0, 1000])
+def test_many_files_in_many_column_orders_need_one_scan(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr("tillbook.sources.csv_files.SMALL_FILE_BYTES", small_bytes)
     for number, order in enumerate(list(permutations(SALES.text_columns))[::18]):
         (tmp_path / f"{number}.csv").write_text(f"\n{','.join(order).upper()}\n{','.join(order)}\n")
     sales = SALES.read_csv(spark, str(tmp_path), strict=True)

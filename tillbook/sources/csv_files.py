@@ -1,12 +1,11 @@
 """Reading CSV inputs as untrimmed text, by header name in any case or order.
 
-A first job reads just the header of each file. All files are then scanned together by position, and
+A first job finds the header of each file. All files are then scanned together by position, and
 each row takes its columns from the places that its own file's header gives.
 """
 
 import csv
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
 
 from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -23,7 +22,13 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "as_written",
 }
 # When opening a file costs as much as a whole task may read, no two files share a task.
-_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "64g", "spark.sql.files.openCostInBytes": "64g"}
+_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "64g",
+    "spark.sql.files.openCostInBytes": "64g",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+# Below this size, reading a file to its end costs less than a task of its own.
+SMALL_FILE_BYTES = 16 * 1024 * 1024
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 
@@ -99,16 +104,27 @@ def _read_lines(
 def _file_layouts(spark: SparkSession, path: str, names: Sequence[str]) -> RDD:
     """A pair for each file that has a header: its width followed by the place of each name, and the file.
 
-    This is an RDD because only there can a task stop reading after its first row.
+    This is an RDD because only there can the task of a large file stop reading after its first row.
     """
 
-    def layout(lines: Iterable[Row]) -> Iterator[tuple]:
-        for line, file, block_start in islice(lines, 1):
+    def layouts(lines: Iterable[Row]) -> Iterator[tuple]:
+        for file, line, block_start, is_alone in lines:
             if block_start == 0:
                 header = next(csv.reader([line.lower()]))
                 if doubled := [name for name in names if header.count(name) > 1]:
                     raise ValueError(f"{file} has more than one column named {', '.join(doubled)}")
                 yield (len(header), *(header.index(name) if name in header else None for name in names)), file
-
-    text = session_with(spark, _FILE_PER_TASK).read.text(path).where(F.trim("value") != "")
-    return text.select("value", "_metadata.file_path", "_metadata.file_block_start").rdd.mapPartitions(layout)
+            if is_alone:
+                return
+
+    def text(session: SparkSession) -> DataFrame:
+        return session.read.text(path).where(F.trim("value") != "").select("value", "_metadata.*")
+
+    is_small = F.col("file_size") < SMALL_FILE_BYTES
+    large = text(session_with(spark, _FILE_PER_TASK)).where(~is_small)
+    first_line = F.min_by("value", "order").alias("value")
+    numbered = text(spark).where(is_small).withColumn("order", F.monotonically_increasing_id())
+    small = numbered.groupBy("file_path", "file_block_start").agg(first_line)
+    columns = "file_path", "value", "file_block_start"
+    lines = large.select(*columns, F.lit(True)).rdd.union(small.select(*columns, F.lit(False)).rdd)
+    return lines.mapPartitions(layouts)
