@@ -132,7 +132,9 @@ def _pack(
 
 def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, size: int, end_id: int) -> Iterator[Piece]:
     for batch in batches:
-        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+        texts = encoder.encode(batch["text"])
+        pa.default_memory_pool().release_unused()
+        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), texts):
             ids = np.append(encoded.values, np.int32(end_id))
             for number, start in enumerate(range(0, len(ids), size)):
                 part = ids[start : start + size]
