@@ -1,6 +1,7 @@
 """Chat formatting by hand and by round trip. All conversations are made up."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -10,6 +11,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, records, with_clashing_columns
 from tillbook.llm.chat import Template, digest_conversations, format_conversations
 from tillbook.llm.jobs import CONVERSATIONS
+from tillbook.sources.scratch import session_with
 
 
 def turns(spark, rows):
@@ -56,6 +58,24 @@ def test_hostile_texts_and_very_long_conversations_are_read_back(spark, template
     assert not any(control in row.text for row in written for control in template.reserved)
 
 
+@pytest.mark.parametrize(("conv_id", "turn", "texts"), [(None, 0, 4000), (1, None, 1)])
+def test_a_crowded_turn_number_is_shared_among_the_tasks(spark, conv_id, turn, texts):
+    rows = [(conv_id, turn, "assistant", f"answer {n % texts}") for n in range(4000)]
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    formatted = format_conversations(turns(session, rows).repartition(8), max_turns=100)
+    by_task = Counter()
+    for task, text in formatted.select(F.spark_partition_id(), "text").collect():
+        by_task[task] += text.count("answer")
+    assert by_task.total() == len(rows) and max(by_task.values()) < len(rows) / 3
+    assert rows_of(digest_conversations(formatted).drop("formatted_chars")) == list(plain_digests(rows))
+
+
+def test_digests_format_short_and_long_conversations_once_each(spark, capsys):
+    rows = [(1, 0, "user", "hello"), *((2, turn, "user", "again") for turn in range(3))]
+    digest_conversations(format_conversations(turns(spark, rows), max_turns=2)).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == len(["short", "long", "digest of the long"])
+
+
 def test_no_turns_give_no_records(spark):
     assert digest_conversations(format_conversations(turns(spark, []))).collect() == []
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import (
@@ -24,12 +24,10 @@ from tillbook.llm.batches import (
     whole_groups,
 )
 from tillbook.llm.frames import ship_library
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import with_membership
 from tillbook.sources.scratch import save_table
 
-_RECORD = ["conv_id", "stretch", "chunk"]
-_SPANS = "array<struct<start int, length int>>"
-_FORMATTED = f"conv_id bigint, stretch bigint, chunk bigint, text string, loss_spans {_SPANS}"
+_FORMATTED = "conv_id bigint, text string, loss_spans array<struct<start int, length int>>"
 _DIGESTS = {
     "conv_id": "bigint",
     "n_turns": "bigint",
@@ -89,29 +87,32 @@ def format_conversations(
     Repeated rows are repeated turns, and rows without a ``conv_id`` form one conversation.
 
     A conversation is one record, with a null ``part``, unless it has over ``max_turns`` rows. Then
-    it is formatted by many tasks as records of at most that many turns, which ``part`` puts in order.
+    it is formatted by many tasks, even if all its rows are alike, as records of at most that many
+    turns, which ``part`` puts in order. Where those are cut can differ from run to run.
     """
+    if max_turns < 1:
+        raise ValueError("max_turns must be positive")
     ship_library(turns.sparkSession)
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
+    escaped = [template.escape(F.col(name)).alias(name) for name in ("role", "text")]
+    learned = (F.col("role") == learned_role).alias("learned")
+
+    def formatted(dealt: DataFrame, part_turns: int | None = None) -> DataFrame:
+        ordered = dealt.sortWithinPartitions(*order).select("conv_id", *escaped, learned)
+        records = ordered.mapInArrow(partial(_records, template=template, part_turns=part_turns), _FORMATTED)
+        part = F.monotonically_increasing_id() if part_turns else F.lit(None).cast("long")
+        return records.select("conv_id", part.alias("part"), "text", "loss_spans")
+
     rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text").fillna("")
     # As a struct, a null id equals itself.
     rows = rows.withColumn("conversation", F.struct("conv_id"))
     long_ones = save_table(rows.groupBy("conversation").count().where(F.col("count") > max_turns))
-    stretch = F.coalesce(F.floor(F.col("turn") / max_turns), F.lit(np.iinfo(np.int64).max))
-    order = Window.partitionBy("conv_id", "stretch").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    ordered = (
-        lookup(rows, long_ones, "conversation")
-        .withColumn("stretch", F.when(F.isnotnull("count"), stretch))
-        .withColumn("chunk", F.floor((F.row_number().over(order) - 1) / max_turns))
-        .sortWithinPartitions("conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text")
-        .select(
-            *_RECORD,
-            *(template.escape(F.col(name)).alias(name) for name in ("role", "text")),
-            (F.col("role") == learned_role).alias("learned"),
-        )
-    )
-    part = F.when(F.isnotnull("stretch"), F.struct("stretch", "chunk")).alias("part")
-    records = ordered.mapInArrow(partial(_records, template=template), _FORMATTED)
-    return records.select("conv_id", part, "text", "loss_spans")
+    if long_ones.isEmpty():
+        return formatted(rows.repartition("conv_id"))
+    marked = with_membership(rows, long_ones, "conversation", "divided")
+    # The partition that a row comes from spreads out even exact copies, and a retried task reproduces it.
+    divided = marked.where("divided").withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    return formatted(marked.where("NOT divided").repartition("conv_id")).unionByName(formatted(divided, max_turns))
 
 
 def digest_conversations(formatted: DataFrame, template: Template = Template()) -> DataFrame:
@@ -164,9 +165,10 @@ def _segment_offsets(segments: list[str | pa.Array], rows: int, measure: Callabl
     return offsets_of(lengths)
 
 
-def _records(batches: Iterable[pa.RecordBatch], template: Template) -> Iterator[pa.RecordBatch]:
-    for turns in whole_groups(batches, _RECORD):
-        records = group_offsets(turns, _RECORD)
+def _records(batches: Iterable[pa.RecordBatch], template: Template, part_turns: int | None) -> Iterator[pa.RecordBatch]:
+    """A record for each conversation, or with ``part_turns`` for each stretch of at most that many of its turns."""
+    for turns in batches if part_turns else whole_groups(batches, ["conv_id"]):
+        records = np.union1d(group_offsets(turns, ["conv_id"]), np.arange(0, len(turns), part_turns or len(turns)))
         segments = [template.turn_start, turns["role"], template.text_start, turns["text"], template.turn_end]
         characters = _segment_offsets(segments, len(turns), pc.utf8_length)[:-1].reshape(len(turns), -1)
         turn_start, _, _, text_start, text_end = characters.T.astype(np.int32)
@@ -174,7 +176,7 @@ def _records(batches: Iterable[pa.RecordBatch], template: Template) -> Iterator[
         start, length = text_start - np.repeat(turn_start[records[:-1]], np.diff(records)), text_end - text_start
         spans = pa.StructArray.from_arrays([start[learned], length[learned]], ["start", "length"])
         yield (
-            turns.select(_RECORD)
+            turns.select(["conv_id"])
             .take(records[:-1])
             .append_column("text", assemble(segments, records))
             .append_column("loss_spans", pa.ListArray.from_arrays(offsets_of(learned)[records], spans))
