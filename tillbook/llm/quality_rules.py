@@ -1,5 +1,6 @@
 """Quality rules for single documents, and verdicts on the hosts that they come from. All in Spark SQL functions."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from tillbook.sources.scratch import save_table
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_START_BITS = 32
 # The prior counts for at least and at most this many documents of a host.
 _PRIOR_STRENGTH = (2.0, 1000.0)
 
@@ -86,7 +88,11 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
     """Each document is measured within its own row, so nothing is shuffled."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    split = rows.withColumns({"words": words_of(text), "lines": lines}).withColumn("windows", _sorted_windows())
+    split = (
+        rows.withColumns({"words": words_of(text), "lines": lines})
+        .withColumn("marks", _sorted_marks())
+        .withColumn("windows", _sorted_suspects())
+    )
     figures = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -97,19 +103,40 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
     return split.select(*rows.columns, *(figure.cast("long").alias(name) for name, figure in figures.items()))
 
 
-def _sorted_windows() -> Column:
-    def window(_: Column, at: Column) -> Column:
-        phrase = F.concat_ws(" ", *(F.get("words", at + step) for step in range(_WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), at.alias("start"))
+def _sorted_marks() -> Column:
+    """A number for each window, with a hash of its words above its start. Numbers sort much faster than phrases."""
+
+    def mark(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window_words(start)), _START_BITS).bitwiseOR(start)
 
     starts = F.slice("words", 1, F.greatest(F.size("words") - _WINDOW_WORDS + 1, F.lit(0)))
-    return F.sort_array(F.transform(starts, window))
+    return F.sort_array(F.transform(starts, mark))
 
 
-def _words_in_repeated_windows() -> Column:
-    def has_twin(window: Column, at: Column) -> Column:
-        return (window.phrase == F.get("windows", at - 1).phrase) | (window.phrase == F.get("windows", at + 1).phrase)
+def _sorted_suspects() -> Column:
+    """The ``phrase`` and ``start`` of each window that shares its hash. Only these can repeat."""
+
+    def window(mark: Column) -> Column:
+        start = mark.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window_words(start)).alias("phrase"), start.alias("start"))
 
-    repeated = F.filter("windows", has_twin)
+    return F.sort_array(F.transform(_twins("marks", lambda mark: F.shiftright(mark, _START_BITS)), window))
+
+
+def _words_in_repeated_windows() -> Column:
+    repeated = _twins("windows", lambda window: window.phrase)
     covered = F.transform(repeated, lambda window: F.sequence(window.start, window.start + _WINDOW_WORDS - 1))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _window_words(start: Column) -> list[Column]:
+    return [F.get("words", start + step) for step in range(_WINDOW_WORDS)]
+
+
+def _twins(items: str, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array whose key a neighbour has too."""
+
+    def has_twin(item: Column, at: Column) -> Column:
+        return (key(item) == key(F.get(items, at - 1))) | (key(item) == key(F.get(items, at + 1)))
+
+    return F.filter(items, has_twin)
