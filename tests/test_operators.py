@@ -12,7 +12,8 @@ from tests.builders import calendar_rows, date_id, frame
 from tests.compare import assert_same_rows, rows_of
 from tillbook.operators import ranking
 from tillbook.operators.calendar import season_days, with_dates
-from tillbook.operators.joins import as_of, fits_broadcast, lookup
+from tillbook.operators.joins import as_of, fits_broadcast, lookup, with_repeated_key
+from tillbook.sources.scratch import session_with
 from tillbook.sources.tables import CALENDAR
 
 
@@ -50,6 +51,16 @@ def test_a_season_starts_only_where_the_number_falls(spark):
     assert [row.season_start.day for row in seasons] == [1, 1, 3, 3, 3, 3, 3, 8]
 
 
+def test_repeated_keys_are_found_across_partitions_and_a_crowded_one_is_spread(spark):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 90_000)
+    rows = session.range(0, 120_000, numPartitions=8).withColumn("key", key)
+    found = rows_of(with_repeated_key(rows, "key").select("id", "key", F.spark_partition_id()))
+    expected = [n for n in range(120_000) if n % 3 == 0 or (n % 3 == 1 and n % 90_000 < 30_000)]
+    assert sorted(n for n, _, _ in found) == expected
+    assert max(Counter(task for _, key, task in found if key == -1).values()) <= 20_000
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_lookup_spreads_crowded_and_null_keys_without_changing_the_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 1000).cast("string")

@@ -56,6 +56,18 @@ def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) ->
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key, if not null, another row has too, found in one shuffle.
+
+    A crowded key is known to repeat, so its rows need not meet and are spread over several tasks.
+    """
+    keyed = rows.where(F.isnotnull(key))
+    salt = F.spark_partition_id() % F.col("salts")
+    spread = keyed.join(_crowded_keys(keyed, [key]), key, "left").withColumn("salt", salt)
+    counted = spread.withColumn("key_rows", F.count("*").over(Window.partitionBy(key, "salt")))
+    return counted.where((F.col("key_rows") > 1) | F.isnotnull("salt")).select(*rows.columns)
+
+
 def lookup_for_totals(
     sales: DataFrame, dimension: DataFrame, key: str, keep: Sequence[str], measures: Sequence[Measure]
 ) -> DataFrame:

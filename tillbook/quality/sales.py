@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import money_as_double, total
-from tillbook.operators.joins import broadcast_if_small, with_membership
+from tillbook.operators.joins import broadcast_if_small, with_membership, with_repeated_key
 from tillbook.operators.measures import FIRST_RECEIVED, LAST_RECEIVED, NET_SALES, SALE_ROWS, summarize
 from tillbook.operators.star import Star, with_amount_and_units
 from tillbook.sources.scratch import save_table
@@ -55,10 +55,9 @@ def find_unmatched_ids(star: Star) -> DataFrame:
 def find_repeats(sales: DataFrame) -> DataFrame:
     """Each ``saleid`` with several rows: its distinct versions, and what surplus copies add.
 
-    Few ids repeat, so they are found from the id column alone before whole rows are compared.
+    Few ids repeat, so the others are dropped before whole rows are compared.
     """
-    repeated_ids = save_table(sales.groupBy("saleid").count().where(F.col("count") > 1).select("saleid"))
-    repeats = with_membership(sales, repeated_ids, "saleid", "repeated").where("repeated")
+    repeats = with_repeated_key(sales, "saleid")
     versions = with_amount_and_units(summarize(repeats, SALE_COLUMNS, [SALE_ROWS, FIRST_RECEIVED, LAST_RECEIVED]))
     surplus = F.col("sale_rows") - 1
     return versions.groupBy("saleid").agg(
