@@ -1,6 +1,7 @@
 """The corpus jobs against their SQL, and on odd and empty tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tillbook.catalog import own_sql
@@ -30,6 +31,15 @@ def test_job_answers_for_every_odd_document_and_for_none(spark, odd_corpus, empt
     assert job(spark, empty_corpus).collect() == []
 
 
+def test_one_file_is_dealt_to_all_tasks_but_several_are_not_shuffled(spark, large_dir, tmp_path, capsys):
+    dealt = jobs.read_documents(spark, large_dir)
+    by_task = [row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(by_task) == 8 and sum(by_task) == jobs.DOCUMENTS.read(spark, large_dir).count()
+    dealt.write.parquet(jobs.DOCUMENTS.path(str(tmp_path)))
+    jobs.read_documents(spark, str(tmp_path)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_a_missing_tokenizer_folder_is_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR", raising=False)
     assert jobs.tokenizer_path("a.json", "/models") == "/models/a.json"

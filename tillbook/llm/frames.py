@@ -9,11 +9,14 @@ from weakref import WeakSet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import estimated_bytes
 from tillbook.sources.files import Files
-from tillbook.sources.scratch import in_session, save_table, scratch_path, session_with
+from tillbook.sources.scratch import in_session, save_table, scratch_path, session_with, shuffle_partitions
 
 _PACKAGE = Path(__file__).parents[1]
 _DRAWS = 1 << 53
+_ROW_GROUP_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 1 << 20
 _SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
@@ -46,6 +49,18 @@ def draw(*values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(_DRAWS)) / _DRAWS
 
 
+def spread_single_file(table: DataFrame, key: str) -> DataFrame:
+    """Deal out the rows of a table that is one file of about one row group, which a single task would read.
+
+    Working on a text costs far more than moving it. Any other table is left as it is, and never shuffled.
+    """
+    size = estimated_bytes(table)
+    tasks = min(size // _LEAST_TASK_BYTES, shuffle_partitions(table.sparkSession))
+    if tasks > 1 and size <= _ROW_GROUP_BYTES and len(table.inputFiles()) == 1:
+        return table.repartition(tasks, key)
+    return table
+
+
 def save_in_small_batches(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like ``save_table``, for rows so large that Spark's usual batches would crowd the executors' memory."""
     spark = rows.sparkSession

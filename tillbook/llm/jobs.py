@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import segmentation
 from tillbook.llm.boosting import Forest
+from tillbook.llm.frames import spread_single_file
 from tillbook.llm.language_id import fit_language_model, identify_languages
 from tillbook.llm.packing import list_pieces, pack_documents
 from tillbook.llm.pivot_search import quantised, top_inner_products
@@ -45,28 +46,33 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents of a data folder, in several partitions even if they are stored as one."""
+    return spread_single_file(DOCUMENTS.read(spark, data_dir), "doc_id")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id of its group of near duplicates."""
-    groups = near_duplicate_groups(DOCUMENTS.read(spark, data_dir), shingle_words=3, radius=2)
+    groups = near_duplicate_groups(read_documents(spark, data_dir), shingle_words=3, radius=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's four best segmentations, and whether the best one decodes to its text."""
     vocabulary = segmentation.load_vocabulary(tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    encoded = segmentation.encode(DOCUMENTS.read(spark, data_dir), vocabulary, n_best=4)
+    encoded = segmentation.encode(read_documents(spark, data_dir), vocabulary, n_best=4)
     return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "alternatives", "round_trip")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the rules for documents and for their sources keep it."""
-    judged = apply_quality_rules(DOCUMENTS.read(spark, data_dir).select("doc_id", "text", "source"), keep_text=False)
+    judged = apply_quality_rules(read_documents(spark, data_dir).select("doc_id", "text", "source"), keep_text=False)
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "source", "host_failure_rate", "host_blocked")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has seen nothing of the fifth that is held out."""
-    documents = DOCUMENTS.read(spark, data_dir).withColumn("held_out", _fold(5) == 0)
+    documents = read_documents(spark, data_dir).withColumn("held_out", _fold(5) == 0)
     model = fit_language_model(documents.where(~F.col("held_out")))
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -99,18 +105,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(spark: SparkSession, data_dir: str) -> Forest:
     """The quality classifier of a data folder. The labels of a third of the documents are held out."""
     labels = LABELS.read(spark, data_dir).where(_fold(3) != 1).withColumnRenamed("quality", "label")
-    return fit_quality_model(DOCUMENTS.read(spark, data_dir), labels)
+    return fit_quality_model(read_documents(spark, data_dir), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and whether its label was held out."""
-    scored = score_quality(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"), quality_model(spark, data_dir))
+    scored = score_quality(read_documents(spark, data_dir).select("doc_id", "text"), quality_model(spark, data_dir))
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
 
 
 def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many words lie in 50-word passages of earlier ones, and a digest of the rest."""
-    cut = remove_repeats(DOCUMENTS.read(spark, data_dir), min_words=50).withColumn("kept", words_of("text"))
+    cut = remove_repeats(read_documents(spark, data_dir), min_words=50).withColumn("kept", words_of("text"))
     n_words, digest = F.size("kept") + F.col("n_removed"), F.sha2(F.array_join("kept", " "), 256)
     return cut.select("doc_id", n_words.alias("n_words"), "n_removed", digest.alias("kept_sha256"))
 
