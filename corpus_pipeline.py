@@ -66,7 +66,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents and list the packed pieces. The sequences go to ``output``."""
     *cleaning, (_, pack) = STAGES
-    docs = jobs.DOCUMENTS.read(spark, sf_dir)
+    docs = jobs.read_documents(spark, sf_dir)
     for _, stage in cleaning:
         docs = save_freeing_shuffles(stage(spark, docs, sf_dir))
     return pack(spark, docs, sf_dir, output)
