@@ -37,7 +37,7 @@ def test_turns_are_marked_escaped_and_masked(spark):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("template", [Template(), Template("«who»", "«says»", "«done»\n", reserved=("[x]",))])
+@pytest.mark.parametrize("template", [Template(), Template("«who»", "«says»", "«done»\n", ("[x]", "^y", "-z"))])
 def test_hostile_texts_and_very_long_conversations_are_read_back(spark, template):
     rng = random.Random(0)
     parts = [*template.controls, *(control[:-1] for control in template.controls), "\\", "\n", ">", "$0", "é"]

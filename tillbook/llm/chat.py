@@ -61,7 +61,9 @@ class Template(NamedTuple):
         if any(len(control) < 2 or "\\" in control or openers & set(control[1:]) for control in self.controls):
             raise ValueError(f"the control strings {self.controls} cannot be escaped reversibly")
         openings = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls)
-        return F.regexp_replace(text, "|".join([r"\\", *openings]), r"$0\\")
+        starters, escapable = re.escape("".join(["\\", *sorted(openers)])), "|".join([r"\\", *openings])
+        # Most characters start nothing, and one test spares them all the alternatives.
+        return F.regexp_replace(text, f"(?=[{starters}])(?:{escapable})", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
