@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -63,6 +64,14 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), calendar_days=[], product_master=[], store_master=[])
 
 
+@pytest.fixture
+def scratch_folder(tmp_path_factory: pytest.TempPathFactory, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """An empty folder that takes all scratch space of one test."""
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr("tillbook.sources.scratch.shared_folder", lambda spark: folder.as_uri())
+    return folder
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make the growing tables count as too large to broadcast, as they are on a big cluster."""

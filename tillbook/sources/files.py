@@ -59,3 +59,8 @@ class Files:
         self.require_absent(path)
         self._client.mkdirs(self._path(path))
         self._client.deleteOnExit(self._path(path))
+
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove such a folder early, and take it off the list that is kept for the end of the application."""
+        self.remove(path)
+        self._client.cancelDeleteOnExit(self._path(path))

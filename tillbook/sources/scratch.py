@@ -6,12 +6,16 @@ Intermediate results are written there rather than kept on executors, so they ou
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.files import Files
 
+_innermost_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session, all on one machine, may go without one."""
@@ -49,13 +53,30 @@ def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
         session.catalog.dropGlobalTempView(name)
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A path that does not exist yet. What is written there lasts until the application ends."""
+def scratch_path(spark: SparkSession, scoped: bool = True) -> str:
+    """A path that does not exist yet.
+
+    What is written there lasts until the application ends or, if ``scoped``, the enclosing ``scratch_scope``.
+    """
     folder = f"{shared_folder(spark)}/tillbook-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
+    files, scope = Files(spark, folder), _innermost_scope.get()
+    files.make_temporary_folder(folder)
+    if scoped and scope is not None:
+        scope.callback(files.remove_temporary_folder, folder)
     return f"{folder}/data"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When a block or a decorated function ends, free the scratch space that this thread took within it.
+
+    For work that an application repeats, such as a stream's batches. Its results must be written elsewhere.
+    """
+    with ExitStack() as scope:
+        scope.callback(_innermost_scope.reset, _innermost_scope.set(scope))
+        yield
+
+
 def save_table(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back.
 
@@ -83,11 +104,11 @@ def save_freeing_shuffles(rows: DataFrame, path: str | None = None) -> DataFrame
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in scratch space for the length of a block only. What is made of them must be saved within it."""
-    path = scratch_path(rows.sparkSession)
+    path = scratch_path(rows.sparkSession, scoped=False)
     try:
         yield save_freeing_shuffles(rows, path)
     finally:
-        Files(rows.sparkSession, path).remove(path)
+        Files(rows.sparkSession, path).remove_temporary_folder(dirname(path))
 
 
 @contextmanager

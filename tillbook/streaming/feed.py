@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources.files import Files
-from tillbook.sources.scratch import shuffle_partitions
+from tillbook.sources.scratch import scratch_scope, shuffle_partitions
 from tillbook.sources.tables import Table
 from tillbook.upkeep.stored import Load, StoredTable
 
@@ -59,6 +59,7 @@ class Feed(ABC):
         for that many versions of a table.
         """
 
+        @scratch_scope()
         def take(batch: DataFrame, number: int) -> None:
             self.take(batch, Load("stream", number))
             for table in vars(self).values():

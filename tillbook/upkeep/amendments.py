@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.changes import AMENDMENT_ORDER, latest_amendments
 from tillbook.operators.joins import fits_broadcast, with_membership
-from tillbook.sources.scratch import save_table, scratch_path
+from tillbook.sources.scratch import save_table, scratch_path, scratch_scope
 from tillbook.sources.tables import AMENDMENTS, SALE_COLUMNS, SALES
 from tillbook.upkeep.stored import SALE_IDS_PER_PARTITION, StoredTable, id_ranges
 
@@ -31,6 +31,7 @@ class SalesLedger:
         rows = self._or_opening(self._table.read())
         return rows.where(~F.col("voided").eqNullSafe(True)).select(*SALE_COLUMNS, "amendment_id")
 
+    @scratch_scope()
     def merge(self, amendments: DataFrame) -> None:
         """Apply amendments. Those that came before, or are older than a stored one, write nothing."""
         # Written first, so that the choice to broadcast them rests on their real size.

@@ -12,7 +12,7 @@ from tillbook.functions import csv_lines
 from tillbook.functions.numbers import money_as_double, total
 from tillbook.operators.changes import latest
 from tillbook.operators.star import with_amount_and_units
-from tillbook.sources.scratch import save_table, scratch_path
+from tillbook.sources.scratch import save_table, scratch_path, scratch_scope
 from tillbook.sources.tables import SALE_COLUMNS, SALES_FILES
 from tillbook.upkeep.stored import StoredTable, id_ranges
 
@@ -97,6 +97,7 @@ class DeliveryTables:
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, by_file)
         self.receipts = StoredTable(spark, f"{folder}/receipts", _RECEIPT_SCHEMA)
 
+    @scratch_scope()
     def load(self, files: DataFrame) -> None:
         """Load the files that have no receipt yet, in place of those that they supersede.
 

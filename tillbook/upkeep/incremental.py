@@ -11,7 +11,7 @@ from tillbook.functions.labels import SERIES_WEEK
 from tillbook.functions.numbers import MONEY_TOTAL, money_as_double
 from tillbook.operators.measures import LAST_RECEIVED, SALE_ROWS, Measure
 from tillbook.operators.star import Star
-from tillbook.sources.scratch import save_table, scratch_path
+from tillbook.sources.scratch import save_table, scratch_path, scratch_scope
 from tillbook.sources.tables import SALES
 from tillbook.upkeep.stored import Load, StoredTable
 
@@ -45,6 +45,7 @@ class WeeklyTable:
         """Add ``star.sales`` to the weeks in which they were made. A replayed load changes nothing."""
         self._table.accumulate(star.totals(star.all_sales(), SERIES_WEEK, _MEASURES), SERIES_WEEK, _MEASURES, load)
 
+    @scratch_scope()
     def catch_up(self, star: Star, sales_path: str, loads: int = 1, archived: bool = False) -> None:
         """Merge the Parquet files under ``sales_path`` that are new, whenever their sales were received.
 
