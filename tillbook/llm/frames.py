@@ -76,7 +76,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_path(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+    # An executor that replaces a lost one fetches the archive anew, so it must outlast any scope.
+    path = f"{scratch_path(spark, scoped=False)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     Files(spark, path).write_bytes(path, content.getvalue())
     context.addPyFile(path)
     _supplied_contexts.add(context)
