@@ -2,10 +2,11 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns that they were given. Each result is written to shared storage and read
-again, so losing an executor costs only the stage that is running.
+again, so losing an executor costs only the stage that is running. It is freed once the next is written.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tillbook.llm.quality_classifier import score_quality
 from tillbook.llm.quality_rules import apply_quality_rules
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.substrings import remove_repeats
-from tillbook.sources.scratch import save_freeing_shuffles
+from tillbook.sources.scratch import scratch_scope, temporary_table
 
 
 def keep_predicted_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +68,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's documents and list the packed pieces. The sequences go to ``output``."""
     *cleaning, (_, pack) = STAGES
     docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in cleaning:
-        docs = save_freeing_shuffles(stage(spark, docs, sf_dir))
-    return pack(spark, docs, sf_dir, output)
+    with ExitStack() as latest_result:
+        for _, stage in cleaning:
+            earlier_result = latest_result.pop_all()
+            with earlier_result, scratch_scope():
+                docs = latest_result.enter_context(temporary_table(stage(spark, docs, sf_dir)))
+        return pack(spark, docs, sf_dir, output)
 
 
 def main() -> None:
