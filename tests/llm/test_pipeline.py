@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, assert_carried, documents, prose, records, with_clashing_columns, write_corpus
 from tillbook.llm import jobs
+from tillbook.sources.scratch import save_table
 
 # What the operators call their results. A stage must hand on columns of these names unchanged.
 RESULT_NAMES = ["score", "predicted", "kept", "n_words", "host", "removed", "n_removed"]
@@ -56,5 +57,16 @@ def test_the_last_stage_packs_every_odd_row(spark, planted_dir):
     assert corpus_pipeline.pack_sequences(spark, docs, planted_dir).count() == len(rows)
 
 
+def test_a_stage_finds_only_the_result_before_it_still_stored(spark, planted_dir, scratch_folder, monkeypatch):
+    stored = []
+
+    def copy_twice(spark, docs, sf_dir, output=None):
+        stored.append(len(list(scratch_folder.iterdir())))
+        return save_table(save_table(docs))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", copy_twice)] * 4)
+    assert corpus_pipeline.run(spark, planted_dir).count() == 83 and stored == [0, 1, 1, 1]
+
+
 def test_no_documents_give_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
