@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows, rows_of
@@ -70,6 +71,13 @@ def test_odd_rows_come_back_out_of_the_written_sequences(spark, tmp_path, tokeni
     assert_same_rows(found, list(plain_pieces(rows, path, 64)))
 
 
+@pytest.mark.parametrize(("words", "tasks"), [(1, 1), (5000, 4)])
+def test_a_few_documents_share_a_task_only_if_they_are_short(spark, monkeypatch, words, tasks):
+    monkeypatch.setattr("tillbook.llm.packing._LEAST_TASK_BYTES", 10_000)
+    docs = spark.range(4, numPartitions=4).toDF("doc_id").withColumn("text", F.repeat(F.lit("a "), words))
+    assert len(pack_documents(docs, jobs.tokenizer_path(jobs.PACKING_TOKENIZER)).inputFiles()) == tasks
+
+
 def test_ids_stay_right_while_remembered_words_come_and_go(monkeypatch):
     monkeypatch.setattr("tillbook.llm.token_ids._REMEMBERED_BYTES", 300_000)
     tokenizer = Tokenizer.from_file(jobs.tokenizer_path(jobs.PACKING_TOKENIZER))

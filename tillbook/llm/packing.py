@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import offsets_of, owners
 from tillbook.llm.frames import save_in_small_batches, ship_library
 from tillbook.llm.token_ids import Encoder, shared_encoder
+from tillbook.sources.scratch import shuffle_partitions
 
 _PLACE = "doc_id bigint, piece int, start bigint, length bigint, offset bigint"
 _PLACE_TYPE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "offset": pa.int64()}
 )
 _SEQUENCES_PER_BATCH = 512
-# Every task leaves a sequence partly empty, so inputs are merged until a task has this many documents.
+# Every task leaves a sequence partly empty, so inputs are merged until a task has this many documents or bytes.
 _LEAST_TASK_DOCUMENTS = 1000
+_LEAST_TASK_BYTES = 8 << 20
 
 
 class Piece(NamedTuple):
@@ -62,8 +64,7 @@ def pack_documents(
         _pack, definition=Path(tokenizer_file).read_text("utf-8"), size=sequence_length, end_id=end_id, bins=open_bins
     )
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    tasks = max(documents.count() // _LEAST_TASK_DOCUMENTS, 1)
-    sequences = texts.coalesce(tasks).mapInArrow(pack, f"ids array<int>, pieces array<struct<{_PLACE}>>")
+    sequences = texts.coalesce(_filled_tasks(texts)).mapInArrow(pack, f"ids array<int>, pieces array<struct<{_PLACE}>>")
     return save_in_small_batches(sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*"), output)
 
 
@@ -115,6 +116,14 @@ def best_fit(pieces: Iterable[Piece], size: int, limit: int) -> Iterator[list[Pi
         yield bins.take_fullest()[1]
 
 
+def _filled_tasks(texts: DataFrame) -> int:
+    """How many tasks the texts can fill. Their lengths are read only if their number would leave some idle."""
+    tasks = max(texts.count() // _LEAST_TASK_DOCUMENTS, 1)
+    if tasks >= shuffle_partitions(texts.sparkSession):
+        return tasks
+    return max(tasks, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _LEAST_TASK_BYTES)
+
+
 def _pack(
     batches: Iterable[pa.RecordBatch], definition: str, size: int, end_id: int, bins: int
 ) -> Iterator[pa.RecordBatch]:
