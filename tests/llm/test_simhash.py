@@ -100,7 +100,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_dropping_near_duplicates_shuffles_the_texts_once(spark, small_dir, capsys):
+def test_dropping_near_duplicates_shuffles_the_texts_once_and_never_sorts_them(spark, small_dir, capsys):
     drop_near_duplicates(jobs.DOCUMENTS.read(spark, small_dir)).explain()
+    plan = capsys.readouterr().out
     # One shuffle of the texts, and two of the keys of the rows that stay.
-    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "ShuffledHashJoin" in plan and "Sort [row_id" not in plan

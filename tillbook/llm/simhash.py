@@ -59,8 +59,11 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.isnull("doc_id"), *_ROW_KEY))
     keepers = members.groupBy("component").agg(*(first[name].alias(name) for name in _ROW_KEY)).select(*_ROW_KEY)
     carried = Carried(documents, doc_id="doc_id", text="text")
-    rows = carried.rows.select("*", *_row_key()).dropDuplicates(_ROW_KEY)
-    return carried.restore(rows.join(keepers, _ROW_KEY))
+    rows = carried.rows.select("*", *_row_key())
+    # Merging rows sorts all texts twice, and a hash join not at all. The keys alone show whether any row repeats.
+    if not members.groupBy(*_ROW_KEY).count().where(F.col("count") > 1).isEmpty():
+        rows = rows.dropDuplicates(_ROW_KEY)
+    return carried.restore(rows.join(keepers.hint("shuffle_hash"), _ROW_KEY))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
