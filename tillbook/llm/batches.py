@@ -62,7 +62,9 @@ def in_portions(
     """A column function that applies ``function`` to one portion of its values at a time."""
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(values[rows]) for rows in portions(values, size)])
+        results = pa.concat_arrays([function(values[rows]) for rows in portions(values, size)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(apply, result_type)
 

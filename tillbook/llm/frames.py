@@ -61,10 +61,14 @@ def spread_single_file(table: DataFrame, key: str) -> DataFrame:
     return table
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, for texts whose usual batches would crowd the executors' memory."""
+    return in_session(rows, session_with(rows.sparkSession, _SMALL_BATCHES))
+
+
 def save_in_small_batches(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Like ``save_table``, for rows so large that Spark's usual batches would crowd the executors' memory."""
-    spark = rows.sparkSession
-    return in_session(save_table(in_session(rows, session_with(spark, _SMALL_BATCHES)), path), spark)
+    """Like ``save_table``, but computed in such a session. The table comes back in the caller's."""
+    return in_session(save_table(in_small_batches(rows), path), rows.sparkSession)
 
 
 def ship_library(spark: SparkSession) -> None:

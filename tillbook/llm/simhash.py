@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import group_offsets, in_portions, owners, ranges, whole_groups
 from tillbook.llm.components import LINKS, connected_components, star_links
-from tillbook.llm.frames import Carried, ship_library
+from tillbook.llm.frames import Carried, save_in_small_batches, ship_library
 from tillbook.llm.words import Words
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import save_table
@@ -145,7 +145,7 @@ def _members(documents: DataFrame, shingle_words: int, radius: int, bucket_size:
         raise ValueError("need shingle_words >= 1, radius >= 0 and bucket_size >= 2 ** radius")
     ship_library(documents.sparkSession)
     simhash = in_portions(partial(fingerprints, shingle_words=shingle_words), "bigint")
-    rows = save_table(documents.select("doc_id", *_row_key(), simhash("text").alias("fingerprint")))
+    rows = save_in_small_batches(documents.select("doc_id", *_row_key(), simhash("text").alias("fingerprint")))
     buckets = deal_into_buckets(save_table(rows.select("fingerprint").distinct()), radius, bucket_size)
     ordered = buckets.repartition("mask", "key").sortWithinPartitions("mask", "key", "fingerprint")
     parents = connected_components(ordered.mapInArrow(partial(_links, radius=radius), LINKS))

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import owners, portioned, ranges, whole_groups
-from tillbook.llm.frames import Carried, ship_library
+from tillbook.llm.frames import Carried, in_small_batches, ship_library
 from tillbook.llm.words import SPACE, WORD, Words, words_of
 from tillbook.operators.joins import lookup, with_membership
-from tillbook.sources.scratch import save_freeing_shuffles, save_table, shuffle_partitions, temporary_table
+from tillbook.sources.scratch import in_session, save_freeing_shuffles, save_table, shuffle_partitions, temporary_table
 
 # The digest tells apart different texts under one id.
 _DOCUMENT = ["doc_id", "text_digest"]
@@ -89,7 +89,8 @@ class SuffixTree:
 def _shared_suffixes(texts: DataFrame, min_words: int, stem_words: int) -> DataFrame:
     """The elected suffixes whose stem more than one document has, without their words."""
     elect = partial(_elected_suffixes, min_words=min_words, stem_words=stem_words)
-    with temporary_table(texts.mapInArrow(elect, _SUFFIXES)) as suffixes:
+    with temporary_table(in_small_batches(texts.mapInArrow(elect, _SUFFIXES))) as elected:
+        suffixes = in_session(elected, texts.sparkSession)
         stems = suffixes.groupBy("stem").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
         shared = lookup(suffixes, save_freeing_shuffles(stems.where("shared")), "stem").where("shared")
         leaf = F.struct("stem", "passage").alias("leaf")
