@@ -13,8 +13,9 @@ from tillbook.sources.scratch import save_table, scratch_path
 MAX_CATEGORIES = 100_000
 _MAX_ITERATIONS = 300
 _MAX_STARTS = 20
-# Fixed, with a sort in each, so that the seeded start does not depend on the size of the cluster.
-_FIT_PARTITIONS = 4
+# Partitions follow from the data alone, with a sort in each, so that the seeded start is the same on any cluster.
+_LEAST_FIT_PARTITIONS = 4
+_SHARES_PER_PARTITION = 1_000_000
 
 
 def category_shares(star: Star) -> DataFrame:
@@ -45,7 +46,8 @@ def assign_segments(shares: DataFrame, segments: int = 5) -> DataFrame:
         return stores.select("storeid", (place - 1).cast("int").alias("segment"))
 
     points = stores.withColumn("features", array_to_vector("profile"))
-    ordered = points.repartition(_FIT_PARTITIONS, "storeid").sortWithinPartitions("storeid")
+    partitions = max(stores.count() * len(categories) // _SHARES_PER_PARTITION, _LEAST_FIT_PARTITIONS)
+    ordered = points.repartition(partitions, "storeid").sortWithinPartitions("storeid")
     k_means = KMeans(k=segments, maxIter=_MAX_ITERATIONS, tol=1e-12, predictionCol="segment")
     for seed in range(_MAX_STARTS):
         # Profiles that are nearly alike become starting centres only after more sampling steps.
