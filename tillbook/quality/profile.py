@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import total
+from tillbook.operators.sizing import small_task_session
 from tillbook.operators.star import Star
 from tillbook.operators.uniqueness import RepeatedKeyError
-from tillbook.sources.scratch import save_table
+from tillbook.sources.scratch import in_session, save_table
 from tillbook.sources.tables import CALENDAR, PRODUCTS, SALES, STORES
 
 _KEYS = (f"{CALENDAR.name}.datekey", f"{PRODUCTS.name}.productid", f"{STORES.name}.storeid")
@@ -54,6 +55,7 @@ def _cells(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFram
 
 def input_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a profile of every input column, and fail if a dimension key comes twice."""
-    profile = save_table(profile_inputs(Star.from_folder(spark, data_dir)), output)
+    star = Star.from_folder(small_task_session(SALES.read(spark, data_dir)), data_dir)
+    profile = in_session(save_table(profile_inputs(star), output), spark)
     require_unique_keys(profile)
     return profile
