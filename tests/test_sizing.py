@@ -3,12 +3,13 @@
 import random
 import uuid
 
+import pyarrow as pa
 import pytest
 
 from tests.builders import deliver, sale, write_tables
-from tillbook import quality
+from tillbook import plans, quality
 from tillbook.operators.sizing import small_task_session
-from tillbook.sources.scratch import session_with, shuffle_partitions
+from tillbook.sources.scratch import save_table, session_with, shuffle_partitions
 from tillbook.sources.tables import SALES
 
 FILES, PRODUCTS_PER_FILE = 10, 100
@@ -65,3 +66,23 @@ def test_the_profile_divides_both_the_scan_and_the_count_of_values(one_core, bul
     assert (products.distinct_count, products.top_count) == (FILES * PRODUCTS_PER_FILE, 2)
     assert sum(count >= 4 for count in tasks) == 2
     assert one_core.conf.getAll == settings
+
+
+def test_enriched_sales_are_joined_and_written_by_several_tasks(one_core, bulky_dir, tmp_path):
+    sales = plans.enriched_sales(one_core, bulky_dir, str(tmp_path / "sales"))
+    assert sales.count() == 2 * FILES * PRODUCTS_PER_FILE
+    assert len(list((tmp_path / "sales" / "year=2018").glob("*.parquet"))) > 1
+    assert sales.sparkSession is one_core
+
+
+def test_a_partitioned_table_is_written_while_its_rows_still_come(spark, tmp_path):
+    folder = tmp_path / "table"
+
+    def note_open_folders(batches):
+        for batch in batches:
+            yield batch.append_column("folders", pa.repeat(len(list(folder.rglob("part=*"))), len(batch)))
+
+    rows = spark.range(2_000_000, numPartitions=1).selectExpr("id", "id % 3 AS part")
+    noted = rows.mapInArrow(note_open_folders, "id bigint, part bigint, folders bigint")
+    saved = save_table(noted, str(folder), partition_by=["part"])
+    assert tuple(saved.selectExpr("count_if(part = id % 3)", "max(folders)").first()) == (2_000_000, 3)

@@ -24,12 +24,15 @@ from tillbook.operators.documents import week_maps
 from tillbook.operators.joins import broadcast_if_small, lookup
 from tillbook.operators.measures import NET_SALES, SALE_ROWS, SALES_UNITS, Measure
 from tillbook.operators.periods import fill_year, pivot_weeks
+from tillbook.operators.sizing import small_task_session
 from tillbook.operators.star import Star
-from tillbook.sources.scratch import save_table
-from tillbook.sources.tables import CALENDAR
+from tillbook.sources.scratch import in_session, save_table
+from tillbook.sources.tables import CALENDAR, SALES
 
 # Plain sums, so that a week with nothing readable shows null rather than a zero that was sold.
 _WEEKLY_SUMS = (Measure("weekly_sales", "amount", F.sum), Measure("weekly_units", "units", F.sum))
+# Each task writes a file for every year, so smaller tasks would leave tiny files.
+_WRITING_TASK_BYTES = 24 * 1024 * 1024
 
 
 def with_series_key(rows: DataFrame) -> DataFrame:
@@ -80,8 +83,9 @@ def enriched_sales(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write the typed and labelled sales, partitioned by year, for drilling down from a report."""
-    sales = enrich_sales(Star.from_folder(spark, data_dir, strict))
-    return money_as_double(save_table(sales, output, partition_by=["year"]))
+    session = small_task_session(SALES.read(spark, data_dir), _WRITING_TASK_BYTES)
+    sales = enrich_sales(Star.from_folder(session, data_dir, strict))
+    return money_as_double(in_session(save_table(sales, output, partition_by=["year"]), spark))
 
 
 def weekly_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.files import Files
 
+# With a file open for each folder, a task need not sort its rows by folder. Beyond this many it sorts the rest.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 _innermost_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -81,11 +84,13 @@ def save_table(rows: DataFrame, path: str | None = None, partition_by: Sequence[
     """Write a new Parquet table and return it as read back.
 
     Without a path it goes to scratch space, which cuts the lineage of a result that is used twice.
+    Rows go to the folders of ``partition_by`` as they come, so a task does not hold them all first.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark)
     Files(spark, path).require_absent(path)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    source = in_session(rows, session_with(spark, _UNSORTED_WRITE)) if partition_by else rows
+    source.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
