@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.builders import deliver, sale, write_tables
-from tillbook import plans, quality
+from tillbook import analysis, plans, quality
 from tillbook.operators.sizing import small_task_session
 from tillbook.sources.scratch import save_table, session_with, shuffle_partitions
 from tillbook.sources.tables import SALES
@@ -86,3 +86,9 @@ def test_a_partitioned_table_is_written_while_its_rows_still_come(spark, tmp_pat
     noted = rows.mapInArrow(note_open_folders, "id bigint, part bigint, folders bigint")
     saved = save_table(noted, str(folder), partition_by=["part"])
     assert tuple(saved.selectExpr("count_if(part = id % 3)", "max(folders)").first()) == (2_000_000, 3)
+
+
+def test_discounts_divide_the_scan_the_prices_the_weeks_and_the_runs(one_core, bulky_dir):
+    rows, tasks = run_counting_tasks(analysis.discount_periods, one_core, bulky_dir)
+    assert [(row.kind, row.discount_given) for row in rows] == [("markdown", 5.0)] * FILES * PRODUCTS_PER_FILE
+    assert sum(count >= 4 for count in tasks) == 4

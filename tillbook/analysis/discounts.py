@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import AMOUNT, divide_to_cents, money_as_double
 from tillbook.operators.measures import SALE_ROWS, SALES_UNITS
+from tillbook.operators.sizing import small_task_session
 from tillbook.operators.star import Star
+from tillbook.sources.tables import SALES
 
 _OFFER = ("productid", "channel")
 
@@ -51,5 +53,9 @@ def find_discounts(star: Star, max_percent: int = 95) -> DataFrame:
 
 
 def discount_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when each product was on promotion or marked down in a channel, and the discount that was given."""
-    return money_as_double(find_discounts(Star.from_folder(spark, data_dir)))
+    """Find when each product was on promotion or marked down in a channel, and the discount that was given.
+
+    The result belongs to a session that keeps its tasks small; to query it by SQL, use its ``sparkSession``.
+    """
+    star = Star.from_folder(small_task_session(SALES.read(spark, data_dir)), data_dir)
+    return money_as_double(find_discounts(star))
