@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.builders import PRODUCT_ROWS, amendment, deliver, frame, long_history, make_star, sale, write_tables
@@ -137,6 +138,60 @@ def test_a_small_correction_reads_only_its_range_of_the_log(spark, tmp_path):
     assert rows_of(feed.read().select("weekly_sales", "sale_rows")) == [(9991, 999)]
 
 
+def with_amendments(sales, *amendments):
+    return sales.unionByName(frame(sales.sparkSession, AMENDMENTS, amendments), allowMissingColumns=True)
+
+
+def test_a_batch_is_not_read_again_once_it_is_logged(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        rows_read.add(1)
+        return True
+
+    feed = AmendedTotalsFeed(make_star(spark, []), str(tmp_path))
+    batch = with_amendments(frame(spark, SALES, [sale("1"), sale("2")]), amendment(1, "1", "4.00"))
+    for number in range(2):
+        rows_read.value = 0
+        feed.take(batch.where(counted.asNondeterministic()("saleid")), Load("stream", number))
+        # One pass finds the batch's id ranges and one logs it.
+        assert rows_read.value == 2 * batch.count()
+    assert rows_of(feed.read().select("weekly_sales", "sale_rows")) == [(24, 3)]
+
+
+def test_only_ids_in_ranges_with_a_history_are_looked_up(spark, tmp_path, scratch_folder):
+    feed = AmendedTotalsFeed(make_star(spark, []), str(tmp_path))
+    feed.take(with_amendments(frame(spark, SALES, []), amendment(1, "0", voided=True)), Load("stream", 0))
+    with traffic_in(scratch_folder) as scratch:
+        feed.take(with_amendments(long_history(spark), amendment(2, "9990000", "11.00")), Load("stream", 1))
+    # The 100 ids of the first range, and the two amended sales.
+    assert scratch.written == 102
+    assert rows_of(feed.read().select("weekly_sales", "sale_rows")) == [(9991, 999)]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_odd_batches_are_totalled_across_stops_and_compaction(spark, tmp_path, request, monkeypatch, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcast")
+    monkeypatch.setattr("tillbook.upkeep.stored.MAX_FOLDERS_PER_PARTITION", 2)
+
+    def take(number, sales, *amendments):
+        feed = AmendedTotalsFeed(make_star(spark, []), str(tmp_path), ids_per_partition=2)
+        feed.take(with_amendments(frame(spark, SALES, sales), *amendments), Load("stream", number))
+        return rows_of(feed.read().select("weekly_sales", "sale_rows"))
+
+    # A sale without an id counts, and an amendment without one amends nothing.
+    first = [sale(None), sale("1"), sale("1"), sale("x")], amendment(1, None, "7.00"), *[amendment(2, "5", "3.00")] * 2
+    assert take(0, *first) == take(1, []) == [(43, 5)]
+    assert take(2, [sale(None), sale("0"), sale("5")], amendment(3, None, voided=True)) == [(63, 7)]
+    last = [sale("9")], amendment(4, "1", "1.00"), amendment(5, "x", voided=True), amendment(6, "5", "2.00")
+    # The log is compacted and appended to before the totals are committed.
+    with stop_at_commit(3):
+        take(3, *last)
+    assert take(3, *last) == take(0, *first) == [(43, 6)]
+
+
 def test_a_stream_can_discard_the_editions_that_it_replaces(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", pos_sales=[sale("1")])
     for number in "23":

@@ -22,6 +22,8 @@ _LOG_SCHEMA = (
     f"batch bigint, saleid string, {SERIES_WEEK_SCHEMA}, amount {AMOUNT}, units int, "
     "amendment_id bigint, issued_at timestamp_ntz, voided boolean"
 )
+_IS_SALE = "amendment_id IS NULL"
+_IS_AMENDMENT = "amendment_id IS NOT NULL"
 _SIGNED_MEASURES = (
     Measure("weekly_sales", "if(sign > 0, amount, -amount)"),
     Measure("weekly_units", "sign * bigint(units)"),
@@ -48,20 +50,20 @@ class AmendedTotalsFeed(Feed):
         labelled = self.log.gather(lookup(with_amount_and_units(batch), star.product_labels(), "productid"), partitions)
         self.log.append(star.with_store(star.with_day(labelled)).withColumn("batch", F.lit(load.number)), load)
 
-        is_sale, is_new = F.col("amendment_id").isNull(), F.col("batch") == load.number
-        logged = self.log.read(partitions)
-        ids = save_table(batch.select("saleid").distinct())
-        winners = save_table(_winners(logged.where(~is_sale).join(ids, "saleid", "left_semi"), load))
-        arrived = with_membership(logged.where(is_sale & is_new), winners, "saleid", "amended")
-        first_amended = winners.where(F.isnull("before"))
-        earlier = self.log.read(self.log.partitions_of(first_amended)).where(is_sale & (F.col("batch") < load.number))
+        # On a replay too the batch is the log's latest change, since the next one waits until this is totalled.
+        arrived, revisited = self.log.read_newest(partitions), self.log.last_extended()
+        amendments = arrived.where(_IS_AMENDMENT).where(F.isnotnull("saleid"))
+        if revisited:
+            amendments = amendments.unionByName(self._earlier_amendments(revisited))
+        winners = save_table(_winners(amendments, load))
         changed = winners.where(~F.col("after").eqNullSafe(F.col("before")))
         signed = [
-            (1, arrived.where("NOT amended")),
-            (-1, with_membership(earlier, first_amended, "saleid", "amended").where("amended")),
+            (1, with_membership(arrived.where(_IS_SALE), winners, "saleid", "amended").where("NOT amended")),
             (1, changed.select("after.*").where("NOT voided")),
             (-1, changed.select("before.*").where("NOT voided")),
         ]
+        if revisited:
+            signed.append((-1, self._earlier_sales(winners.where(F.isnull("before")))))
         parts = (rows.select(*_CONTRIBUTION, F.lit(sign).alias("sign")) for sign, rows in signed)
         change = summarize(reduce(DataFrame.unionByName, parts), SERIES_WEEK, _SIGNED_MEASURES)
         self.totals.accumulate(change, SERIES_WEEK, _SIGNED_MEASURES, load, keep="sale_rows > 0")
@@ -69,6 +71,16 @@ class AmendedTotalsFeed(Feed):
     def read(self) -> DataFrame:
         return self.totals.read()
 
+    def _earlier_amendments(self, partitions: set[str]) -> DataFrame:
+        """The amendments that earlier batches logged in these partitions for the latest batch's ids."""
+        ids = save_table(self.log.read_newest(partitions).select("saleid").distinct())
+        return self.log.read_older(partitions).where(_IS_AMENDMENT).join(ids, "saleid", "left_semi")
+
+    def _earlier_sales(self, amended: DataFrame) -> DataFrame:
+        """The sales that earlier batches logged under the ids of ``amended``."""
+        sales = self.log.read_older(self.log.partitions_of(amended)).where(_IS_SALE)
+        return with_membership(sales, amended, "saleid", "amended").where("amended")
+
 
 def _winners(amendments: DataFrame, load: Load) -> DataFrame:
     """Each amended sale's latest amendment ``before`` the load, if it had one, and ``after`` it."""

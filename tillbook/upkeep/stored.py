@@ -113,6 +113,10 @@ class StoredTable:
         version = self._version()
         return set(map(basename, set(version.folders) - set(self._read_version(version.number - 1).folders)))
 
+    def last_extended(self) -> set[str]:
+        """The names of the partitions that the latest change wrote and that also hold older rows."""
+        return self.last_written() & set(map(basename, self._older_folders()))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` fall into."""
         return {f"part={row.part}" for row in rows.select(self._partition).distinct().collect()}
@@ -122,6 +126,14 @@ class StoredTable:
         folders = self._version().folders
         return self._read(folders if partitions is None else _within(folders, partitions))
 
+    def read_newest(self, partitions: set[str]) -> DataFrame:
+        """The rows of these partitions that the latest change wrote."""
+        return self._read(_within(sorted(set(self._version().folders) - set(self._older_folders())), partitions))
+
+    def read_older(self, partitions: set[str]) -> DataFrame:
+        """The rows of these partitions that the latest change left as they were."""
+        return self._read(_within(self._older_folders(), partitions))
+
     def gather(self, shuffled: DataFrame, partitions: set[str]) -> DataFrame:
         """Regroup rows that span many partitions, or every task would write a file into each of them."""
         return self._by_partition(shuffled) if len(partitions) > MAX_PARTITIONS_PER_TASK else shuffled
@@ -197,6 +209,10 @@ class StoredTable:
     def _parts(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._files.names(f"{self._path}/{folder}") if name.startswith("part=")]
 
+    def _older_folders(self) -> list[str]:
+        version = self._version()
+        return sorted(set(version.folders) & set(self._read_version(version.number - 1).folders))
+
     def _version(self) -> _Version:
         while self._files.exists(self._version_file(self._latest_seen + 1)):
             self._latest_seen += 1
