@@ -170,6 +170,45 @@ def test_many_files_in_many_column_orders_need_one_scan(spark, tmp_path, monkeyp
     assert sales._jdf.queryExecution().sparkPlan().toString().count("FileScan csv") == 1
 
 
+@pytest.mark.parametrize("lines", [100_000, 1_000_000])
+def test_headers_are_found_without_reading_the_rest_of_the_files(spark, tmp_path, lines):
+    def bytes_read():
+        file_systems = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(one.getBytesRead() for one in file_systems)
+
+    text = f"{SALES_CSV.splitlines()[0]}\n" + "1,10.10,1,10,1,001\n" * lines
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text(text)
+    before = bytes_read()
+    sales = SALES.read_csv(spark, str(tmp_path))
+    assert 0 < bytes_read() - before < 500_000
+    assert sales.count() == 2 * lines
+
+
+@pytest.mark.parametrize("small_bytes", [0, 1000])
+def test_odd_files_are_read_alike_whatever_their_size(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr("tillbook.sources.csv_files.SMALL_FILE_BYTES", small_bytes)
+    header, backwards = ",".join(SALES.text_columns), ",".join(reversed(SALES.text_columns))
+    texts = {
+        "empty": "",
+        "blank": "\n  \n",
+        "no rows": header,
+        "repeats": f"\n  \n{header}\n1,2,3,4,5,6\n1,2,3,4,5,6\n",
+        "nulls": f"\ufeff{backwards}\r\n,,,,2,\r\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    rows = rows_of(SALES.read_csv(spark, str(tmp_path)).orderBy("saleid"))
+    assert rows == [(None, "2", None, None, None, None), tuple("123456"), tuple("123456")]
+
+    (tmp_path / "wrong.csv").write_text(header.replace("dateid", "day"))
+    with pytest.raises(MissingColumnsError, match=r"wrong.csv lacks the column\(s\) dateid"):
+        SALES.read_csv(spark, str(tmp_path))
+    (tmp_path / "wrong.csv").write_text(f"{header},DateId")
+    with pytest.raises(Exception, match="wrong.csv has more than one column named dateid"):
+        SALES.read_csv(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("options", [[], ["--multiline"]])
 @pytest.mark.parametrize(("line", "fields"), [("1,12,50,2,10,5,001", 7), ("1,12,2,10,5", 5)])
 def test_a_ragged_line_stops_a_strict_run_and_is_else_kept_and_listed(spark, paths, tmp_path, line, fields, options):

consumption_report: stop the header check after a file's first line

Symptom: Every job that starts from CSV read the sales nearly twice, once only to check the headers.
Evidence: On 6M sales the job read 17.4M rows, of which the header check took 5.0M (214 MB) to find 12 lines. Python returned after the first row, but the JVM kept sending the file. Files under 16 MB were read whole and sorted.
Fix: Limit each file's task to one line inside the JVM, and do so from 1 MB up, which is about where a task of its own becomes cheaper than reading on. Headers are parsed and checked as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1657 -> 1216 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 3.37 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7345 -> 5084 s, shuffle 13.05 -> 13.06 GB, spill 0.00 -> 0.00 GB, read 35.55 -> 20.55 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1679 -> 1365 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 3.36 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -28,7 +28,7 @@ _FILE_PER_TASK = {
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
 }
 # Below this size, reading a file to its end costs less than a task of its own.
-SMALL_FILE_BYTES = 16 * 1024 * 1024
+SMALL_FILE_BYTES = 1024 * 1024
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 
@@ -102,29 +102,35 @@ def _read_lines(
 
 
 def _file_layouts(spark: SparkSession, path: str, names: Sequence[str]) -> RDD:
-    """A pair for each file that has a header: its width followed by the place of each name, and the file.
-
-    This is an RDD because only there can the task of a large file stop reading after its first row.
-    """
+    """A pair for each file that has a header: its width followed by the place of each name, and the file."""
 
     def layouts(lines: Iterable[Row]) -> Iterator[tuple]:
-        for file, line, block_start, is_alone in lines:
+        for file, line, block_start in lines:
             if block_start == 0:
                 header = next(csv.reader([line.lower()]))
                 if doubled := [name for name in names if header.count(name) > 1]:
                     raise ValueError(f"{file} has more than one column named {', '.join(doubled)}")
                 yield (len(header), *(header.index(name) if name in header else None for name in names)), file
-            if is_alone:
-                return
 
     def text(session: SparkSession) -> DataFrame:
         return session.read.text(path).where(F.trim("value") != "").select("value", "_metadata.*")
 
     is_small = F.col("file_size") < SMALL_FILE_BYTES
-    large = text(session_with(spark, _FILE_PER_TASK)).where(~is_small)
+    large = _first_row_of_each_task(text(session_with(spark, _FILE_PER_TASK)).where(~is_small))
     first_line = F.min_by("value", "order").alias("value")
     numbered = text(spark).where(is_small).withColumn("order", F.monotonically_increasing_id())
     small = numbered.groupBy("file_path", "file_block_start").agg(first_line)
     columns = "file_path", "value", "file_block_start"
-    lines = large.select(*columns, F.lit(True)).rdd.union(small.select(*columns, F.lit(False)).rdd)
-    return lines.mapPartitions(layouts)
+    return large.select(*columns).rdd.union(small.select(*columns).rdd).mapPartitions(layouts)
+
+
+def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """Stop each task's scan after one row.
+
+    Spark plans ``limit`` as a limit within each task beneath one over all tasks, and has no method for the
+    inner one alone. Returning early from Python is no substitute, since the JVM goes on sending rows.
+    """
+    spark = rows.sparkSession
+    limit_per_task = rows.limit(1)._jdf.queryExecution().analyzed().child()
+    datasets = spark.sparkContext._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, limit_per_task), spark)
