@@ -13,6 +13,7 @@ from tests.compare import rows_of
 from tillbook.cli import main
 from tillbook.plans.report import (
     consumption_report_by_country,
+    describe_extracts,
     nested_report,
     publish_year,
     published_extracts,
@@ -22,6 +23,7 @@ from tillbook.plans.report import (
 from tillbook.plans.tables import calendar_with_dates, enriched_sales, weekly_totals
 from tillbook.sources.csv_files import MissingColumnsError
 from tillbook.sources.files import Files
+from tillbook.sources.scratch import session_with
 from tillbook.sources.tables import SALES
 
 SALES_CSV = """\
@@ -253,6 +255,35 @@ def test_documents_of_one_key_share_a_file_and_extracts_hold_one_key(spark, awkw
     assert len({path.parent for path in extracts}) == sum(map(len, extracts.values())) == len(all_keys)
 
 
+def write_extract(folder, *documents):
+    folder.mkdir()
+    lines = (json.dumps({"uniqueKey": key, "dataRows": data_rows(weeks)}) + "\n" for key, weeks in documents)
+    (folder / "part-0.json").write_text("".join(lines))
+
+
+def test_extracts_are_read_many_to_a_task_and_in_more_tasks_as_keys_grow(spark, tmp_path):
+    one_core = session_with(spark, {"spark.sql.files.minPartitionNum": "1"})
+
+    def tasks_after_adding(keys):
+        for key in map(str, keys):
+            write_extract(tmp_path / f"extract={key}", (key, [{"W1": 1}, {"W1": 1}]))
+        scan = describe_extracts(one_core, str(tmp_path))._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        return scan.inputRDD().getNumPartitions()
+
+    assert tasks_after_adding(range(300)) < tasks_after_adding(range(300, 900)) <= 3
+    assert describe_extracts(one_core, str(tmp_path)).where("documents = 1 AND net_sales = 1").count() == 900
+
+
+def test_odd_extracts_are_described(spark, tmp_path):
+    assert rows_of(describe_extracts(spark, str(tmp_path))) == []
+    write_extract(tmp_path / "extract=empty")
+    write_extract(tmp_path / "extract=none", (None, [None, None]))
+    write_extract(tmp_path / "extract=shared", *[("shared", [{"W2": 1.25}, {"W2": 3}])] * 2)
+    described = describe_extracts(spark, str(tmp_path))
+    assert rows_of(described.orderBy("uniqueKey")) == [(None, 1, 0, 0, 0), ("shared", 2, 104, 2.5, 6)]
+    assert described.sparkSession is spark
+
+
 def test_each_country_gets_one_folder(spark, awkward_dir, tmp_path):
     consumption_report_by_country(spark, awkward_dir, str(tmp_path / "out"))
     pairs = {(path.parent, doc["country"]) for path, docs in json_files(tmp_path / "out").items() for doc in docs}

consumption_extracts_per_key: read many extracts back in each task

Symptom: Describing the written extracts took more CPU than scanning the CSV sales.
Evidence: On 6M sales, 7,112 extracts of 9.5 MB in all were read in 1,778 tasks using 30 s of JVM CPU. Spark reckons 4 MB for every file, so the scan and the aggregate were set up again for every four files.
Fix: Reckon 256 KB a file when reading extracts, in a session of its own. The number of tasks still grows with the number of keys, and every extract is still read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1481 -> 1088 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 3.37 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5867 -> 2717 s, shuffle 13.07 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 33.76 -> 20.55 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1418 -> 596 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 3.36 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -29,6 +29,7 @@ from tillbook.sources.documents import (
     NESTED,
     nested_layout,
     read_documents,
+    read_extracts,
     replace_documents,
     write_document_folders,
     write_documents,
@@ -78,7 +79,7 @@ def publish_year(star: Star, output: str, year: int) -> None:
 def describe_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Count and total what each key's extract holds, from the written files."""
     summary = (
-        read_documents(spark, path, NESTED)
+        read_extracts(spark, path, NESTED)
         .groupBy(NESTED.key)
         .agg(
             F.count("*").alias("documents"),

@@ -14,6 +14,8 @@ from tillbook.sources.scratch import in_session, session_with, shuffle_partition
 WEEK_MAP = f"map<string, {MONEY_TOTAL}>"
 _READABLE_NAME_LENGTH = 100
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# An extract has a few KB. At the 4 MB that Spark reckons for any file, starting tasks costs more than reading.
+_TINY_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 class Layout(NamedTuple):
@@ -49,6 +51,11 @@ def read_documents(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return in_session(lister.read.json(path, schema=layout.schema, mode="FAILFAST", recursiveFileLookup=True), spark)
 
 
+def read_extracts(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Like ``read_documents``, for a folder with a file per key, of which a task takes many."""
+    return in_session(read_documents(session_with(spark, _TINY_FILES), path, layout), spark)
+
+
 def write_documents(documents: DataFrame, path: str, key: str) -> None:
     """Write to a new folder, with all documents of one key in the same file."""
     Files(documents.sparkSession, path).require_absent(path)
